@@ -203,3 +203,104 @@ def join_scenario_rank(spark, d) -> DataFrame:
     plant = marts.plant_dispatch_mart(block_plant(spark, d), cal, "literal")
     out = enrich.join_scenario_rank(plant, scenario_ranks(spark, d), "literal")
     return out.select("Fecha", "Hidro", "CenNom", "Produccion", "ordhid")
+
+
+# --- conforming steps ------------------------------------------------------------
+
+def stamp_provenance(spark, d) -> DataFrame:
+    """Cascade rows unchanged plus the study provenance."""
+    from dispatchlake.operators.conform import stamp_provenance as stamp_rows
+    return stamp_rows(_t(spark, d, "blk_ser"), TABLE_PROVENANCE)
+
+
+def project_contract(spark, d) -> DataFrame:
+    """Reservoir volumes projected to a declared, renamed column list."""
+    from dispatchlake.operators.conform import project_contract as project
+    return project(_t(spark, d, "blk_emb"),
+                   ["Hidro", "Bloque", "EmbNum", "EmbNom", ("EmbVini", "VolumenInicial"),
+                    ("EmbVfin", "VolumenFinal")], source="blk_emb")
+
+
+def coerce_types(spark, d) -> DataFrame:
+    """Every raw numeric text value of lines and reservoirs, read as double and integer."""
+    from dispatchlake.functions.columns import parse_number, truncate_to_long
+    parts = []
+    for table, column in (("blk_lin", "LinITP"), ("blk_lin", "LinITE"), ("blk_emb", "EmbFac")):
+        parts.append(_t(spark, d, table).select(
+            F.lit(table).alias("source"), F.lit(column).alias("column"),
+            F.col(column).cast("string").alias("raw")))
+    raw = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    value = parse_number("raw")
+    return raw.select("source", "column", "raw", value.alias("as_double"),
+                      truncate_to_long(value).alias("as_int"))
+
+
+# --- column derivations over distinct values ------------------------------------------
+
+def trim_names(spark, d) -> DataFrame:
+    """Each distinct plant name with its trimmed form."""
+    names = _t(spark, d, "blk_cen").select(F.col("CenNom").alias("raw")).where(F.col("raw").isNotNull())
+    return names.distinct().select("raw", trim_spaces("raw").alias("trimmed"))
+
+
+def normalize_bus_key(spark, d) -> DataFrame:
+    """Each distinct raw bus name of the facts and coordinates with its join key."""
+    parts = [_t(spark, d, t).select(F.col(c).alias("raw"))
+             for t, c in (("blk_bar", "BarNom"), ("blk_cen", "BarNom"), ("blk_ser", "BarNom"),
+                          ("barras", "Nombre"))]
+    raw = parts[0].unionByName(parts[1]).unionByName(parts[2]).unionByName(parts[3])
+    return raw.where(F.col("raw").isNotNull()).distinct().select("raw", bus_key("raw").alias("buskey"))
+
+
+def plant_type_of_names(spark, d) -> DataFrame:
+    names = _t(spark, d, "blk_cen").select(trim_spaces("CenNom").alias("CenNom"))
+    return names.where(F.col("CenNom").isNotNull()).distinct().select(
+        "CenNom", plant_type("CenNom").alias("Type"))
+
+
+def _labels(spark, d) -> DataFrame:
+    parts = [_t(spark, d, t).select("Hidro") for t in ("blk_bar", "blk_cen", "blk_lin", "blk_ser", "blk_emb")]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.distinct()
+
+
+def scenario_number(spark, d) -> DataFrame:
+    """Each distinct hydrology label with its number as the second space-separated piece."""
+    return _labels(spark, d).select("Hidro", scenario_number_literal("Hidro").alias("Sim"))
+
+
+def scenario_number_corrected(spark, d) -> DataFrame:
+    """Each distinct hydrology label with the number formed by its trailing digits."""
+    return _labels(spark, d).select("Hidro", scenario_number_trailing("Hidro").alias("Sim"))
+
+
+def shift_timestamp_of_text(spark, d) -> DataFrame:
+    parts = [_t(spark, d, t).select(F.col("Date").alias("raw")) for t in ("ts_bar", "ts_cen", "ts_emb")]
+    raw = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    return raw.where(F.col("raw").isNotNull()).distinct().select(
+        "raw", shift_timestamp("raw").alias("Date"))
+
+
+def parse_calendar_date(spark, d) -> DataFrame:
+    parts = [_t(spark, d, t).select(F.col("Fecha").alias("raw")) for t in ("etapas", "ordhid")]
+    raw = parts[0].unionByName(parts[1])
+    return raw.where(F.col("raw").isNotNull()).distinct().select(
+        "raw", parse_day_first_date("raw").alias("Fecha"))
+
+
+def calendar_year_of_blocks(spark, d) -> DataFrame:
+    cal = calendar(spark, d)
+    return cal.select("BloqueE", "Fecha", "Anno", calendar_year("Fecha").alias("Anio"))
+
+
+def measure_arithmetic(spark, d) -> DataFrame:
+    """Price times hours and energy over hours for each calendar-matched bus row."""
+    bus = _t(spark, d, "blk_bar").select("Hidro", "Bloque", "BarNum", "CMgBar", "DemBarE")
+    cal = _t(spark, d, "etapas").select("Bloque", "Duracion")
+    from dispatchlake.session import sized_broadcast
+    rows = bus.join(sized_broadcast(cal), "Bloque", "inner")
+    return rows.select("Hidro", "Bloque", "BarNum", "Duracion",
+                       (F.col("CMgBar") * F.col("Duracion")).alias("cruce"),
+                       safe_ratio("DemBarE", "Duracion").alias("potencia"))
