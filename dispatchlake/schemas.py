@@ -214,3 +214,19 @@ TS_TABLE_PARTITIONS = {"bar": "Simul", "cen": "Simul", "lin": "Simul", "ser": "S
 
 # Family prefixes of result files and stored tables.
 FAMILY_PREFIX = {"block": "plp", "timestamp": "pcp"}
+
+# Stored block-family tables, as the warehouse holds them.
+STORED_BLOCK_BUS = struct(
+    ("Hidro", S), ("Bloque", L), ("TipoEtapa", S), ("BarNom", S), ("BarNum", L), ("CMgBar", D),
+    ("DemBarP", D), ("DemBarE", D), ("PerBarP", D), ("PerBarE", D), ("BarRetP", D), ("BarRetE", D),
+    ("Longitud", D), ("Latitud", D), ("User", S), ("DateStudy", DT), ("NameStudy", S),
+)
+STORED_CALENDAR = struct(
+    ("BloqueE", L), ("Nombre", S), ("TipoEta", S), ("TipoBlo", S), ("Anno", L), ("Mes", L),
+    ("Duracion", D), ("FactEner", D), ("PctjMes", D), ("Fecha", DT), ("Categoria", S),
+    ("User", S), ("DateStudy", DT), ("NameStudy", S),
+)
+STORED_TS_BUS = struct(
+    ("Simul", L), ("Eta", L), ("Blo", L), ("Date", TS), ("BarNum", L), ("BarNom", S),
+    ("CMgBar", D), ("DemBar", D), ("PerBar", D),
+)
