@@ -304,3 +304,76 @@ def measure_arithmetic(spark, d) -> DataFrame:
     return rows.select("Hidro", "Bloque", "BarNum", "Duracion",
                        (F.col("CMgBar") * F.col("Duracion")).alias("cruce"),
                        safe_ratio("DemBarE", "Duracion").alias("potencia"))
+
+
+# --- reports -----------------------------------------------------------------------
+
+def price_quantiles_across_hydrologies(spark, d) -> DataFrame:
+    from dispatchlake.operators import reports
+    return reports.price_quantiles_across_hydrologies(bus_price_mart_corrected(spark, d))
+
+
+def approx_dispatched_plants(spark, d) -> DataFrame:
+    from dispatchlake.operators import reports
+    return reports.approx_dispatched_plants(_t(spark, d, "blk_cen"), _t(spark, d, "etapas"))
+
+
+def price_demand_regression(spark, d) -> DataFrame:
+    from dispatchlake.operators import reports
+    return reports.price_demand_regression(_t(spark, d, "blk_bar"))
+
+
+def plant_capacity_factor(spark, d) -> DataFrame:
+    from dispatchlake.operators import reports
+    return reports.plant_capacity_factor(load_ts_plant(spark, d))
+
+
+def owner_production(spark, d) -> DataFrame:
+    from dispatchlake.operators import reports
+    return reports.owner_production(_t(spark, d, "blk_cen"), _t(spark, d, "empresas"),
+                                    _t(spark, d, "etapas"))
+
+
+def system_cost_by_scenario(spark, d) -> DataFrame:
+    from dispatchlake.operators import reports
+    return reports.system_cost_by_scenario(_t(spark, d, "blk_cen"), _t(spark, d, "etapas"))
+
+
+def price_by_hydrology_rank(spark, d) -> DataFrame:
+    from dispatchlake.operators import reports
+    return reports.price_by_hydrology_rank(bus_price_mart_corrected(spark, d), scenario_ranks(spark, d))
+
+
+def scenario_price_spread(spark, d) -> DataFrame:
+    from dispatchlake.operators import reports
+    return reports.scenario_price_spread(bus_price_mart_corrected(spark, d))
+
+
+def top_price_buses(spark, d) -> DataFrame:
+    from dispatchlake.operators import reports
+    return reports.top_price_buses(_t(spark, d, "blk_bar"), _t(spark, d, "etapas"))
+
+
+def reservoir_volume_continuity(spark, d) -> DataFrame:
+    from dispatchlake.operators import reports
+    return reports.reservoir_volume_continuity(_t(spark, d, "blk_emb"))
+
+
+def line_loss_summary(spark, d) -> DataFrame:
+    from dispatchlake.operators import reports
+    return reports.line_loss_summary(_t(spark, d, "blk_lin"), _t(spark, d, "etapas"))
+
+
+def ts_daily_bus_price(spark, d) -> DataFrame:
+    from dispatchlake.operators import reports
+    return reports.ts_daily_bus_price(load_ts_bus(spark, d))
+
+
+def bus_network_islands(spark, d) -> DataFrame:
+    from dispatchlake.operators.network import bus_islands
+    return bus_islands(_t(spark, d, "blk_lin"))
+
+
+def inflow_forecast(spark, d) -> DataFrame:
+    from dispatchlake.operators.forecast import inflow_forecast as forecast
+    return forecast(_t(spark, d, "blk_emb"))

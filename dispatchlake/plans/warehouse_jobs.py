@@ -213,3 +213,14 @@ def select_allowed_columns(spark, d) -> DataFrame:
     """End volume, reservoir and simulation of every loaded reservoir row."""
     return wh.select_allowed_columns(ot.load_ts_reservoir(spark, d),
                                      ["EmbVfin", "EmbNum", "Simul"], schemas.ALLOWED_COLUMNS["emb"])
+
+
+def validate_block_study(spark, d) -> DataFrame:
+    """Failing rows per table and check; the failing rows are stored in a
+    quarantine table partitioned by table."""
+    from dispatchlake.operators.quality import ALL_TABLES, check_counts, failing_rows
+    tables = {t: ot._t(spark, d, t) for t in ALL_TABLES}
+    db = fresh_warehouse(spark)
+    name = f"{db}.quarantine"
+    wh.write_table(failing_rows(tables), name, "table", "new")
+    return check_counts(spark.table(wh.quote(name)))

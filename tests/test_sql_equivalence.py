@@ -7,14 +7,21 @@ import os
 
 import pytest
 
-from dispatchlake.plans import over_tables
+from dispatchlake.plans import over_tables, streaming_jobs, warehouse_jobs
 from dispatchlake.plans.sql import sql_text, sql_names
 from tests.helpers import assert_same_rows, duck, rows_of_duck, rows_of_spark
 
 
+def job(name):
+    for module in (over_tables, warehouse_jobs, streaming_jobs):
+        if hasattr(module, name):
+            return getattr(module, name)
+    raise LookupError(name)
+
+
 @pytest.mark.parametrize("name", sql_names())
 def test_job_matches_sql(spark, sf001, name):
-    df = getattr(over_tables, name)(spark, sf001)
+    df = job(name)(spark, sf001)
     con = duck(sf001)
     want = rows_of_duck(con, sql_text(name))
     got = rows_of_spark(df)
@@ -23,7 +30,7 @@ def test_job_matches_sql(spark, sf001, name):
 
 @pytest.mark.parametrize("name", sql_names())
 def test_job_matches_sql_on_odd_rows(spark, odd, name):
-    df = getattr(over_tables, name)(spark, odd)
+    df = job(name)(spark, odd)
     con = duck(odd)
     want = rows_of_duck(con, sql_text(name))
     got = rows_of_spark(df)
