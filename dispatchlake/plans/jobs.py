@@ -83,8 +83,9 @@ def ingest_block_study(spark: SparkSession, raw: Mapping[str, DataFrame], db: st
 
     The database is created if missing; all nine targets are checked before
     the first write.  Provenance is resolved once, so the user and load day
-    are identical in all nine tables.  The two marts are persisted while the
-    plant price mart is derived from them, then released.
+    are identical in all nine tables.  The facts, the calendar and the two
+    marts are written as concurrent jobs; the two marts are persisted while
+    the plant price mart is derived from them, then released.
     """
     wh.check_mode(mode)
     prov = Provenance.resolve(spark, study, user, day)
@@ -97,9 +98,11 @@ def ingest_block_study(spark: SparkSession, raw: Mapping[str, DataFrame], db: st
     ranks = loaders.scenario_rank_scan(raw["ordhid"])
     tables["barcen"] = marts.plant_price_mart(censl, barsl, ranks, semantics)
     tables["barsl"], tables["censl"] = barsl, censl
+    first = [k for k in BLOCK_TABLES if k != "barcen"]
     try:
-        for key in BLOCK_TABLES:
-            wh.write_table(tables[key], names[key], schemas.BLOCK_TABLE_PARTITIONS[key], mode)
+        wh.write_concurrently(
+            [(tables[k], names[k], schemas.BLOCK_TABLE_PARTITIONS[k]) for k in first], mode)
+        wh.write_table(tables["barcen"], names["barcen"], "ordhid", mode)
     finally:
         barsl.unpersist()
         censl.unpersist()
@@ -117,8 +120,8 @@ def ingest_ts_study(spark: SparkSession, raw: Mapping[str, DataFrame], db: str,
     names = ts_targets(db, present)
     wh.create_warehouse(spark, db)
     wh.check_targets(spark, names.values(), mode)
-    for t in present:
-        wh.write_table(loaders_by_table[t](raw[t]), names[t], schemas.TS_TABLE_PARTITIONS[t], mode)
+    wh.write_concurrently([(loaders_by_table[t](raw[t]), names[t], schemas.TS_TABLE_PARTITIONS[t])
+                           for t in present], mode)
     return names
 
 

@@ -72,12 +72,31 @@ def write_table(df: DataFrame, name: str, partition_by: str | None, mode: str) -
     writer.saveAsTable(name)
 
 
+def write_concurrently(writes: Sequence[tuple[DataFrame, str, str | None]], mode: str,
+                       max_parallel: int = 4) -> None:
+    """Run independent table writes as concurrent Spark jobs.
+
+    Each write is its own job; submitting several at once lets the scheduler
+    fill executors that one write's last tasks would leave idle.  Every write
+    is waited for, and the first failure is raised afterwards.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    if not writes:
+        return
+    with ThreadPoolExecutor(max_workers=max(1, min(max_parallel, len(writes)))) as pool:
+        futures = [pool.submit(write_table, df, name, part, mode) for df, name, part in writes]
+        errors = [f.exception() for f in futures]
+    for err in errors:
+        if err is not None:
+            raise err
+
+
 def write_tables(spark: SparkSession, frames: Mapping[str, DataFrame], names: Mapping[str, str],
                  partitions: Mapping[str, str | None], mode: str) -> None:
-    """Check every target first, then write each frame in turn."""
+    """Check every target first, then write the frames as concurrent jobs."""
     check_targets(spark, names.values(), mode)
-    for key, df in frames.items():
-        write_table(df, names[key], partitions.get(key), mode)
+    write_concurrently([(df, names[k], partitions.get(k)) for k, df in frames.items()], mode)
 
 
 def table_location(spark: SparkSession, name: str) -> str:
