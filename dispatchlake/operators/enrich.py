@@ -30,7 +30,8 @@ def join_calendar(facts: DataFrame, calendar: DataFrame) -> DataFrame:
     outside the calendar drop out.
     """
     cal = calendar.select(F.col("BloqueE").alias("Bloque"), *schemas.PROVENANCE, *CALENDAR_ATTRS)
-    return facts.join(sized_broadcast(cal), ["Bloque", *schemas.PROVENANCE], "inner")
+    return facts.join(sized_broadcast(cal, bounded_by=calendar), ["Bloque", *schemas.PROVENANCE],
+                      "inner")
 
 
 def join_bus_calendar(bus: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -74,7 +75,7 @@ def join_scenario_rank(df: DataFrame, ranks: DataFrame, semantics: str = "litera
     repeats the matching rows.
     """
     rank = sized_broadcast(ranks.select("Fecha", F.col("Sim").alias("_sim"),
-                                        F.col("Index").alias("ordhid")))
+                                        F.col("Index").alias("ordhid")), bounded_by=ranks)
     keyed = df.withColumn("_sim", scenario_number("Hidro", semantics))
     out = keyed.join(rank, ["Fecha", "_sim"], "left")
     return out.select(*df.columns, "ordhid")

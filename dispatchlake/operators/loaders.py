@@ -147,7 +147,8 @@ def load_block_bus(raw_bus: DataFrame, locations: DataFrame, prov: Provenance,
     """
     bus = clean_block_fact(raw_bus, schemas.BLOCK_BUS, prov, semantics)
     how = "inner" if semantics == "literal" else "left"
-    coords = sized_broadcast(locations.select(F.col("Nombre").alias("BarNom"), "Longitud", "Latitud"))
+    coords = sized_broadcast(locations.select(F.col("Nombre").alias("BarNom"), "Longitud", "Latitud"),
+                             bounded_by=locations)
     out = bus.join(coords, "BarNom", how)
     order = [c for c in bus.columns if c not in schemas.PROVENANCE]
     return out.select(*order, "Longitud", "Latitud", *schemas.PROVENANCE)
@@ -164,7 +165,7 @@ def load_block_plant(raw_plant: DataFrame, owners: DataFrame, prov: Provenance,
     plant = clean_block_fact(raw_plant, schemas.BLOCK_PLANT, prov, semantics)
     owner_cols = [c for c in owners.columns if c not in ("Central", "Tipo")]
     key = F.col("Central") if semantics == "literal" else trim_spaces("Central")
-    own = sized_broadcast(owners.select(key.alias("CenNom"), *owner_cols))
+    own = sized_broadcast(owners.select(key.alias("CenNom"), *owner_cols), bounded_by=owners)
     out = plant.join(own, "CenNom", "left")
     order = plant.columns
     return out.select(*order, *owner_cols, plant_type("CenNom").alias("Type"))

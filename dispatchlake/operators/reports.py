@@ -180,3 +180,30 @@ def ts_daily_bus_price(bus_ts: DataFrame) -> DataFrame:
     return rows.groupBy("Simul", "BarNum", "day").agg(
         F.avg("CMgBar").alias("CMgMedio"), F.max("CMgBar").alias("CMgMax"),
         F.count(F.lit(1)).alias("horas"))
+
+
+def system_price_by_scenario(bus: DataFrame, etapas: DataFrame) -> DataFrame:
+    """Demand-weighted system marginal cost per hydrology number and month:
+    the price paid on average by a unit of demand energy, over rows that have
+    both a price and a demand."""
+    rows = with_month(bus.select("Hidro", "Bloque", "CMgBar", "DemBarE"), etapas).where(
+        F.col("CMgBar").isNotNull() & F.col("DemBarE").isNotNull())
+    out = rows.groupBy(scenario_number_trailing("Hidro").alias("Sim"), "Fecha").agg(
+        F.sum(F.col("CMgBar") * F.col("DemBarE")).alias("_cost"),
+        F.sum("DemBarE").alias("Demanda"))
+    return out.select("Sim", "Fecha", F.try_divide("_cost", "Demanda").alias("CMgSistema"),
+                      "Demanda")
+
+
+def reservoir_storage_by_scenario(reservoirs: DataFrame, etapas: DataFrame) -> DataFrame:
+    """System water storage at the end of each month per hydrology number: the
+    end volume of every reservoir in the month's last block that has one,
+    summed.  Identical rows count once; rows of one reservoir and block (label
+    spellings of one hydrology) are averaged first."""
+    rows = with_month(reservoirs.dropDuplicates().select("Hidro", "Bloque", "EmbNum", "EmbVfin"),
+                      etapas).withColumn("Sim", scenario_number_trailing("Hidro"))
+    per_block = rows.groupBy("Sim", "Fecha", "EmbNum", "Bloque").agg(
+        F.avg("EmbVfin").alias("v")).where(F.col("v").isNotNull())
+    last = per_block.groupBy("Sim", "Fecha", "EmbNum").agg(F.max_by("v", "Bloque").alias("v"))
+    return last.groupBy("Sim", "Fecha").agg(F.sum("v").alias("Volumen"),
+                                            F.count(F.lit(1)).alias("embalses"))

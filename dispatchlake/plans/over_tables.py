@@ -377,3 +377,13 @@ def bus_network_islands(spark, d) -> DataFrame:
 def inflow_forecast(spark, d) -> DataFrame:
     from dispatchlake.operators.forecast import inflow_forecast as forecast
     return forecast(_t(spark, d, "blk_emb"))
+
+
+def system_price_by_scenario(spark, d) -> DataFrame:
+    from dispatchlake.operators import reports
+    return reports.system_price_by_scenario(_t(spark, d, "blk_bar"), _t(spark, d, "etapas"))
+
+
+def reservoir_storage_by_scenario(spark, d) -> DataFrame:
+    from dispatchlake.operators import reports
+    return reports.reservoir_storage_by_scenario(_t(spark, d, "blk_emb"), _t(spark, d, "etapas"))

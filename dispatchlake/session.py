@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as _dt
 import os
 import uuid
+import weakref
 from dataclasses import dataclass
 from zoneinfo import ZoneInfo
 
@@ -41,7 +42,10 @@ class Provenance:
             user = os.environ.get("USER") or "unknown"
         if day is None:
             zone = spark.conf.get("spark.sql.session.timeZone", "UTC")
-            day = _dt.datetime.now(ZoneInfo(zone)).date()
+            try:
+                day = _dt.datetime.now(ZoneInfo(zone)).date()
+            except (ValueError, KeyError, OSError):
+                day = spark.range(1).select(F.current_date()).first()[0]
         return cls(user=user, day=day, study=study)
 
     def columns(self) -> dict:
@@ -57,13 +61,34 @@ def stamp(df: DataFrame, prov: Provenance) -> DataFrame:
     return df.withColumns(prov.columns())
 
 
-def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+_CHECKED: "weakref.WeakKeyDictionary[DataFrame, tuple[int, bool]]" = weakref.WeakKeyDictionary()
+
+
+def within_rows(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    """Whether ``df`` holds at most ``max_rows`` rows.
+
+    Reads at most ``max_rows + 1`` rows.  The answer is remembered for this
+    DataFrame object (its plan and file listing are fixed once created), so
+    a dimension joined twice in one job is counted once.
+    """
+    known = _CHECKED.get(df)
+    if known is not None and known[0] == max_rows:
+        return known[1]
+    fits = df.limit(max_rows + 1).count() <= max_rows
+    _CHECKED[df] = (max_rows, fits)
+    return fits
+
+
+def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+                    bounded_by: DataFrame | None = None) -> DataFrame:
     """Mark ``df`` for broadcast only if it holds at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap on a
-    large input; a larger side is returned unchanged and joins by shuffle.
+    ``bounded_by`` may name a DataFrame with at least as many rows as ``df``
+    (``df`` being a projection or filter of it), whose checked size then
+    bounds ``df``.  A larger side is returned unchanged and joins by shuffle,
+    where adaptive execution picks the strategy from run-time sizes.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    if within_rows(bounded_by if bounded_by is not None else df, max_rows):
         return F.broadcast(df)
     return df
 
