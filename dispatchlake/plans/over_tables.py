@@ -16,11 +16,15 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dispatchlake import schemas
 from dispatchlake.functions.columns import (bus_key, calendar_year, parse_day_first_date,
-                                            plant_type, safe_ratio, scenario_number_literal,
-                                            scenario_number_trailing, shift_timestamp, trim_spaces)
-from dispatchlake.operators import enrich, loaders, marts
-from dispatchlake.session import Provenance
+                                            parse_number, plant_type, safe_ratio,
+                                            scenario_number_literal, scenario_number_trailing,
+                                            shift_timestamp, trim_spaces, truncate_to_long)
+from dispatchlake.operators import conform, enrich, loaders, marts, reports
+from dispatchlake.operators.forecast import inflow_forecast as forecast_inflows
+from dispatchlake.operators.network import bus_islands
+from dispatchlake.session import Provenance, sized_broadcast
 from dispatchlake.sources.tables import read_table
 
 # Provenance stamped by the jobs over a table folder.
@@ -55,7 +59,6 @@ def block_bus(spark, d, prov=TABLE_PROVENANCE, semantics="literal") -> DataFrame
 
 def block_bus_facts(spark, d, prov=TABLE_PROVENANCE, semantics="corrected") -> DataFrame:
     """Bus facts without the coordinate join (every bus row kept)."""
-    from dispatchlake import schemas
     return loaders.clean_block_fact(_t(spark, d, "blk_bar"), schemas.BLOCK_BUS, prov, semantics)
 
 
@@ -65,7 +68,6 @@ def block_plant(spark, d, prov=TABLE_PROVENANCE, semantics="literal") -> DataFra
 
 def block_plant_facts(spark, d, prov=TABLE_PROVENANCE, semantics="corrected") -> DataFrame:
     """Plant facts without the owner join (each plant row once)."""
-    from dispatchlake import schemas
     return loaders.clean_block_fact(_t(spark, d, "blk_cen"), schemas.BLOCK_PLANT, prov, semantics)
 
 
@@ -209,21 +211,18 @@ def join_scenario_rank(spark, d) -> DataFrame:
 
 def stamp_provenance(spark, d) -> DataFrame:
     """Cascade rows unchanged plus the study provenance."""
-    from dispatchlake.operators.conform import stamp_provenance as stamp_rows
-    return stamp_rows(_t(spark, d, "blk_ser"), TABLE_PROVENANCE)
+    return conform.stamp_provenance(_t(spark, d, "blk_ser"), TABLE_PROVENANCE)
 
 
 def project_contract(spark, d) -> DataFrame:
     """Reservoir volumes projected to a declared, renamed column list."""
-    from dispatchlake.operators.conform import project_contract as project
-    return project(_t(spark, d, "blk_emb"),
+    return conform.project_contract(_t(spark, d, "blk_emb"),
                    ["Hidro", "Bloque", "EmbNum", "EmbNom", ("EmbVini", "VolumenInicial"),
                     ("EmbVfin", "VolumenFinal")], source="blk_emb")
 
 
 def coerce_types(spark, d) -> DataFrame:
     """Every raw numeric text value of lines and reservoirs, read as double and integer."""
-    from dispatchlake.functions.columns import parse_number, truncate_to_long
     parts = []
     for table, column in (("blk_lin", "LinITP"), ("blk_lin", "LinITE"), ("blk_emb", "EmbFac")):
         parts.append(_t(spark, d, table).select(
@@ -299,7 +298,6 @@ def measure_arithmetic(spark, d) -> DataFrame:
     """Price times hours and energy over hours for each calendar-matched bus row."""
     bus = _t(spark, d, "blk_bar").select("Hidro", "Bloque", "BarNum", "CMgBar", "DemBarE")
     cal = _t(spark, d, "etapas").select("Bloque", "Duracion")
-    from dispatchlake.session import sized_broadcast
     rows = bus.join(sized_broadcast(cal), "Bloque", "inner")
     return rows.select("Hidro", "Bloque", "BarNum", "Duracion",
                        (F.col("CMgBar") * F.col("Duracion")).alias("cruce"),
@@ -309,81 +307,65 @@ def measure_arithmetic(spark, d) -> DataFrame:
 # --- reports -----------------------------------------------------------------------
 
 def price_quantiles_across_hydrologies(spark, d) -> DataFrame:
-    from dispatchlake.operators import reports
     return reports.price_quantiles_across_hydrologies(bus_price_mart_corrected(spark, d))
 
 
 def approx_dispatched_plants(spark, d) -> DataFrame:
-    from dispatchlake.operators import reports
     return reports.approx_dispatched_plants(_t(spark, d, "blk_cen"), _t(spark, d, "etapas"))
 
 
 def price_demand_regression(spark, d) -> DataFrame:
-    from dispatchlake.operators import reports
     return reports.price_demand_regression(_t(spark, d, "blk_bar"))
 
 
 def plant_capacity_factor(spark, d) -> DataFrame:
-    from dispatchlake.operators import reports
     return reports.plant_capacity_factor(load_ts_plant(spark, d))
 
 
 def owner_production(spark, d) -> DataFrame:
-    from dispatchlake.operators import reports
     return reports.owner_production(_t(spark, d, "blk_cen"), _t(spark, d, "empresas"),
                                     _t(spark, d, "etapas"))
 
 
 def system_cost_by_scenario(spark, d) -> DataFrame:
-    from dispatchlake.operators import reports
     return reports.system_cost_by_scenario(_t(spark, d, "blk_cen"), _t(spark, d, "etapas"))
 
 
 def price_by_hydrology_rank(spark, d) -> DataFrame:
-    from dispatchlake.operators import reports
     return reports.price_by_hydrology_rank(bus_price_mart_corrected(spark, d), scenario_ranks(spark, d))
 
 
 def scenario_price_spread(spark, d) -> DataFrame:
-    from dispatchlake.operators import reports
     return reports.scenario_price_spread(bus_price_mart_corrected(spark, d))
 
 
 def top_price_buses(spark, d) -> DataFrame:
-    from dispatchlake.operators import reports
     return reports.top_price_buses(_t(spark, d, "blk_bar"), _t(spark, d, "etapas"))
 
 
 def reservoir_volume_continuity(spark, d) -> DataFrame:
-    from dispatchlake.operators import reports
     return reports.reservoir_volume_continuity(_t(spark, d, "blk_emb"))
 
 
 def line_loss_summary(spark, d) -> DataFrame:
-    from dispatchlake.operators import reports
     return reports.line_loss_summary(_t(spark, d, "blk_lin"), _t(spark, d, "etapas"))
 
 
 def ts_daily_bus_price(spark, d) -> DataFrame:
-    from dispatchlake.operators import reports
     return reports.ts_daily_bus_price(load_ts_bus(spark, d))
 
 
 def bus_network_islands(spark, d) -> DataFrame:
-    from dispatchlake.operators.network import bus_islands
     return bus_islands(_t(spark, d, "blk_lin"))
 
 
 def inflow_forecast(spark, d) -> DataFrame:
-    from dispatchlake.operators.forecast import inflow_forecast as forecast
-    return forecast(_t(spark, d, "blk_emb"))
+    return forecast_inflows(_t(spark, d, "blk_emb"))
 
 
 def system_price_by_scenario(spark, d) -> DataFrame:
-    from dispatchlake.operators import reports
     return reports.system_price_by_scenario(_t(spark, d, "blk_bar"), _t(spark, d, "etapas"))
 
 
 def reservoir_storage_by_scenario(spark, d) -> DataFrame:
-    from dispatchlake.operators import reports
     return reports.reservoir_storage_by_scenario(_t(spark, d, "blk_emb"), _t(spark, d, "etapas"))

@@ -13,8 +13,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from dispatchlake.operators.conform import (MissingColumnError, as_double, as_long,
-                                            normalize_headers, require_columns)
+from dispatchlake.operators.conform import as_double, as_long, normalize_headers, require_columns
 
 
 class MissingFileError(FileNotFoundError):
@@ -59,8 +58,4 @@ def read_padded_csv(spark: SparkSession, path: str, schema: T.StructType,
     A declared column missing from the file raises an error naming the file
     and the column.
     """
-    raw = read_text_table(spark, path)
-    try:
-        return bind_schema(raw, schema, path, keep_extra)
-    except MissingColumnError:
-        raise
+    return bind_schema(read_text_table(spark, path), schema, path, keep_extra)

@@ -151,3 +151,20 @@ def test_owner_join_is_exact_in_literal_and_trimmed_in_corrected(spark):
     assert owner == {"HID.Alto": "Andes", "Vapor": None, "EOL.Faro": None}
     owner = {r.CenNom: r.Empresa for r in cor.select("CenNom", "Empresa").distinct().collect()}
     assert owner == {"HID.Alto": "Andes", "Vapor": "Costa", "EOL.Faro": None}
+
+
+@pytest.mark.parametrize("ansi,zone", [("false", "America/Santiago"), ("true", "Asia/Kolkata")])
+def test_golden_marts_ignore_ansi_mode_and_zone(spark, ansi, zone):
+    old_ansi = spark.conf.get("spark.sql.ansi.enabled")
+    old_zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        for semantics, expected in (("literal", LITERAL), ("corrected", CORRECTED)):
+            tables = build_block_study(raw_study(spark), PROV, semantics)
+            for mart in ("barsl", "censl", "barcen"):
+                columns, rows = expected[mart]
+                assert_same_rows(rows_of_spark(tables[mart].select(*columns)), rows, columns)
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", old_ansi)
+        spark.conf.set("spark.sql.session.timeZone", old_zone)

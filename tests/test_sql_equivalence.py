@@ -3,8 +3,6 @@ is compared with that statement run by DuckDB over the same Parquet tables."""
 
 from __future__ import annotations
 
-import os
-
 import pytest
 
 from dispatchlake.plans import over_tables, streaming_jobs, warehouse_jobs
