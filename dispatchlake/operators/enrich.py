@@ -23,15 +23,17 @@ CALENDAR_ATTRS = ("TipoBlo", "Duracion", "Fecha", "Categoria")
 PRICE_JOIN_KEYS = ("BarNom", "Fecha", "Categoria", "Hidro") + schemas.PROVENANCE
 
 
-def join_calendar(facts: DataFrame, calendar: DataFrame) -> DataFrame:
+def join_calendar(facts: DataFrame, calendar: DataFrame,
+                  study_keys: tuple[str, ...] = schemas.PROVENANCE) -> DataFrame:
     """Inner join of block facts with the calendar on block and provenance.
 
     Adds ``TipoBlo``, ``Duracion``, ``Fecha`` and ``Categoria``; blocks
-    outside the calendar drop out.
+    outside the calendar drop out.  With ``study_keys=()`` (both sides hold
+    one study) the join is on the block alone and the calendar's study
+    columns are not carried.
     """
-    cal = calendar.select(F.col("BloqueE").alias("Bloque"), *schemas.PROVENANCE, *CALENDAR_ATTRS)
-    return facts.join(sized_broadcast(cal, bounded_by=calendar), ["Bloque", *schemas.PROVENANCE],
-                      "inner")
+    cal = calendar.select(F.col("BloqueE").alias("Bloque"), *study_keys, *CALENDAR_ATTRS)
+    return facts.join(sized_broadcast(cal, bounded_by=calendar), ["Bloque", *study_keys], "inner")
 
 
 def join_bus_calendar(bus: DataFrame, calendar: DataFrame) -> DataFrame:

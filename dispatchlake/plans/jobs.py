@@ -61,8 +61,8 @@ def build_block_study(raw: Mapping[str, DataFrame], prov: Provenance,
     else:
         bus_in = loaders.clean_block_fact(raw["bar"], schemas.BLOCK_BUS, prov, semantics)
         plant_in = loaders.clean_block_fact(raw["cen"], schemas.BLOCK_PLANT, prov, semantics)
-    barsl = marts.bus_price_mart(bus_in, cal, semantics)
-    censl = marts.plant_dispatch_mart(plant_in, cal, semantics)
+    barsl = marts.bus_price_mart(bus_in, cal, semantics, prov)
+    censl = marts.plant_dispatch_mart(plant_in, cal, semantics, prov)
     return {
         "bar": bar,
         "cen": cen,

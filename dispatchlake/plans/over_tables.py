@@ -122,52 +122,58 @@ def scenario_rank_scan(spark, d) -> DataFrame:
 # --- marts -------------------------------------------------------------------------
 
 def bus_price_mart(spark, d) -> DataFrame:
-    return marts.bus_price_mart(block_bus(spark, d), calendar(spark, d), "literal")
+    return marts.bus_price_mart(block_bus(spark, d), calendar(spark, d), "literal",
+                                TABLE_PROVENANCE)
 
 
 def bus_price_mart_corrected(spark, d) -> DataFrame:
     return marts.bus_price_mart(block_bus_facts(spark, d), calendar(spark, d, semantics="corrected"),
-                                "corrected")
+                                "corrected", TABLE_PROVENANCE)
 
 
 def weighted_marginal_cost(spark, d) -> DataFrame:
-    return marts.weighted_marginal_cost(block_bus(spark, d), calendar(spark, d), "literal")
+    return marts.weighted_marginal_cost(block_bus(spark, d), calendar(spark, d), "literal",
+                                        TABLE_PROVENANCE)
 
 
 def bus_demand(spark, d) -> DataFrame:
-    return marts.bus_demand(block_bus(spark, d), calendar(spark, d), "literal")
+    return marts.bus_demand(block_bus(spark, d), calendar(spark, d), "literal", TABLE_PROVENANCE)
 
 
 def plant_dispatch_mart(spark, d) -> DataFrame:
-    return marts.plant_dispatch_mart(block_plant(spark, d), calendar(spark, d), "literal")
+    return marts.plant_dispatch_mart(block_plant(spark, d), calendar(spark, d), "literal",
+                                     TABLE_PROVENANCE)
 
 
 def plant_dispatch_mart_corrected(spark, d) -> DataFrame:
     return marts.plant_dispatch_mart(block_plant_facts(spark, d),
-                                     calendar(spark, d, semantics="corrected"), "corrected")
+                                     calendar(spark, d, semantics="corrected"), "corrected",
+                                              TABLE_PROVENANCE)
 
 
 def plant_production(spark, d) -> DataFrame:
-    return marts.plant_production(block_plant(spark, d), calendar(spark, d), "literal")
+    return marts.plant_production(block_plant(spark, d), calendar(spark, d), "literal",
+                                  TABLE_PROVENANCE)
 
 
 def average_dispatch(spark, d) -> DataFrame:
-    return marts.average_dispatch(block_plant(spark, d), calendar(spark, d), "literal")
+    return marts.average_dispatch(block_plant(spark, d), calendar(spark, d), "literal",
+                                  TABLE_PROVENANCE)
 
 
 def plant_price_mart(spark, d) -> DataFrame:
     cal = calendar(spark, d)
     return marts.plant_price_mart(
-        marts.plant_dispatch_mart(block_plant(spark, d), cal, "literal"),
-        marts.bus_price_mart(block_bus(spark, d), cal, "literal"),
+        marts.plant_dispatch_mart(block_plant(spark, d), cal, "literal", TABLE_PROVENANCE),
+        marts.bus_price_mart(block_bus(spark, d), cal, "literal", TABLE_PROVENANCE),
         scenario_ranks(spark, d), "literal")
 
 
 def plant_price_mart_corrected(spark, d) -> DataFrame:
     cal = calendar(spark, d, semantics="corrected")
     return marts.plant_price_mart(
-        marts.plant_dispatch_mart(block_plant_facts(spark, d), cal, "corrected"),
-        marts.bus_price_mart(block_bus_facts(spark, d), cal, "corrected"),
+        marts.plant_dispatch_mart(block_plant_facts(spark, d), cal, "corrected", TABLE_PROVENANCE),
+        marts.bus_price_mart(block_bus_facts(spark, d), cal, "corrected", TABLE_PROVENANCE),
         scenario_ranks(spark, d), "corrected")
 
 
@@ -196,13 +202,13 @@ def join_plant_calendar(spark, d) -> DataFrame:
 def join_plant_price(spark, d) -> DataFrame:
     cal = calendar(spark, d)
     return enrich.join_plant_price(
-        marts.plant_dispatch_mart(block_plant(spark, d), cal, "literal"),
-        marts.bus_price_mart(block_bus(spark, d), cal, "literal"))
+        marts.plant_dispatch_mart(block_plant(spark, d), cal, "literal", TABLE_PROVENANCE),
+        marts.bus_price_mart(block_bus(spark, d), cal, "literal", TABLE_PROVENANCE))
 
 
 def join_scenario_rank(spark, d) -> DataFrame:
     cal = calendar(spark, d)
-    plant = marts.plant_dispatch_mart(block_plant(spark, d), cal, "literal")
+    plant = marts.plant_dispatch_mart(block_plant(spark, d), cal, "literal", TABLE_PROVENANCE)
     out = enrich.join_scenario_rank(plant, scenario_ranks(spark, d), "literal")
     return out.select("Fecha", "Hidro", "CenNom", "Produccion", "ordhid")
 
