@@ -12,10 +12,11 @@ Checks, each counted per table (zero counts included):
 * ``bad_date`` — calendar or rank dates that are not ``d/M/yyyy``.
 
 Membership checks are anti-joins against broadcast dimensions.  Repeated
-rows are found by grouping whole rows (aggregated partially before the
-shuffle, so a much-repeated row never gathers in one task) and re-emitting
-``count - 1`` copies.  Failing rows are kept as JSON text beside their table
-and check, so one quarantine table holds rows of every shape.
+rows are found by grouping whole rows, aggregated partially before the
+shuffle, so a much-repeated row never gathers in one task.  Failing rows are
+kept as JSON text beside their table and check, so one quarantine table holds
+rows of every shape; a repeated row is kept once with the number of its
+surplus copies (``copies``) rather than copied out again.
 """
 
 from __future__ import annotations
@@ -52,19 +53,21 @@ def check_list() -> list[tuple[str, str]]:
     return out
 
 
-def _tagged(df: DataFrame, table: str, check: str) -> DataFrame:
+def _tagged(df: DataFrame, table: str, check: str, copies=None) -> DataFrame:
+    cols = [c for c in df.columns if c != "_copies"]
     return df.select(F.lit(table).alias("table"), F.lit(check).alias("check"),
-                     F.to_json(F.struct(*[F.col(c) for c in df.columns])).alias("row"))
+                     F.to_json(F.struct(*[F.col(c) for c in cols])).alias("row"),
+                     (copies if copies is not None else F.lit(1)).cast("bigint").alias("copies"))
 
 
 def _repeated(df: DataFrame) -> DataFrame:
+    """Each row that occurs more than once, with its number of surplus copies."""
     counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
-    extra = counted.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), (F.col("_n") - 1).cast("int"))))
-    return extra.select(*df.columns)
+    return counted.select(*df.columns, (F.col("_n") - 1).alias("_copies"))
 
 
 def failing_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """``table``, ``check`` and the failing row as JSON, for every failure."""
+    """``table``, ``check``, the failing row as JSON and how many rows it stands for."""
     blocks = sized_broadcast(tables["etapas"].select("Bloque").distinct())
     places = sized_broadcast(tables["barras"].select(bus_key("Nombre").alias("_key")).distinct())
     owners = sized_broadcast(tables["empresas"].select(trim_spaces("Central").alias("_key")).distinct())
@@ -92,7 +95,7 @@ def failing_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
         df = tables[t]
         parts.append(_tagged(df.where(parse_day_first_date("Fecha").isNull()), t, "bad_date"))
     for t in ALL_TABLES:
-        parts.append(_tagged(_repeated(tables[t]), t, "repeated_row"))
+        parts.append(_tagged(_repeated(tables[t]), t, "repeated_row", F.col("_copies")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -103,6 +106,6 @@ def check_counts(quarantine: DataFrame) -> DataFrame:
     """Failing rows per table and check, zero for checks without failures."""
     spark = quarantine.sparkSession
     checks = spark.createDataFrame(check_list(), "table string, check string")
-    counts = quarantine.groupBy("table", "check").agg(F.count(F.lit(1)).alias("rows"))
+    counts = quarantine.groupBy("table", "check").agg(F.sum("copies").alias("rows"))
     return checks.join(counts, ["table", "check"], "left").select(
         "table", "check", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"))
