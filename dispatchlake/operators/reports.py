@@ -207,3 +207,16 @@ def reservoir_storage_by_scenario(reservoirs: DataFrame, etapas: DataFrame) -> D
     last = per_block.groupBy("Sim", "Fecha", "EmbNum").agg(F.max_by("v", "Bloque").alias("v"))
     return last.groupBy("Sim", "Fecha").agg(F.sum("v").alias("Volumen"),
                                             F.count(F.lit(1)).alias("embalses"))
+
+
+def generation_mix_by_scenario(plants: DataFrame, etapas: DataFrame) -> DataFrame:
+    """Energy per plant kind (``CenTip``: reservoir, series, run-of-river,
+    thermal, other) per hydrology number and month, with its share of the
+    month's total energy (null when the total is zero or unknown)."""
+    rows = with_month(plants.select("Hidro", "Bloque", trim_spaces("CenTip").alias("CenTip"),
+                                    "CenEgen"), etapas)
+    mix = rows.groupBy(scenario_number_trailing("Hidro").alias("Sim"), "Fecha", "CenTip").agg(
+        F.sum("CenEgen").alias("Energia"))
+    month = Window.partitionBy("Sim", "Fecha")
+    return mix.withColumn("participacion", F.try_divide(F.col("Energia"),
+                                                         F.sum("Energia").over(month)))

@@ -375,3 +375,7 @@ def system_price_by_scenario(spark, d) -> DataFrame:
 
 def reservoir_storage_by_scenario(spark, d) -> DataFrame:
     return reports.reservoir_storage_by_scenario(_t(spark, d, "blk_emb"), _t(spark, d, "etapas"))
+
+
+def generation_mix_by_scenario(spark, d) -> DataFrame:
+    return reports.generation_mix_by_scenario(_t(spark, d, "blk_cen"), _t(spark, d, "etapas"))
