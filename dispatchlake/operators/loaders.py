@@ -6,7 +6,7 @@ Parquet (already typed) or from padded CSV text; the same rules apply.
 
 Two semantics are supported throughout the library:
 
-* ``"literal"`` keeps the historic cleaning: hydrology labels and categories
+* ``"literal"`` cleans as the result files were first loaded: hydrology labels and categories
   keep their padding, the cascade's bus name keeps its case, owner keys are
   matched untrimmed, and buses without coordinates are dropped.
 * ``"corrected"`` trims all text, lower-cases every block-family bus name,

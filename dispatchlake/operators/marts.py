@@ -4,7 +4,7 @@
 * ``censl`` — hours, average dispatch and production per plant group.
 * ``barcen`` — plant production beside its bus price and hydrology rank.
 
-``semantics="literal"`` keeps the historic grouping keys: block length is a
+``semantics="literal"`` groups as the marts were first specified: block length is a
 key of the bus mart (so blocks of different length stay apart and the price
 is a plain mean inside a group), block length and energy are keys of the
 plant mart, and the price join omits block length, so a plant group meets

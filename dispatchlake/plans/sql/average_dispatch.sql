@@ -1,4 +1,4 @@
--- Production divided by hours per historic plant group.
+-- Production divided by hours per plant group, grouped with literal semantics.
 WITH plant AS (
     SELECT c.Hidro, c.Bloque, trim(c.CenNom) AS CenNom, lower(trim(c.BarNom)) AS BarNom, c.CenEgen
     FROM blk_cen c LEFT JOIN empresas o ON trim(c.CenNom) = o.Central

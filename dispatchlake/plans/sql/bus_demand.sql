@@ -1,4 +1,4 @@
--- Demand energy per bus group of the historic bus mart.
+-- Demand energy per bus group of the literal-semantics bus mart.
 WITH loc AS (
     SELECT lower(trim(Nombre)) AS BarNom FROM barras
 ), bus AS (

@@ -1,4 +1,4 @@
--- Historic plant groups paired with every bus group of their bus, date,
+-- Literal-semantics plant groups paired with every bus group of their bus, date,
 -- category and hydrology.
 WITH bus AS (
     SELECT b.Hidro, b.Bloque, lower(trim(b.BarNom)) AS BarNom, b.CMgBar

@@ -1,4 +1,4 @@
--- Historic plant groups with the rank of their hydrology and month, the
+-- Literal-semantics plant groups with the rank of their hydrology and month, the
 -- scenario number being the second space-separated piece of the label.
 WITH plant AS (
     SELECT c.Hidro, c.Bloque, trim(c.CenNom) AS CenNom, lower(trim(c.BarNom)) AS BarNom, c.CenEgen

@@ -1,4 +1,4 @@
--- The historic bus mart of a warehouse holding the tables as studies 'base' and 'alt',
+-- The literal-semantics bus mart of a warehouse holding the tables as studies 'base' and 'alt',
 -- each study's bus rows paired only with its own calendar.
 WITH loc AS (
     SELECT lower(trim(Nombre)) AS BarNom FROM barras

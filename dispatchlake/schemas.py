@@ -3,13 +3,13 @@
 Every table the library reads or writes is declared once here: its columns
 and Spark types (bound to files by header name, never by position), which of
 its text columns are cleaned, and the column it is partitioned by when stored.
-The Spanish column names are the result files' own format and the output
-contract, so they are kept as they are.
+The Spanish column names are the result files' own names and those of the
+stored tables, so they are kept as they are.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import types as T
 
@@ -18,7 +18,6 @@ L = T.LongType()
 D = T.DoubleType()
 DT = T.DateType()
 TS = T.TimestampNTZType()
-I = T.IntegerType()
 
 
 def struct(*cols: tuple[str, T.DataType]) -> T.StructType:
@@ -43,7 +42,6 @@ class FactDecl:
     order: tuple[str, ...]
     bus_keys: tuple[str, ...] = ()
     raw_numbers: tuple[str, ...] = ()
-    extra_text: tuple[str, ...] = field(default_factory=tuple)
 
     @property
     def input_schema(self) -> T.StructType:
@@ -58,10 +56,7 @@ class FactDecl:
         return struct(*[(c, types[c]) for c in self.order])
 
 
-BLOCK_KEYS = ("Hidro", "Bloque", "TipoEtapa")
-TS_KEYS = ("Simul", "Eta", "Blo", "Date")
 PROVENANCE = ("User", "DateStudy", "NameStudy")
-PROVENANCE_SCHEMA = struct(("User", S), ("DateStudy", DT), ("NameStudy", S))
 
 # Block family: monthly stages split into load blocks, one row per
 # hydrology label, block and element.

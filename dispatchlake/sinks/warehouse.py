@@ -113,8 +113,8 @@ def read_stored(spark: SparkSession, db: str, table: str) -> DataFrame:
     return spark.table(f"{quote(db)}.{quote(table)}")
 
 
-def read_stored_path(spark: SparkSession, path: str, schema, columns: Sequence[str] | None = None,
-                     partition_by: str | None = None) -> DataFrame:
+def read_stored_path(spark: SparkSession, path: str, schema,
+                     columns: Sequence[str] | None = None) -> DataFrame:
     """A stored, partitioned table read by folder with its declared schema.
 
     The declared schema keeps partition values as declared (a label ``01``
