@@ -62,13 +62,17 @@ def read_ts_bus_target(spark: SparkSession, target: str) -> DataFrame:
 
 
 def stream_dedupe_ts_plant(spark: SparkSession, source: DataFrame, target: str,
-                           checkpoint: str) -> None:
+                           checkpoint: str, max_lateness: str | None = None) -> None:
     """Append cleaned plant rows to ``target``, dropping rows identical in
     every column to an earlier row, however late they arrive.
 
     The de-duplication state holds one 256-bit digest per distinct row (not
     the row), keyed so that null and value never collide; it lives in the
-    checkpoint and survives restarts.
+    checkpoint and survives restarts.  It grows with the number of distinct
+    rows.  When repeats are known to arrive within a bounded delay, pass it as
+    ``max_lateness`` (for example ``"2 hours"``): state is then kept only that
+    long past the latest timestamp seen, and rows without a timestamp pass
+    through undeduplicated.
     """
     cleaned = loaders.load_ts_plant(source)
     # Adding 0.0 folds -0.0 into 0.0, as equality of doubles does.
@@ -76,7 +80,14 @@ def stream_dedupe_ts_plant(spark: SparkSession, source: DataFrame, target: str,
               else F.col(f.name) for f in cleaned.schema.fields]
     digest = F.sha2(F.to_json(F.struct(*fields),
                               {"ignoreNullFields": "false"}), 256)
-    unique = cleaned.withColumn("_row", digest).dropDuplicates(["_row"]).drop("_row")
+    keyed = cleaned.withColumn("_row", digest)
+    if max_lateness is None:
+        unique = keyed.dropDuplicates(["_row"]).drop("_row")
+    else:
+        # Watermarks need a zoned timestamp; the shifted wall-clock time serves.
+        unique = (keyed.withColumn("_event", F.col("Date").cast("timestamp"))
+                  .withWatermark("_event", max_lateness)
+                  .dropDuplicatesWithinWatermark(["_row"]).drop("_row", "_event"))
     query = (unique.writeStream.format("parquet")
              .option("checkpointLocation", checkpoint).outputMode("append")
              .trigger(availableNow=True).start(target))

@@ -100,3 +100,25 @@ def test_inflow_forecast_matches_pandas(spark, sf001):
     assert len(got) == len(per)
     for a, b in zip(got["pronostico"].tolist(), per["pronostico"].tolist()):
         assert (pd.isna(a) and pd.isna(b)) or math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+
+
+def test_compare_studies_keeps_groups_of_either_study(spark):
+    from dispatchlake.operators.reports import compare_studies
+    # Made-up bus groups: one in both studies, one only in each, one with a null key.
+    rows = [("2019-04-01", "Dia", "Sim 1", "norte", 10.0, "base"),
+            ("2019-04-01", "Dia", "Sim 1", "norte", 11.0, "alt"),
+            ("2019-04-01", "Dia", "Sim 2", "norte", 5.0, "base"),
+            ("2019-05-01", "Dia", "Sim 1", "sur", 7.0, "alt"),
+            ("2019-05-01", None, "Sim 1", "sur", None, "base"),
+            ("2019-05-01", None, "Sim 1", "sur", 3.0, "alt")]
+    mart = spark.createDataFrame(rows, "Fecha string, Categoria string, Hidro string, BarNom string, "
+                                       "CMg double, NameStudy string")
+    got = sorted((tuple(r) for r in compare_studies(mart, "base", "alt").collect()), key=repr)
+    want = sorted([("2019-04-01", "Dia", "Sim 1", "norte", 10.0, 11.0, 1.0),
+                   ("2019-04-01", "Dia", "Sim 2", "norte", 5.0, None, None),
+                   ("2019-05-01", "Dia", "Sim 1", "sur", None, 7.0, None),
+                   ("2019-05-01", None, "Sim 1", "sur", None, 3.0, None)], key=repr)
+    assert len(got) == len(want)
+    for g, w in zip(got, want):
+        assert g[:5] == w[:5] and g[5] == w[5]
+        assert (g[6] is None and w[6] is None) or abs(g[6] - w[6]) < 1e-9

@@ -60,3 +60,18 @@ def test_hourly_load_counts_late_rows_once(spark, scratch, sf0001):
     want = rows_of_spark(bus.groupBy("Simul", "Date").agg(
         F.sum("DemBar"), F.avg("CMgBar"), F.count(F.lit(1))))
     assert_same_rows(got, want)
+
+
+def test_dedupe_stream_with_bounded_lateness(spark, scratch, sf0001):
+    root = os.path.join(scratch, f"plant-late-{uuid.uuid4().hex[:6]}")
+    inbox, target, ck = f"{root}/inbox", f"{root}/target", f"{root}/ck"
+    raw = over_tables._t(spark, sf0001, "ts_cen")
+    _arrive(raw.union(raw.limit(30)), inbox, "a")
+    schema = ts_stream.raw_ts_schema(schemas.TS_PLANT)
+    ts_stream.stream_dedupe_ts_plant(spark, ts_stream.read_arriving(spark, inbox + "/*", schema),
+                                     target, ck, max_lateness="365 days")
+    got = rows_of_spark(ts_stream.read_ts_plant_target(spark, target))
+    loaded = over_tables.load_ts_plant(spark, sf0001)
+    want = rows_of_spark(loaded.where("Date IS NOT NULL").distinct()) + rows_of_spark(
+        loaded.where("Date IS NULL"))
+    assert_same_rows(got, want)
