@@ -90,19 +90,23 @@ def calendar_scan(raw: DataFrame, prov: Provenance, semantics: str = "literal")
     check_semantics(semantics)
     require_columns(raw, [f.name for f in schemas.CALENDAR_INPUT.fields], "etapas")
     corrected = semantics == "corrected"
-    cat = as_text(raw, "Categoria")
+
+    def text(name):
+        value = as_text(raw, name)
+        return (trim_spaces(value) if corrected else value).alias(name)
+
     cols = [
         as_long(raw, "Bloque").alias("BloqueE"),
         trim_spaces(as_text(raw, "Nombre")).alias("Nombre"),
-        (trim_spaces(as_text(raw, "TipoEta")) if corrected else as_text(raw, "TipoEta")).alias("TipoEta"),
-        (trim_spaces(as_text(raw, "TipoBlo")) if corrected else as_text(raw, "TipoBlo")).alias("TipoBlo"),
+        text("TipoEta"),
+        text("TipoBlo"),
         as_long(raw, "Anno").alias("Anno"),
         as_long(raw, "Mes").alias("Mes"),
         as_double(raw, "Duracion").alias("Duracion"),
         as_double(raw, "FactEner").alias("FactEner"),
         as_double(raw, "PctjMes").alias("PctjMes"),
         parse_day_first_date(as_text(raw, "Fecha")).alias("Fecha"),
-        (trim_spaces(cat) if corrected else cat).alias("Categoria"),
+        text("Categoria"),
     ]
     known = {f.name.lower() for f in schemas.CALENDAR_INPUT.fields}
     extra = [F.col(c) for c in raw.columns if c.lower() not in known]
@@ -147,8 +151,8 @@ def load_block_bus(raw_bus: DataFrame, locations: DataFrame, prov: Provenance,
     """
     bus = clean_block_fact(raw_bus, schemas.BLOCK_BUS, prov, semantics)
     how = "inner" if semantics == "literal" else "left"
-    coords = sized_broadcast(locations.select(F.col("Nombre").alias("BarNom"), "Longitud", "Latitud"),
-                             bounded_by=locations)
+    coords = sized_broadcast(
+        locations.select(F.col("Nombre").alias("BarNom"), "Longitud", "Latitud"), bounded_by=locations)
     out = bus.join(coords, "BarNom", how)
     order = [c for c in bus.columns if c not in schemas.PROVENANCE]
     return out.select(*order, "Longitud", "Latitud", *schemas.PROVENANCE)

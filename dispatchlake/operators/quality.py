@@ -70,7 +70,8 @@ def failing_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
     """``table``, ``check``, the failing row as JSON and how many rows it stands for."""
     blocks = sized_broadcast(tables["etapas"].select("Bloque").distinct())
     places = sized_broadcast(tables["barras"].select(bus_key("Nombre").alias("_key")).distinct())
-    owners = sized_broadcast(tables["empresas"].select(trim_spaces("Central").alias("_key")).distinct())
+    owners = sized_broadcast(
+        tables["empresas"].select(trim_spaces("Central").alias("_key")).distinct())
     parts = []
     for t in FACTS:
         df = tables[t]
@@ -78,7 +79,8 @@ def failing_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
             bad = F.lit(False)
             for c in RAW_NUMBERS[t]:
                 text = F.trim(F.col(c).cast("string"))
-                bad = bad | (F.col(c).isNotNull() & ~F.coalesce(text.rlike(NUMBER_TEXT_PATTERN), F.lit(False)))
+                readable = F.coalesce(text.rlike(NUMBER_TEXT_PATTERN), F.lit(False))
+                bad = bad | (F.col(c).isNotNull() & ~readable)
             parts.append(_tagged(df.where(bad), t, "bad_number"))
         parts.append(_tagged(df.join(blocks, "Bloque", "left_anti"), t, "block_not_in_calendar"))
         parts.append(_tagged(df.where(scenario_number_trailing("Hidro").isNull()), t,

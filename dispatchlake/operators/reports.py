@@ -142,7 +142,8 @@ def reservoir_volume_continuity(reservoirs: DataFrame, tolerance: float = 0.001)
     rows = reservoirs.dropDuplicates().select(
         scenario_number_trailing("Hidro").alias("Sim"), "EmbNum", "Bloque", "EmbVini", "EmbVfin")
     prev = rows.where(F.col("EmbVfin").isNotNull()).select(
-        "Sim", "EmbNum", (F.col("Bloque") + 1).alias("Bloque"), F.col("EmbVfin").alias("VfinPrevio"))
+        "Sim", "EmbNum", (F.col("Bloque") + 1).alias("Bloque"),
+        F.col("EmbVfin").alias("VfinPrevio"))
     nxt = rows.where(F.col("EmbVini").isNotNull()).select(
         "Sim", "EmbNum", "Bloque", F.col("EmbVini").alias("Vini"))
     pairs = nxt.join(prev, ["Sim", "EmbNum", "Bloque"], "inner")
@@ -171,7 +172,8 @@ def compare_studies(bus_mart: DataFrame, base: str, alt: str) -> DataFrame:
     cond = [a[k].eqNullSafe(b[f"_{k}"]) for k in keys]
     joined = a.join(b, cond, "full_outer")
     return joined.select(*[F.coalesce(F.col(k), F.col(f"_{k}")).alias(k) for k in keys],
-                         "CMgBase", "CMgAlt", (F.col("CMgAlt") - F.col("CMgBase")).alias("diferencia"))
+                         "CMgBase", "CMgAlt",
+                         (F.col("CMgAlt") - F.col("CMgBase")).alias("diferencia"))
 
 
 def ts_daily_bus_price(bus_ts: DataFrame) -> DataFrame:
@@ -220,3 +222,15 @@ def generation_mix_by_scenario(plants: DataFrame, etapas: DataFrame) -> DataFram
     month = Window.partitionBy("Sim", "Fecha")
     return mix.withColumn("participacion", F.try_divide(F.col("Energia"),
                                                          F.sum("Energia").over(month)))
+
+
+def spilled_water_by_scenario(reservoirs: DataFrame, etapas: DataFrame) -> DataFrame:
+    """Spilled flow (``EmbQver``) and inflow (``EmbAflu``) of all reservoirs per
+    hydrology number and month, hour-weighted so blocks of different length
+    count by their hours, and the spilled share of the inflow.  Wet
+    hydrologies spill; dry ones do not."""
+    rows = with_month(reservoirs.select("Hidro", "Bloque", "EmbQver", "EmbAflu"), etapas)
+    out = rows.groupBy(scenario_number_trailing("Hidro").alias("Sim"), "Fecha").agg(
+        F.sum(F.col("EmbQver") * F.col("Duracion")).alias("Vertimiento"),
+        F.sum(F.col("EmbAflu") * F.col("Duracion")).alias("Afluente"))
+    return out.withColumn("fraccion", F.try_divide("Vertimiento", "Afluente"))

@@ -221,9 +221,8 @@ def replace_study(spark: SparkSession, raw: Mapping[str, DataFrame], db: str, st
         part = schemas.BLOCK_TABLE_PARTITIONS[key]
         others = live.where(F.col("NameStudy") != F.lit(prov.study))
         if part:
-            touched = (new_rows.select(part)
-                       .unionByName(live.where(F.col("NameStudy") == F.lit(prov.study)).select(part))
-                       .distinct())
+            old_rows = live.where(F.col("NameStudy") == F.lit(prov.study))
+            touched = new_rows.select(part).unionByName(old_rows.select(part)).distinct()
             cond = others[part].eqNullSafe(touched[part])
             others = others.join(touched, cond, "left_semi")
         staged = others.unionByName(new_rows)

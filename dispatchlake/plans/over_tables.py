@@ -1,6 +1,6 @@
 """Jobs over a folder of result tables stored as Parquet.
 
-Each function takes a session and a folder holding ``<name>.parquet`` tables
+Each function takes a session and a folder ``d`` holding ``<name>.parquet`` tables
 (``blk_bar``, ``blk_cen``, ``blk_lin``, ``blk_ser``, ``blk_emb``, ``etapas``,
 ``barras``, ``empresas``, ``ordhid``, ``ts_bar``, ``ts_cen``, ``ts_emb``)
 and returns a lazy DataFrame.  The block-family facts of the folder are
@@ -37,131 +37,136 @@ def _t(spark: SparkSession, d: str, name: str) -> DataFrame:
 
 # --- loaded tables ---------------------------------------------------------------
 
-def calendar(spark, d, prov=TABLE_PROVENANCE, semantics="literal") -> DataFrame:
+def calendar(spark: SparkSession, d: str, prov=TABLE_PROVENANCE, semantics="literal") -> DataFrame:
     return loaders.calendar_scan(_t(spark, d, "etapas"), prov, semantics)
 
 
-def bus_locations(spark, d) -> DataFrame:
+def bus_locations(spark: SparkSession, d: str) -> DataFrame:
     return loaders.bus_location_scan(_t(spark, d, "barras"))
 
 
-def plant_owners(spark, d) -> DataFrame:
+def plant_owners(spark: SparkSession, d: str) -> DataFrame:
     return loaders.plant_owner_scan(_t(spark, d, "empresas"))
 
 
-def scenario_ranks(spark, d) -> DataFrame:
+def scenario_ranks(spark: SparkSession, d: str) -> DataFrame:
     return loaders.scenario_rank_scan(_t(spark, d, "ordhid"))
 
 
-def block_bus(spark, d, prov=TABLE_PROVENANCE, semantics="literal") -> DataFrame:
+def block_bus(spark: SparkSession, d: str, prov=TABLE_PROVENANCE, semantics="literal") -> DataFrame:
     return loaders.load_block_bus(_t(spark, d, "blk_bar"), bus_locations(spark, d), prov, semantics)
 
 
-def block_bus_facts(spark, d, prov=TABLE_PROVENANCE, semantics="corrected") -> DataFrame:
+def block_bus_facts(spark: SparkSession, d: str, prov=TABLE_PROVENANCE,
+                    semantics="corrected") -> DataFrame:
     """Bus facts without the coordinate join (every bus row kept)."""
     return loaders.clean_block_fact(_t(spark, d, "blk_bar"), schemas.BLOCK_BUS, prov, semantics)
 
 
-def block_plant(spark, d, prov=TABLE_PROVENANCE, semantics="literal") -> DataFrame:
-    return loaders.load_block_plant(_t(spark, d, "blk_cen"), plant_owners(spark, d), prov, semantics)
+def block_plant(spark: SparkSession, d: str, prov=TABLE_PROVENANCE,
+                semantics="literal") -> DataFrame:
+    return loaders.load_block_plant(_t(spark, d, "blk_cen"), plant_owners(spark, d), prov,
+                                    semantics)
 
 
-def block_plant_facts(spark, d, prov=TABLE_PROVENANCE, semantics="corrected") -> DataFrame:
+def block_plant_facts(spark: SparkSession, d: str, prov=TABLE_PROVENANCE,
+                      semantics="corrected") -> DataFrame:
     """Plant facts without the owner join (each plant row once)."""
     return loaders.clean_block_fact(_t(spark, d, "blk_cen"), schemas.BLOCK_PLANT, prov, semantics)
 
 
-def load_block_bus(spark, d) -> DataFrame:
+def load_block_bus(spark: SparkSession, d: str) -> DataFrame:
     return block_bus(spark, d)
 
 
-def load_block_plant(spark, d) -> DataFrame:
+def load_block_plant(spark: SparkSession, d: str) -> DataFrame:
     return block_plant(spark, d)
 
 
-def load_block_line(spark, d) -> DataFrame:
+def load_block_line(spark: SparkSession, d: str) -> DataFrame:
     return loaders.load_block_line(_t(spark, d, "blk_lin"), TABLE_PROVENANCE)
 
 
-def load_block_cascade(spark, d) -> DataFrame:
+def load_block_cascade(spark: SparkSession, d: str) -> DataFrame:
     return loaders.load_block_cascade(_t(spark, d, "blk_ser"), TABLE_PROVENANCE)
 
 
-def load_block_reservoir(spark, d) -> DataFrame:
+def load_block_reservoir(spark: SparkSession, d: str) -> DataFrame:
     return loaders.load_block_reservoir(_t(spark, d, "blk_emb"), TABLE_PROVENANCE)
 
 
-def load_ts_bus(spark, d) -> DataFrame:
+def load_ts_bus(spark: SparkSession, d: str) -> DataFrame:
     return loaders.load_ts_bus(_t(spark, d, "ts_bar"))
 
 
-def load_ts_plant(spark, d) -> DataFrame:
+def load_ts_plant(spark: SparkSession, d: str) -> DataFrame:
     return loaders.load_ts_plant(_t(spark, d, "ts_cen"))
 
 
-def load_ts_reservoir(spark, d) -> DataFrame:
+def load_ts_reservoir(spark: SparkSession, d: str) -> DataFrame:
     return loaders.load_ts_reservoir(_t(spark, d, "ts_emb"))
 
 
-def calendar_scan(spark, d) -> DataFrame:
+def calendar_scan(spark: SparkSession, d: str) -> DataFrame:
     return calendar(spark, d)
 
 
-def bus_location_scan(spark, d) -> DataFrame:
+def bus_location_scan(spark: SparkSession, d: str) -> DataFrame:
     return bus_locations(spark, d)
 
 
-def plant_owner_scan(spark, d) -> DataFrame:
+def plant_owner_scan(spark: SparkSession, d: str) -> DataFrame:
     return plant_owners(spark, d)
 
 
-def scenario_rank_scan(spark, d) -> DataFrame:
+def scenario_rank_scan(spark: SparkSession, d: str) -> DataFrame:
     return scenario_ranks(spark, d)
 
 
 # --- marts -------------------------------------------------------------------------
 
-def bus_price_mart(spark, d) -> DataFrame:
+def bus_price_mart(spark: SparkSession, d: str) -> DataFrame:
     return marts.bus_price_mart(block_bus(spark, d), calendar(spark, d), "literal",
                                 TABLE_PROVENANCE)
 
 
-def bus_price_mart_corrected(spark, d) -> DataFrame:
-    return marts.bus_price_mart(block_bus_facts(spark, d), calendar(spark, d, semantics="corrected"),
+def bus_price_mart_corrected(spark: SparkSession, d: str) -> DataFrame:
+    return marts.bus_price_mart(block_bus_facts(spark, d),
+                                calendar(spark, d, semantics="corrected"),
                                 "corrected", TABLE_PROVENANCE)
 
 
-def weighted_marginal_cost(spark, d) -> DataFrame:
+def weighted_marginal_cost(spark: SparkSession, d: str) -> DataFrame:
     return marts.weighted_marginal_cost(block_bus(spark, d), calendar(spark, d), "literal",
                                         TABLE_PROVENANCE)
 
 
-def bus_demand(spark, d) -> DataFrame:
+def bus_demand(spark: SparkSession, d: str) -> DataFrame:
     return marts.bus_demand(block_bus(spark, d), calendar(spark, d), "literal", TABLE_PROVENANCE)
 
 
-def plant_dispatch_mart(spark, d) -> DataFrame:
+def plant_dispatch_mart(spark: SparkSession, d: str) -> DataFrame:
     return marts.plant_dispatch_mart(block_plant(spark, d), calendar(spark, d), "literal",
                                      TABLE_PROVENANCE)
 
 
-def plant_dispatch_mart_corrected(spark, d) -> DataFrame:
+def plant_dispatch_mart_corrected(spark: SparkSession, d: str) -> DataFrame:
     return marts.plant_dispatch_mart(block_plant_facts(spark, d),
                                      calendar(spark, d, semantics="corrected"), "corrected",
                                               TABLE_PROVENANCE)
 
 
-def plant_production(spark, d) -> DataFrame:
+def plant_production(spark: SparkSession, d: str) -> DataFrame:
     return marts.plant_production(block_plant(spark, d), calendar(spark, d), "literal",
                                   TABLE_PROVENANCE)
 
 
-def average_dispatch(spark, d) -> DataFrame:
+def average_dispatch(spark: SparkSession, d: str) -> DataFrame:
     return marts.average_dispatch(block_plant(spark, d), calendar(spark, d), "literal",
                                   TABLE_PROVENANCE)
 
 
-def plant_price_mart(spark, d) -> DataFrame:
+def plant_price_mart(spark: SparkSession, d: str) -> DataFrame:
     cal = calendar(spark, d)
     return marts.plant_price_mart(
         marts.plant_dispatch_mart(block_plant(spark, d), cal, "literal", TABLE_PROVENANCE),
@@ -169,7 +174,7 @@ def plant_price_mart(spark, d) -> DataFrame:
         scenario_ranks(spark, d), "literal")
 
 
-def plant_price_mart_corrected(spark, d) -> DataFrame:
+def plant_price_mart_corrected(spark: SparkSession, d: str) -> DataFrame:
     cal = calendar(spark, d, semantics="corrected")
     return marts.plant_price_mart(
         marts.plant_dispatch_mart(block_plant_facts(spark, d), cal, "corrected", TABLE_PROVENANCE),
@@ -177,36 +182,36 @@ def plant_price_mart_corrected(spark, d) -> DataFrame:
         scenario_ranks(spark, d), "corrected")
 
 
-def plant_revenue(spark, d) -> DataFrame:
+def plant_revenue(spark: SparkSession, d: str) -> DataFrame:
     return marts.plant_revenue(plant_price_mart_corrected(spark, d))
 
 
-def join_bus_location(spark, d) -> DataFrame:
+def join_bus_location(spark: SparkSession, d: str) -> DataFrame:
     return block_bus(spark, d).select("Hidro", "Bloque", "BarNum", "BarNom", "CMgBar",
                                       "Longitud", "Latitud")
 
 
-def join_plant_owner(spark, d) -> DataFrame:
+def join_plant_owner(spark: SparkSession, d: str) -> DataFrame:
     return block_plant(spark, d).select("Hidro", "Bloque", "CenNum", "CenNom", "CenEgen",
                                         "Empresa", "Participacion")
 
 
-def join_bus_calendar(spark, d) -> DataFrame:
+def join_bus_calendar(spark: SparkSession, d: str) -> DataFrame:
     return enrich.join_bus_calendar(block_bus(spark, d), calendar(spark, d))
 
 
-def join_plant_calendar(spark, d) -> DataFrame:
+def join_plant_calendar(spark: SparkSession, d: str) -> DataFrame:
     return enrich.join_plant_calendar(block_plant(spark, d), calendar(spark, d))
 
 
-def join_plant_price(spark, d) -> DataFrame:
+def join_plant_price(spark: SparkSession, d: str) -> DataFrame:
     cal = calendar(spark, d)
     return enrich.join_plant_price(
         marts.plant_dispatch_mart(block_plant(spark, d), cal, "literal", TABLE_PROVENANCE),
         marts.bus_price_mart(block_bus(spark, d), cal, "literal", TABLE_PROVENANCE))
 
 
-def join_scenario_rank(spark, d) -> DataFrame:
+def join_scenario_rank(spark: SparkSession, d: str) -> DataFrame:
     cal = calendar(spark, d)
     plant = marts.plant_dispatch_mart(block_plant(spark, d), cal, "literal", TABLE_PROVENANCE)
     out = enrich.join_scenario_rank(plant, scenario_ranks(spark, d), "literal")
@@ -215,19 +220,19 @@ def join_scenario_rank(spark, d) -> DataFrame:
 
 # --- conforming steps ------------------------------------------------------------
 
-def stamp_provenance(spark, d) -> DataFrame:
+def stamp_provenance(spark: SparkSession, d: str) -> DataFrame:
     """Cascade rows unchanged plus the study provenance."""
     return conform.stamp_provenance(_t(spark, d, "blk_ser"), TABLE_PROVENANCE)
 
 
-def project_contract(spark, d) -> DataFrame:
+def project_contract(spark: SparkSession, d: str) -> DataFrame:
     """Reservoir volumes projected to a declared, renamed column list."""
     return conform.project_contract(_t(spark, d, "blk_emb"),
                    ["Hidro", "Bloque", "EmbNum", "EmbNom", ("EmbVini", "VolumenInicial"),
                     ("EmbVfin", "VolumenFinal")], source="blk_emb")
 
 
-def coerce_types(spark, d) -> DataFrame:
+def coerce_types(spark: SparkSession, d: str) -> DataFrame:
     """Every raw numeric text value of lines and reservoirs, read as double and integer."""
     parts = []
     for table, column in (("blk_lin", "LinITP"), ("blk_lin", "LinITE"), ("blk_emb", "EmbFac")):
@@ -242,65 +247,69 @@ def coerce_types(spark, d) -> DataFrame:
 
 # --- column derivations over distinct values ------------------------------------------
 
-def trim_names(spark, d) -> DataFrame:
+def trim_names(spark: SparkSession, d: str) -> DataFrame:
     """Each distinct plant name with its trimmed form."""
-    names = _t(spark, d, "blk_cen").select(F.col("CenNom").alias("raw")).where(F.col("raw").isNotNull())
+    names = _t(spark, d, "blk_cen").select(F.col("CenNom").alias("raw")).where(
+        F.col("raw").isNotNull())
     return names.distinct().select("raw", trim_spaces("raw").alias("trimmed"))
 
 
-def normalize_bus_key(spark, d) -> DataFrame:
+def normalize_bus_key(spark: SparkSession, d: str) -> DataFrame:
     """Each distinct raw bus name of the facts and coordinates with its join key."""
     parts = [_t(spark, d, t).select(F.col(c).alias("raw"))
              for t, c in (("blk_bar", "BarNom"), ("blk_cen", "BarNom"), ("blk_ser", "BarNom"),
                           ("barras", "Nombre"))]
     raw = parts[0].unionByName(parts[1]).unionByName(parts[2]).unionByName(parts[3])
-    return raw.where(F.col("raw").isNotNull()).distinct().select("raw", bus_key("raw").alias("buskey"))
+    return raw.where(F.col("raw").isNotNull()).distinct().select(
+        "raw", bus_key("raw").alias("buskey"))
 
 
-def plant_type_of_names(spark, d) -> DataFrame:
+def plant_type_of_names(spark: SparkSession, d: str) -> DataFrame:
     names = _t(spark, d, "blk_cen").select(trim_spaces("CenNom").alias("CenNom"))
     return names.where(F.col("CenNom").isNotNull()).distinct().select(
         "CenNom", plant_type("CenNom").alias("Type"))
 
 
-def _labels(spark, d) -> DataFrame:
-    parts = [_t(spark, d, t).select("Hidro") for t in ("blk_bar", "blk_cen", "blk_lin", "blk_ser", "blk_emb")]
+def _labels(spark: SparkSession, d: str) -> DataFrame:
+    parts = [_t(spark, d, t).select("Hidro")
+             for t in ("blk_bar", "blk_cen", "blk_lin", "blk_ser", "blk_emb")]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.distinct()
 
 
-def scenario_number(spark, d) -> DataFrame:
+def scenario_number(spark: SparkSession, d: str) -> DataFrame:
     """Each distinct hydrology label with its number as the second space-separated piece."""
     return _labels(spark, d).select("Hidro", scenario_number_literal("Hidro").alias("Sim"))
 
 
-def scenario_number_corrected(spark, d) -> DataFrame:
+def scenario_number_corrected(spark: SparkSession, d: str) -> DataFrame:
     """Each distinct hydrology label with the number formed by its trailing digits."""
     return _labels(spark, d).select("Hidro", scenario_number_trailing("Hidro").alias("Sim"))
 
 
-def shift_timestamp_of_text(spark, d) -> DataFrame:
-    parts = [_t(spark, d, t).select(F.col("Date").alias("raw")) for t in ("ts_bar", "ts_cen", "ts_emb")]
+def shift_timestamp_of_text(spark: SparkSession, d: str) -> DataFrame:
+    parts = [_t(spark, d, t).select(F.col("Date").alias("raw"))
+             for t in ("ts_bar", "ts_cen", "ts_emb")]
     raw = parts[0].unionByName(parts[1]).unionByName(parts[2])
     return raw.where(F.col("raw").isNotNull()).distinct().select(
         "raw", shift_timestamp("raw").alias("Date"))
 
 
-def parse_calendar_date(spark, d) -> DataFrame:
+def parse_calendar_date(spark: SparkSession, d: str) -> DataFrame:
     parts = [_t(spark, d, t).select(F.col("Fecha").alias("raw")) for t in ("etapas", "ordhid")]
     raw = parts[0].unionByName(parts[1])
     return raw.where(F.col("raw").isNotNull()).distinct().select(
         "raw", parse_day_first_date("raw").alias("Fecha"))
 
 
-def calendar_year_of_blocks(spark, d) -> DataFrame:
+def calendar_year_of_blocks(spark: SparkSession, d: str) -> DataFrame:
     cal = calendar(spark, d)
     return cal.select("BloqueE", "Fecha", "Anno", calendar_year("Fecha").alias("Anio"))
 
 
-def measure_arithmetic(spark, d) -> DataFrame:
+def measure_arithmetic(spark: SparkSession, d: str) -> DataFrame:
     """Price times hours and energy over hours for each calendar-matched bus row."""
     bus = _t(spark, d, "blk_bar").select("Hidro", "Bloque", "BarNum", "CMgBar", "DemBarE")
     cal = _t(spark, d, "etapas").select("Bloque", "Duracion")
@@ -312,70 +321,75 @@ def measure_arithmetic(spark, d) -> DataFrame:
 
 # --- reports -----------------------------------------------------------------------
 
-def price_quantiles_across_hydrologies(spark, d) -> DataFrame:
+def price_quantiles_across_hydrologies(spark: SparkSession, d: str) -> DataFrame:
     return reports.price_quantiles_across_hydrologies(bus_price_mart_corrected(spark, d))
 
 
-def approx_dispatched_plants(spark, d) -> DataFrame:
+def approx_dispatched_plants(spark: SparkSession, d: str) -> DataFrame:
     return reports.approx_dispatched_plants(_t(spark, d, "blk_cen"), _t(spark, d, "etapas"))
 
 
-def price_demand_regression(spark, d) -> DataFrame:
+def price_demand_regression(spark: SparkSession, d: str) -> DataFrame:
     return reports.price_demand_regression(_t(spark, d, "blk_bar"))
 
 
-def plant_capacity_factor(spark, d) -> DataFrame:
+def plant_capacity_factor(spark: SparkSession, d: str) -> DataFrame:
     return reports.plant_capacity_factor(load_ts_plant(spark, d))
 
 
-def owner_production(spark, d) -> DataFrame:
+def owner_production(spark: SparkSession, d: str) -> DataFrame:
     return reports.owner_production(_t(spark, d, "blk_cen"), _t(spark, d, "empresas"),
                                     _t(spark, d, "etapas"))
 
 
-def system_cost_by_scenario(spark, d) -> DataFrame:
+def system_cost_by_scenario(spark: SparkSession, d: str) -> DataFrame:
     return reports.system_cost_by_scenario(_t(spark, d, "blk_cen"), _t(spark, d, "etapas"))
 
 
-def price_by_hydrology_rank(spark, d) -> DataFrame:
-    return reports.price_by_hydrology_rank(bus_price_mart_corrected(spark, d), scenario_ranks(spark, d))
+def price_by_hydrology_rank(spark: SparkSession, d: str) -> DataFrame:
+    return reports.price_by_hydrology_rank(bus_price_mart_corrected(spark, d),
+                                           scenario_ranks(spark, d))
 
 
-def scenario_price_spread(spark, d) -> DataFrame:
+def scenario_price_spread(spark: SparkSession, d: str) -> DataFrame:
     return reports.scenario_price_spread(bus_price_mart_corrected(spark, d))
 
 
-def top_price_buses(spark, d) -> DataFrame:
+def top_price_buses(spark: SparkSession, d: str) -> DataFrame:
     return reports.top_price_buses(_t(spark, d, "blk_bar"), _t(spark, d, "etapas"))
 
 
-def reservoir_volume_continuity(spark, d) -> DataFrame:
+def reservoir_volume_continuity(spark: SparkSession, d: str) -> DataFrame:
     return reports.reservoir_volume_continuity(_t(spark, d, "blk_emb"))
 
 
-def line_loss_summary(spark, d) -> DataFrame:
+def line_loss_summary(spark: SparkSession, d: str) -> DataFrame:
     return reports.line_loss_summary(_t(spark, d, "blk_lin"), _t(spark, d, "etapas"))
 
 
-def ts_daily_bus_price(spark, d) -> DataFrame:
+def ts_daily_bus_price(spark: SparkSession, d: str) -> DataFrame:
     return reports.ts_daily_bus_price(load_ts_bus(spark, d))
 
 
-def bus_network_islands(spark, d) -> DataFrame:
+def bus_network_islands(spark: SparkSession, d: str) -> DataFrame:
     return bus_islands(_t(spark, d, "blk_lin"))
 
 
-def inflow_forecast(spark, d) -> DataFrame:
+def inflow_forecast(spark: SparkSession, d: str) -> DataFrame:
     return forecast_inflows(_t(spark, d, "blk_emb"))
 
 
-def system_price_by_scenario(spark, d) -> DataFrame:
+def system_price_by_scenario(spark: SparkSession, d: str) -> DataFrame:
     return reports.system_price_by_scenario(_t(spark, d, "blk_bar"), _t(spark, d, "etapas"))
 
 
-def reservoir_storage_by_scenario(spark, d) -> DataFrame:
+def reservoir_storage_by_scenario(spark: SparkSession, d: str) -> DataFrame:
     return reports.reservoir_storage_by_scenario(_t(spark, d, "blk_emb"), _t(spark, d, "etapas"))
 
 
-def generation_mix_by_scenario(spark, d) -> DataFrame:
+def generation_mix_by_scenario(spark: SparkSession, d: str) -> DataFrame:
     return reports.generation_mix_by_scenario(_t(spark, d, "blk_cen"), _t(spark, d, "etapas"))
+
+
+def spilled_water_by_scenario(spark: SparkSession, d: str) -> DataFrame:
+    return reports.spilled_water_by_scenario(_t(spark, d, "blk_emb"), _t(spark, d, "etapas"))

@@ -8,34 +8,34 @@ the target holds.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from dispatchlake import schemas
 from dispatchlake.session import shared_dir
 from dispatchlake.streaming import ts_stream
 
 
-def _source(spark, d, table, decl):
-    return ts_stream.read_arriving(spark, d, ts_stream.raw_ts_schema(decl),
+def _source(spark: SparkSession, tables_dir: str, table, decl):
+    return ts_stream.read_arriving(spark, tables_dir, ts_stream.raw_ts_schema(decl),
                                    file_glob=f"{table}.parquet")
 
 
-def stream_ts_bus_load(spark, d) -> DataFrame:
+def stream_ts_bus_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = shared_dir(spark, "stream-ts-bus")
-    ts_stream.stream_ts_bus_load(spark, _source(spark, d, "ts_bar", schemas.TS_BUS),
+    ts_stream.stream_ts_bus_load(spark, _source(spark, tables_dir, "ts_bar", schemas.TS_BUS),
                                  f"{root}/target", f"{root}/checkpoint")
     return ts_stream.read_ts_bus_target(spark, f"{root}/target")
 
 
-def stream_dedupe_ts_plant(spark, d) -> DataFrame:
+def stream_dedupe_ts_plant(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = shared_dir(spark, "stream-ts-plant")
-    ts_stream.stream_dedupe_ts_plant(spark, _source(spark, d, "ts_cen", schemas.TS_PLANT),
+    ts_stream.stream_dedupe_ts_plant(spark, _source(spark, tables_dir, "ts_cen", schemas.TS_PLANT),
                                      f"{root}/target", f"{root}/checkpoint")
     return ts_stream.read_ts_plant_target(spark, f"{root}/target")
 
 
-def stream_hourly_system_load(spark, d) -> DataFrame:
+def stream_hourly_system_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = shared_dir(spark, "stream-hourly-load")
-    ts_stream.stream_hourly_system_load(spark, _source(spark, d, "ts_bar", schemas.TS_BUS),
+    ts_stream.stream_hourly_system_load(spark, _source(spark, tables_dir, "ts_bar", schemas.TS_BUS),
                                         f"{root}/partials", f"{root}/checkpoint")
     return ts_stream.hourly_system_load(spark, f"{root}/partials")

@@ -23,17 +23,17 @@ from dispatchlake.sources import warehouse as stored
 PROV = ot.TABLE_PROVENANCE
 
 
-def block_study_tables(spark: SparkSession, d: str) -> dict[str, DataFrame]:
+def block_study_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     """The nine raw block-study tables of a table folder."""
     names = {"bar": "blk_bar", "cen": "blk_cen", "lin": "blk_lin", "ser": "blk_ser",
              "emb": "blk_emb", "etapas": "etapas", "barras": "barras", "empresas": "empresas",
              "ordhid": "ordhid"}
-    return {k: ot._t(spark, d, v) for k, v in names.items()}
+    return {k: ot._t(spark, tables_dir, v) for k, v in names.items()}
 
 
-def ts_study_tables(spark: SparkSession, d: str) -> dict[str, DataFrame]:
-    return {"bar": ot._t(spark, d, "ts_bar"), "cen": ot._t(spark, d, "ts_cen"),
-            "emb": ot._t(spark, d, "ts_emb")}
+def ts_study_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    return {"bar": ot._t(spark, tables_dir, "ts_bar"), "cen": ot._t(spark, tables_dir, "ts_cen"),
+            "emb": ot._t(spark, tables_dir, "ts_emb")}
 
 
 def fresh_warehouse(spark: SparkSession) -> str:
@@ -43,46 +43,47 @@ def fresh_warehouse(spark: SparkSession) -> str:
     return db
 
 
-def ingest_block_study(spark, d, semantics: str = "literal") -> DataFrame:
+def ingest_block_study(spark: SparkSession, tables_dir: str,
+                       semantics: str = "literal") -> DataFrame:
     """Rows held per table after loading the folder as study ``base``."""
     db = fresh_warehouse(spark)
-    names = jobs.ingest_block_study(spark, block_study_tables(spark, d), db, PROV.study,
+    names = jobs.ingest_block_study(spark, block_study_tables(spark, tables_dir), db, PROV.study,
                                     PROV.user, PROV.day, "new", semantics)
     return jobs.study_row_counts(spark, names, PROV.study)
 
 
-def ingest_ts_study(spark, d) -> DataFrame:
+def ingest_ts_study(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows held per table after loading the folder's timestamp facts."""
     db = fresh_warehouse(spark)
-    names = jobs.ingest_ts_study(spark, ts_study_tables(spark, d), db, "new")
+    names = jobs.ingest_ts_study(spark, ts_study_tables(spark, tables_dir), db, "new")
     return jobs.study_row_counts(spark, names)
 
 
-def _two_studies(spark, d) -> tuple[str, dict[str, str]]:
+def _two_studies(spark: SparkSession, tables_dir: str) -> tuple[str, dict[str, str]]:
     db = fresh_warehouse(spark)
-    raw = block_study_tables(spark, d)
+    raw = block_study_tables(spark, tables_dir)
     names = jobs.ingest_block_study(spark, raw, db, "base", PROV.user, PROV.day, "new")
     jobs.ingest_block_study(spark, raw, db, "alt", PROV.user, PROV.day, "append")
     return db, names
 
 
-def append_study(spark, d) -> DataFrame:
+def append_study(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows per table and study after loading ``base`` and appending ``alt``."""
-    _, names = _two_studies(spark, d)
+    _, names = _two_studies(spark, tables_dir)
     return jobs.rows_by_study(spark, names)
 
 
-def replace_study(spark, d) -> DataFrame:
+def replace_study(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows per table and study after reloading ``alt`` over ``base`` + ``alt``."""
-    db, names = _two_studies(spark, d)
-    jobs.replace_study(spark, block_study_tables(spark, d), db, "alt", PROV.user, PROV.day)
+    db, names = _two_studies(spark, tables_dir)
+    jobs.replace_study(spark, block_study_tables(spark, tables_dir), db, "alt", PROV.user, PROV.day)
     return jobs.rows_by_study(spark, names)
 
 
-def load_day(spark, d) -> DataFrame:
+def load_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct load days per written table when the day is left unset."""
     db = fresh_warehouse(spark)
-    names = jobs.ingest_block_study(spark, block_study_tables(spark, d), db, PROV.study,
+    names = jobs.ingest_block_study(spark, block_study_tables(spark, tables_dir), db, PROV.study,
                                     PROV.user, None, "new")
     parts = [spark.table(wh.quote(n)).agg(F.countDistinct("DateStudy").alias("days"),
                                           F.max("DateStudy").alias("DateStudy"))
@@ -93,25 +94,25 @@ def load_day(spark, d) -> DataFrame:
     return out
 
 
-def rebuild_bus_mart(spark, d) -> DataFrame:
+def rebuild_bus_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The bus mart recomputed from the stored bus and calendar folders of a
     warehouse holding two studies, stored in a new table."""
-    db, names = _two_studies(spark, d)
+    db, names = _two_studies(spark, tables_dir)
     target_db = fresh_warehouse(spark)
     return jobs.rebuild_bus_mart(spark, wh.table_location(spark, names["bar"]),
                                  wh.table_location(spark, names["eta"]),
                                  wh.table_name(target_db, "block", "barsl"))
 
 
-def _loaded_block(spark, d) -> dict[str, DataFrame]:
-    raw = block_study_tables(spark, d)
+def _loaded_block(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    raw = block_study_tables(spark, tables_dir)
     return jobs.build_block_study(raw, PROV, "literal")
 
 
-def write_by_scenario(spark, d) -> DataFrame:
+def write_by_scenario(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows and hydrology partitions read back from the seven tables stored by label."""
     db = fresh_warehouse(spark)
-    tables = _loaded_block(spark, d)
+    tables = _loaded_block(spark, tables_dir)
     keys = ("bar", "cen", "lin", "ser", "emb", "barsl", "censl")
     names = {k: wh.table_name(db, "block", k) for k in keys}
     wh.write_tables(spark, {k: tables[k] for k in keys}, names,
@@ -125,37 +126,37 @@ def write_by_scenario(spark, d) -> DataFrame:
     return out
 
 
-def write_by_rank(spark, d) -> DataFrame:
+def write_by_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The plant price mart stored by hydrology rank and read back."""
     db = fresh_warehouse(spark)
     name = wh.table_name(db, "block", "barcen")
     wh.check_targets(spark, [name], "new")
-    wh.write_table(ot.plant_price_mart(spark, d), name, "ordhid", "new")
+    wh.write_table(ot.plant_price_mart(spark, tables_dir), name, "ordhid", "new")
     return spark.table(wh.quote(name)).select(*schemas.PLANT_PRICE_COLUMNS)
 
 
-def write_calendar(spark, d) -> DataFrame:
+def write_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The calendar stored unpartitioned and read back."""
     db = fresh_warehouse(spark)
     name = wh.table_name(db, "block", "eta")
     wh.check_targets(spark, [name], "new")
-    wh.write_table(ot.calendar(spark, d), name, None, "new")
+    wh.write_table(ot.calendar(spark, tables_dir), name, None, "new")
     return spark.table(wh.quote(name)).select(*schemas.CALENDAR_COLUMNS)
 
 
-def write_single_mart(spark, d) -> DataFrame:
+def write_single_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Only the bus mart stored by hydrology label and read back."""
     db = fresh_warehouse(spark)
     name = wh.table_name(db, "block", "barsl")
     wh.check_targets(spark, [name], "new")
-    wh.write_table(ot.bus_price_mart(spark, d), name, "Hidro", "new")
+    wh.write_table(ot.bus_price_mart(spark, tables_dir), name, "Hidro", "new")
     return spark.table(wh.quote(name)).select(*schemas.BUS_MART_COLUMNS)
 
 
-def write_by_simulation(spark, d) -> DataFrame:
+def write_by_simulation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows and simulation partitions read back from the stored timestamp facts."""
     db = fresh_warehouse(spark)
-    names = jobs.ingest_ts_study(spark, ts_study_tables(spark, d), db, "new")
+    names = jobs.ingest_ts_study(spark, ts_study_tables(spark, tables_dir), db, "new")
     parts = [spark.table(wh.quote(n)).agg(
         F.count(F.lit(1)).alias("rows"), F.countDistinct("Simul").alias("partitions"))
         .select(F.lit(k).alias("table"), "rows", "partitions") for k, n in names.items()]
@@ -165,60 +166,63 @@ def write_by_simulation(spark, d) -> DataFrame:
     return out
 
 
-def parquet_path_scan(spark, d) -> DataFrame:
+def parquet_path_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Loaded bus results written by hydrology label, read back by folder."""
     path = shared_dir(spark, "bus-by-label")
-    ot.block_bus(spark, d).hint("rebalance", "Hidro").write.partitionBy("Hidro").parquet(path)
+    bus = ot.block_bus(spark, tables_dir)
+    bus.hint("rebalance", "Hidro").write.partitionBy("Hidro").parquet(path)
     return stored.stored_block_bus(spark, path)
 
 
-def catalog_table_scan(spark, d) -> DataFrame:
+def catalog_table_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Loaded timestamp bus results stored in a catalog table, read by name."""
     db = fresh_warehouse(spark)
-    wh.write_table(ot.load_ts_bus(spark, d), wh.table_name(db, "timestamp", "bar"), "Simul", "new")
+    wh.write_table(ot.load_ts_bus(spark, tables_dir), wh.table_name(db, "timestamp", "bar"),
+                   "Simul", "new")
     return stored.catalog_table_scan(spark, db, "pcpbar").select(
         *[f.name for f in schemas.STORED_TS_BUS.fields])
 
 
-def _ts_warehouse(spark, d) -> str:
+def _ts_warehouse(spark: SparkSession, tables_dir: str) -> str:
     db = fresh_warehouse(spark)
-    jobs.ingest_ts_study(spark, ts_study_tables(spark, d), db, "new")
+    jobs.ingest_ts_study(spark, ts_study_tables(spark, tables_dir), db, "new")
     return db
 
 
-def query_bus(spark, d) -> DataFrame:
+def query_bus(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bus name, simulation, hour and price of simulations 1 and 2."""
-    return wh.query_bus(spark, _ts_warehouse(spark, d), [1, 2, 2], ["BarNom", "Simul", "Blo", "CMgBar"])
+    return wh.query_bus(spark, _ts_warehouse(spark, tables_dir), [1, 2, 2],
+                        ["BarNom", "Simul", "Blo", "CMgBar"])
 
 
-def query_plant(spark, d) -> DataFrame:
+def query_plant(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Plant name, simulation, day, power and capacity of simulations 1 and 2."""
-    return wh.query_plant(spark, _ts_warehouse(spark, d), [1, 2, 2],
+    return wh.query_plant(spark, _ts_warehouse(spark, tables_dir), [1, 2, 2],
                           ["CenNom", "Simul", "Eta", "CenPgen", "PotMax"])
 
 
-def query_reservoir(spark, d) -> DataFrame:
+def query_reservoir(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reservoir name, simulation and volumes of simulations 1 and 2."""
-    return wh.query_reservoir(spark, _ts_warehouse(spark, d), [1, 2, 2],
+    return wh.query_reservoir(spark, _ts_warehouse(spark, tables_dir), [1, 2, 2],
                               ["EmbNom", "Simul", "EmbVini", "EmbVfin"])
 
 
-def filter_scenarios(spark, d) -> DataFrame:
+def filter_scenarios(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Loaded timestamp plant rows of simulations 1 and 2."""
-    return wh.filter_scenarios(ot.load_ts_plant(spark, d), [1, 1, 2])
+    return wh.filter_scenarios(ot.load_ts_plant(spark, tables_dir), [1, 1, 2])
 
 
-def select_allowed_columns(spark, d) -> DataFrame:
+def select_allowed_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """End volume, reservoir and simulation of every loaded reservoir row."""
-    return wh.select_allowed_columns(ot.load_ts_reservoir(spark, d),
+    return wh.select_allowed_columns(ot.load_ts_reservoir(spark, tables_dir),
                                      ["EmbVfin", "EmbNum", "Simul"], schemas.ALLOWED_COLUMNS["emb"])
 
 
-def validate_block_study(spark, d) -> DataFrame:
+def validate_block_study(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Failing rows per table and check; the failing rows are stored in a
     quarantine table partitioned by table."""
     from dispatchlake.operators.quality import ALL_TABLES, check_counts, failing_rows
-    tables = {t: ot._t(spark, d, t) for t in ALL_TABLES}
+    tables = {t: ot._t(spark, tables_dir, t) for t in ALL_TABLES}
     db = fresh_warehouse(spark)
     name = f"{db}.quarantine"
     wh.write_table(failing_rows(tables), name, "table", "new")

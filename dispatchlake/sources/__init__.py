@@ -1 +1,2 @@
-"""Readers: Parquet table folders, padded CSV result files, study folders, JDBC and stored tables."""
+"""Readers: Parquet table folders, padded CSV result files, study folders, JDBC
+and stored warehouse tables."""
