@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import datetime as _dt
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,8 @@ from dispatchlake.sinks import warehouse as wh
 BLOCK_INPUTS = ("bar", "cen", "lin", "ser", "emb", "etapas", "barras", "empresas", "ordhid")
 BLOCK_TABLES = ("bar", "cen", "lin", "ser", "emb", "eta", "barsl", "censl", "barcen")
 TS_TABLES = ("bar", "cen", "lin", "ser", "emb")
+# Table writes of one load run as this many concurrent Spark jobs.
+MAX_CONCURRENT_WRITES = 4
 
 
 def block_targets(db: str) -> dict[str, str]:
@@ -98,11 +101,20 @@ def ingest_block_study(spark: SparkSession, raw: Mapping[str, DataFrame], db: st
     ranks = loaders.scenario_rank_scan(raw["ordhid"])
     tables["barcen"] = marts.plant_price_mart(censl, barsl, ranks, semantics)
     tables["barsl"], tables["censl"] = barsl, censl
-    first = [k for k in BLOCK_TABLES if k != "barcen"]
+    # The marts start first; the plant price mart follows as soon as both are
+    # written (and cached), while the facts and calendar are still being written.
+    order = ["barsl", "censl", "bar", "cen", "lin", "ser", "emb", "eta"]
     try:
-        wh.write_concurrently(
-            [(tables[k], names[k], schemas.BLOCK_TABLE_PARTITIONS[k]) for k in first], mode)
-        wh.write_table(tables["barcen"], names["barcen"], "ordhid", mode)
+        with ThreadPoolExecutor(max_workers=MAX_CONCURRENT_WRITES) as pool:
+            futures = {k: pool.submit(wh.write_table, tables[k], names[k],
+                                      schemas.BLOCK_TABLE_PARTITIONS[k], mode) for k in order}
+            if futures["barsl"].exception() is None and futures["censl"].exception() is None:
+                futures["barcen"] = pool.submit(wh.write_table, tables["barcen"], names["barcen"],
+                                                "ordhid", mode)
+            errors = [f.exception() for f in futures.values()]
+        for err in errors:
+            if err is not None:
+                raise err
     finally:
         barsl.unpersist()
         censl.unpersist()

@@ -183,27 +183,28 @@ def catalog_table_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
         *[f.name for f in schemas.STORED_TS_BUS.fields])
 
 
-def _ts_warehouse(spark: SparkSession, tables_dir: str) -> str:
+def _ts_warehouse(spark: SparkSession, tables_dir: str, table: str) -> str:
+    """A fresh warehouse holding one loaded timestamp-family table."""
     db = fresh_warehouse(spark)
-    jobs.ingest_ts_study(spark, ts_study_tables(spark, tables_dir), db, "new")
+    jobs.ingest_ts_study(spark, {table: ts_study_tables(spark, tables_dir)[table]}, db, "new")
     return db
 
 
 def query_bus(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bus name, simulation, hour and price of simulations 1 and 2."""
-    return wh.query_bus(spark, _ts_warehouse(spark, tables_dir), [1, 2, 2],
+    return wh.query_bus(spark, _ts_warehouse(spark, tables_dir, "bar"), [1, 2, 2],
                         ["BarNom", "Simul", "Blo", "CMgBar"])
 
 
 def query_plant(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Plant name, simulation, day, power and capacity of simulations 1 and 2."""
-    return wh.query_plant(spark, _ts_warehouse(spark, tables_dir), [1, 2, 2],
+    return wh.query_plant(spark, _ts_warehouse(spark, tables_dir, "cen"), [1, 2, 2],
                           ["CenNom", "Simul", "Eta", "CenPgen", "PotMax"])
 
 
 def query_reservoir(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reservoir name, simulation and volumes of simulations 1 and 2."""
-    return wh.query_reservoir(spark, _ts_warehouse(spark, tables_dir), [1, 2, 2],
+    return wh.query_reservoir(spark, _ts_warehouse(spark, tables_dir, "emb"), [1, 2, 2],
                               ["EmbNom", "Simul", "EmbVini", "EmbVfin"])
 
 
