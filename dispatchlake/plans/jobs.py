@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from dispatchlake import schemas
 from dispatchlake.operators import loaders, marts
-from dispatchlake.session import Provenance
+from dispatchlake.session import Provenance, sized_broadcast
 from dispatchlake.sinks import warehouse as wh
 
 BLOCK_INPUTS = ("bar", "cen", "lin", "ser", "emb", "etapas", "barras", "empresas", "ordhid")
@@ -235,6 +235,8 @@ def replace_study(spark: SparkSession, raw: Mapping[str, DataFrame], db: str, st
         if part:
             old_rows = live.where(F.col("NameStudy") == F.lit(prov.study))
             touched = new_rows.select(part).unionByName(old_rows.select(part)).distinct()
+            # Partition values touched by the study: as many as its hydrologies.
+            touched = sized_broadcast(touched)
             cond = others[part].eqNullSafe(touched[part])
             others = others.join(touched, cond, "left_semi")
         staged = others.unionByName(new_rows)
