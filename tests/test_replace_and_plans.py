@@ -88,3 +88,20 @@ def test_scans_read_only_needed_columns(spark, sf0001):
     text = df._jdf.queryExecution().explainString(
         spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
     assert "ReadSchema: struct<Hidro:string,Bloque:bigint,BarNom:string,CMgBar:double,DemBarE:double>" in text
+
+
+def _shuffles(df) -> int:
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return sum(1 for line in plan.splitlines() if "Exchange hashpartitioning" in line
+               or "Exchange rangepartitioning" in line or "Exchange RoundRobin" in line)
+
+
+@pytest.mark.parametrize("name,most", [
+    ("bus_price_mart", 1), ("bus_price_mart_corrected", 1), ("plant_dispatch_mart", 1),
+    ("plant_dispatch_mart_corrected", 1), ("load_block_plant", 0), ("load_ts_bus", 0),
+    ("system_cost_by_scenario", 1), ("plant_price_mart", 4), ("plant_price_mart_corrected", 4),
+])
+def test_shuffle_budget(spark, sf0001, name, most):
+    """Facts meet dimensions by broadcast; each mart shuffles once; the price
+    join adds one shuffle per mart side at most."""
+    assert _shuffles(getattr(over_tables, name)(spark, sf0001)) <= most
