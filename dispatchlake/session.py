@@ -1,11 +1,12 @@
-"""Helpers that read, but never change, the caller's session.
+"""Helpers that read the caller's session and never change its settings.
 
 * :class:`Provenance` fixes the study columns once per load.
 * :func:`sized_broadcast` broadcasts a dimension only after proving its row
   count is under a bound; beyond the bound the join stays a shuffle join and
   adaptive execution picks the strategy.
 * :func:`shared_dir` names a folder for lineage cuts and staging under the
-  cluster's ``spark.checkpoint.dir``.
+  cluster's ``spark.checkpoint.dir``; :func:`ensure_checkpoint_dir` points
+  ``DataFrame.checkpoint`` at that same folder when nothing else has.
 """
 
 from __future__ import annotations
@@ -99,13 +100,7 @@ def shared_dir(spark: SparkSession, purpose: str) -> str:
     The setting must name storage every executor can reach; the library
     never falls back to a machine-local temporary folder.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        base = spark.sparkContext.getCheckpointDir()
-    if not base:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage the cluster can reach")
-    return f"{base.rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
+    return f"{checkpoint_base(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
 def checkpoint_base(spark: SparkSession) -> str:
