@@ -56,15 +56,19 @@ def check_targets(spark: SparkSession, names: Iterable[str], mode: str) -> None:
             raise TargetExistsError(f"tables already exist: {', '.join(existing)}")
 
 
-def write_table(df: DataFrame, name: str, partition_by: str | None, mode: str) -> None:
+def write_table(df: DataFrame, name: str, partition_by: str | None, mode: str,
+                rebalance: bool = True) -> None:
     """Store ``df`` as Parquet table ``name``.
 
     ``new`` creates the table and fails if it exists; ``append`` adds rows
     without de-duplication, matching columns by name, and creates the table
     when it is missing.  The table's partitioning is repeated on append.
+    ``rebalance=False`` skips the shuffle on the partition column, for inputs
+    already clustered by it (otherwise every task writes a file for every
+    partition value it holds).
     """
     check_mode(mode)
-    if partition_by:
+    if partition_by and rebalance:
         df = df.hint("rebalance", partition_by)
     writer = df.write.format("parquet").mode("errorifexists" if mode == "new" else "append")
     if partition_by:
