@@ -45,32 +45,43 @@ def require_columns(df: DataFrame, wanted: Iterable[str], source: str) -> None:
 
 def as_long(df: DataFrame, name: str) -> Column:
     """Column ``name`` as a 64-bit integer; text goes through double and truncates."""
-    dtype = _dtype(df, name)
-    c = F.col(name)
-    if isinstance(dtype, T.StringType):
+    field = _field(df, name)
+    c = column(df, field.name)
+    if isinstance(field.dataType, T.StringType):
         return truncate_to_long(parse_number(c))
     return c.try_cast("bigint")
 
 
 def as_double(df: DataFrame, name: str) -> Column:
     """Column ``name`` as a double; text must be a decimal number or becomes null."""
-    dtype = _dtype(df, name)
-    c = F.col(name)
-    if isinstance(dtype, T.StringType):
+    field = _field(df, name)
+    c = column(df, field.name)
+    if isinstance(field.dataType, T.StringType):
         return parse_number(c)
     return c.try_cast("double")
 
 
 def as_text(df: DataFrame, name: str) -> Column:
-    dtype = _dtype(df, name)
-    c = F.col(name)
-    return c if isinstance(dtype, T.StringType) else c.cast("string")
+    """Column ``name`` as text."""
+    field = _field(df, name)
+    c = column(df, field.name)
+    return c if isinstance(field.dataType, T.StringType) else c.cast("string")
 
 
-def _dtype(df: DataFrame, name: str) -> T.DataType:
+def column(df: DataFrame, name: str) -> Column:
+    """Column ``name`` of ``df`` taken literally (dots and blanks in the name
+    are part of it, not field access)."""
+    return df["`" + name.replace("`", "``") + "`"]
+
+
+def _field(df: DataFrame, name: str) -> T.StructField:
+    """The column of ``df`` named ``name``, whatever the case of its header."""
+    for f in df.schema.fields:
+        if f.name == name:
+            return f
     for f in df.schema.fields:
         if f.name.lower() == name.lower():
-            return f.dataType
+            return f
     raise MissingColumnError(f"declared column {name!r} is missing")
 
 
@@ -85,7 +96,7 @@ def coerce_types(df: DataFrame, types: dict[str, str]) -> DataFrame:
         elif kind in ("bigint", "int", "long"):
             out.append(as_long(df, c).alias(c))
         else:
-            out.append(F.col(c))
+            out.append(column(df, c))
     return df.select(*out)
 
 
@@ -103,4 +114,4 @@ def project_contract(df: DataFrame, columns: Sequence[str | tuple[str, str]],
     """
     pairs = [(c, c) if isinstance(c, str) else c for c in columns]
     require_columns(df, [s for s, _ in pairs], source)
-    return df.select(*[F.col(s).alias(a) for s, a in pairs])
+    return df.select(*[column(df, _field(df, s).name).alias(a) for s, a in pairs])

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from dispatchlake import schemas
 from dispatchlake.functions.columns import (bus_key, parse_day_first_date, plant_type,
                                             shift_timestamp, trim_spaces)
-from dispatchlake.operators.conform import (as_double, as_long, as_text, require_columns)
+from dispatchlake.operators.conform import as_double, as_long, as_text, column, require_columns
 from dispatchlake.session import Provenance, sized_broadcast, stamp
 
 SEMANTICS = ("literal", "corrected")
@@ -77,7 +77,7 @@ def clean_ts_fact(raw: DataFrame, decl: schemas.FactDecl, source: str | None = N
     require_columns(raw, decl.order, source or f"{schemas.FAMILY_PREFIX['timestamp']}{decl.name}")
     cols = _typed_fact_columns(raw, decl, decl.order, trim_all=False, lower_bus=False)
     known = {c.lower() for c in decl.order}
-    extra = [F.col(c) for c in raw.columns if c.lower() not in known]
+    extra = [column(raw, c) for c in raw.columns if c.lower() not in known]
     return raw.select(*cols, *extra)
 
 
@@ -109,7 +109,7 @@ def calendar_scan(raw: DataFrame, prov: Provenance, semantics: str = "literal")
         text("Categoria"),
     ]
     known = {f.name.lower() for f in schemas.CALENDAR_INPUT.fields}
-    extra = [F.col(c) for c in raw.columns if c.lower() not in known]
+    extra = [column(raw, c) for c in raw.columns if c.lower() not in known]
     return stamp(raw.select(*cols, *extra), prov)
 
 

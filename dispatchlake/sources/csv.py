@@ -13,7 +13,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from dispatchlake.operators.conform import as_double, as_long, normalize_headers, require_columns
+from dispatchlake.operators.conform import (as_double, as_long, as_text, column, normalize_headers,
+                                            require_columns)
 
 
 class MissingFileError(FileNotFoundError):
@@ -44,10 +45,10 @@ def bind_schema(raw: DataFrame, schema: T.StructType, source: str,
         elif isinstance(f.dataType, T.DoubleType):
             cols.append(as_double(raw, f.name).alias(f.name))
         else:
-            cols.append(raw[f.name].cast(f.dataType).alias(f.name))
+            cols.append(as_text(raw, f.name).cast(f.dataType).alias(f.name))
     if keep_extra:
         known = {f.name.lower() for f in schema.fields}
-        cols += [raw[c] for c in raw.columns if c.lower() not in known]
+        cols += [column(raw, c) for c in raw.columns if c.lower() not in known]
     return raw.select(*cols)
 
 
