@@ -142,3 +142,16 @@ def test_load_day_defaults_to_today(spark):
     assert prov.day == dt.datetime.now(dt.timezone.utc).date() or abs(
         (prov.day - dt.date.today()).days) <= 1
     assert prov.user
+
+
+def test_headers_bind_whatever_their_case_and_dots(spark):
+    from dispatchlake.operators.loaders import scenario_rank_scan
+    old = spark.conf.get("spark.sql.caseSensitive")
+    spark.conf.set("spark.sql.caseSensitive", "true")
+    try:
+        raw = spark.createDataFrame([(" 1/4/2019", 2, 5)], "FECHA string, sim long, `index` long")
+        assert [tuple(r) for r in scenario_rank_scan(raw).collect()] == [(dt.date(2019, 4, 1), 2, 5)]
+    finally:
+        spark.conf.set("spark.sql.caseSensitive", old)
+    dotted = spark.createDataFrame([(" 2.5 ", "x")], "`a.b` string, `c d` string")
+    assert tuple(coerce_types(dotted, {"a.b": "double"}).first()) == (2.5, "x")
