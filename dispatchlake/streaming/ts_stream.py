@@ -122,9 +122,18 @@ def stream_hourly_system_load(spark: SparkSession, source: DataFrame, target: st
     _drain(query)
 
 
+PARTIALS_SCHEMA = ("Simul bigint, Date timestamp_ntz, dem double, price_sum double, "
+                   "price_n bigint, rows bigint")
+
+
 def hourly_system_load(spark: SparkSession, target: str) -> DataFrame:
-    """System demand, mean price and row count per simulation and hour."""
-    parts = spark.read.parquet(target)
+    """System demand, mean price and row count per simulation and hour
+    (no rows before the first micro-batch has been written)."""
+    from pyspark.errors import AnalysisException
+    try:
+        parts = spark.read.parquet(target)
+    except AnalysisException:
+        parts = spark.createDataFrame([], PARTIALS_SCHEMA)
     out = parts.groupBy("Simul", "Date").agg(
         F.sum("dem").alias("Demanda"), F.sum("price_sum").alias("_ps"),
         F.sum("price_n").alias("_pn"), F.sum("rows").alias("barras"))
