@@ -129,11 +129,8 @@ def ingest_ts_study(spark: SparkSession, raw: Mapping[str, DataFrame], db: str,
                         "lin": loaders.load_ts_line, "ser": loaders.load_ts_cascade,
                         "emb": loaders.load_ts_reservoir}
     present = [t for t in TS_TABLES if t in raw]
-    names = ts_targets(db, present)
-    wh.create_warehouse(spark, db)
-    wh.check_targets(spark, names.values(), mode)
-    wh.write_concurrently([(loaders_by_table[t](raw[t]), names[t], schemas.TS_TABLE_PARTITIONS[t])
-                           for t in present], mode)
+    names = wh.write_by_simulation(spark, {t: loaders_by_table[t](raw[t]) for t in present}, db,
+                                   mode)
     return names
 
 

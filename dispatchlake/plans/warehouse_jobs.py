@@ -113,13 +113,10 @@ def write_by_scenario(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows and hydrology partitions read back from the seven tables stored by label."""
     db = fresh_warehouse(spark)
     tables = _loaded_block(spark, tables_dir)
-    keys = ("bar", "cen", "lin", "ser", "emb", "barsl", "censl")
-    names = {k: wh.table_name(db, "block", k) for k in keys}
-    wh.write_tables(spark, {k: tables[k] for k in keys}, names,
-                    {k: "Hidro" for k in keys}, "new")
+    names = wh.write_by_scenario(spark, {k: tables[k] for k in wh.BLOCK_BY_LABEL}, db)
     parts = [spark.table(wh.quote(names[k])).agg(
         F.count(F.lit(1)).alias("rows"), F.countDistinct("Hidro").alias("partitions"))
-        .select(F.lit(k).alias("table"), "rows", "partitions") for k in keys]
+        .select(F.lit(k).alias("table"), "rows", "partitions") for k in wh.BLOCK_BY_LABEL]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -128,28 +125,20 @@ def write_by_scenario(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def write_by_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The plant price mart stored by hydrology rank and read back."""
-    db = fresh_warehouse(spark)
-    name = wh.table_name(db, "block", "barcen")
-    wh.check_targets(spark, [name], "new")
-    wh.write_table(ot.plant_price_mart(spark, tables_dir), name, "ordhid", "new")
+    name = wh.write_by_rank(spark, ot.plant_price_mart(spark, tables_dir), fresh_warehouse(spark))
     return spark.table(wh.quote(name)).select(*schemas.PLANT_PRICE_COLUMNS)
 
 
 def write_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The calendar stored unpartitioned and read back."""
-    db = fresh_warehouse(spark)
-    name = wh.table_name(db, "block", "eta")
-    wh.check_targets(spark, [name], "new")
-    wh.write_table(ot.calendar(spark, tables_dir), name, None, "new")
+    name = wh.write_calendar(spark, ot.calendar(spark, tables_dir), fresh_warehouse(spark))
     return spark.table(wh.quote(name)).select(*schemas.CALENDAR_COLUMNS)
 
 
 def write_single_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Only the bus mart stored by hydrology label and read back."""
-    db = fresh_warehouse(spark)
-    name = wh.table_name(db, "block", "barsl")
-    wh.check_targets(spark, [name], "new")
-    wh.write_table(ot.bus_price_mart(spark, tables_dir), name, "Hidro", "new")
+    name = wh.write_single_mart(spark, ot.bus_price_mart(spark, tables_dir),
+                                fresh_warehouse(spark))
     return spark.table(wh.quote(name)).select(*schemas.BUS_MART_COLUMNS)
 
 

@@ -181,3 +181,58 @@ def query_cascade(spark, db, scenarios, columns) -> DataFrame:
 
 def query_reservoir(spark, db, scenarios, columns) -> DataFrame:
     return select_scenarios(spark, db, "emb", scenarios, columns)
+
+
+# --- named writers of the warehouse layout ---------------------------------------------
+
+BLOCK_BY_LABEL = ("bar", "cen", "lin", "ser", "emb", "barsl", "censl")
+
+
+def write_by_scenario(spark: SparkSession, frames: Mapping[str, DataFrame], db: str,
+                      mode: str = "new") -> dict[str, str]:
+    """Store block-family facts and the bus and plant marts (keys among
+    ``bar, cen, lin, ser, emb, barsl, censl``) partitioned by hydrology label.
+    Every target is checked before the first write."""
+    unknown = [k for k in frames if k not in BLOCK_BY_LABEL]
+    if unknown:
+        raise ValueError(f"not stored by hydrology label: {', '.join(unknown)}")
+    names = {k: table_name(db, "block", k) for k in frames}
+    create_warehouse(spark, db)
+    write_tables(spark, frames, names, {k: "Hidro" for k in frames}, mode)
+    return names
+
+
+def write_by_rank(spark: SparkSession, plant_price: DataFrame, db: str, mode: str = "new") -> str:
+    """Store the plant price mart partitioned by the nullable hydrology rank."""
+    name = table_name(db, "block", "barcen")
+    create_warehouse(spark, db)
+    check_targets(spark, [name], mode)
+    write_table(plant_price, name, "ordhid", mode)
+    return name
+
+
+def write_calendar(spark: SparkSession, calendar: DataFrame, db: str, mode: str = "new") -> str:
+    """Store the loaded calendar unpartitioned."""
+    name = table_name(db, "block", "eta")
+    create_warehouse(spark, db)
+    check_targets(spark, [name], mode)
+    write_table(calendar, name, None, mode)
+    return name
+
+
+def write_single_mart(spark: SparkSession, bus_mart: DataFrame, db: str) -> str:
+    """Store only the bus mart, partitioned by hydrology label; fails if it exists."""
+    return write_by_scenario(spark, {"barsl": bus_mart}, db, "new")["barsl"]
+
+
+def write_by_simulation(spark: SparkSession, frames: Mapping[str, DataFrame], db: str,
+                        mode: str = "new") -> dict[str, str]:
+    """Store loaded timestamp-family facts (keys among ``bar, cen, lin, ser,
+    emb``) partitioned by simulation number."""
+    unknown = [k for k in frames if k not in schemas.TS_TABLE_PARTITIONS]
+    if unknown:
+        raise ValueError(f"not a timestamp-family table: {', '.join(unknown)}")
+    names = {k: table_name(db, "timestamp", k) for k in frames}
+    create_warehouse(spark, db)
+    write_tables(spark, frames, names, {k: "Simul" for k in frames}, mode)
+    return names
