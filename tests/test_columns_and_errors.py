@@ -1,4 +1,4 @@
-"""Column rules on dirty values, error cases and write modes."""
+"""Column rules on dirty values, error cases and write modes (dirty values are made up for the test)."""
 
 from __future__ import annotations
 
