@@ -1,4 +1,7 @@
-"""Column rules on dirty values, error cases and write modes (dirty values are made up for the test)."""
+"""Column rules on dirty values, error cases and write modes.
+
+The dirty values are made up for the test.
+"""
 
 from __future__ import annotations
 
