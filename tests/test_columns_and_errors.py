@@ -158,3 +158,19 @@ def test_headers_bind_whatever_their_case_and_dots(spark):
         spark.conf.set("spark.sql.caseSensitive", old)
     dotted = spark.createDataFrame([(" 2.5 ", "x")], "`a.b` string, `c d` string")
     assert tuple(coerce_types(dotted, {"a.b": "double"}).first()) == (2.5, "x")
+
+
+def test_named_writers_check_their_targets(spark, sf0001):
+    db = f"writers_{uuid.uuid4().hex[:8]}"
+    mart = over_tables.bus_price_mart(spark, sf0001)
+    name = wh.write_single_mart(spark, mart, db)
+    assert spark.table(name).count() == mart.count()
+    with pytest.raises(wh.TargetExistsError):
+        wh.write_single_mart(spark, mart, db)
+    with pytest.raises(ValueError, match="hydrology label"):
+        wh.write_by_scenario(spark, {"eta": over_tables.calendar(spark, sf0001)}, db)
+    with pytest.raises(ValueError, match="timestamp-family"):
+        wh.write_by_simulation(spark, {"barsl": mart}, db)
+    calendar = over_tables.calendar(spark, sf0001)
+    cal = wh.write_calendar(spark, calendar, db)
+    assert spark.table(cal).count() == calendar.count()
