@@ -105,3 +105,23 @@ def test_shuffle_budget(spark, sf0001, name, most):
     """Facts meet dimensions by broadcast; each mart shuffles once; the price
     join adds one shuffle per mart side at most."""
     assert _shuffles(getattr(over_tables, name)(spark, sf0001)) <= most
+
+
+def test_rebuild_pairs_each_study_with_its_own_calendar(spark, sf0001):
+    from pyspark.sql import functions as F
+    db = f"rebuild_{uuid.uuid4().hex[:8]}"
+    raw = block_study_tables(spark, sf0001)
+    names = jobs.ingest_block_study(spark, raw, db, "base", "u", DAY, "new")
+    longer = dict(raw)
+    longer["etapas"] = raw["etapas"].withColumn("Duracion", F.col("Duracion") * 2)
+    jobs.ingest_block_study(spark, longer, db, "alt", "u", DAY, "append")
+    target = f"{db}_out.plpbarsl"
+    wh.create_warehouse(spark, f"{db}_out")
+    rebuilt = jobs.rebuild_bus_mart(spark, wh.table_location(spark, names["bar"]),
+                                    wh.table_location(spark, names["eta"]), target)
+    per_study = {r.NameStudy: (r.n, r.h) for r in rebuilt.groupBy("NameStudy").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("Duracion").alias("h")).collect()}
+    stored = {r.NameStudy: r.n for r in spark.table(names["barsl"]).groupBy("NameStudy").agg(
+        F.count(F.lit(1)).alias("n")).collect()}
+    assert per_study["base"][0] == stored["base"] and per_study["alt"][0] == stored["alt"]
+    assert abs(per_study["alt"][1] - 2 * per_study["base"][1]) < 1e-6
