@@ -14,17 +14,20 @@ when any target exists.  Nine Parquet writes are still not one transaction;
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dispatchlake import schemas
 from dispatchlake.operators import loaders, marts
-from dispatchlake.session import Provenance, sized_broadcast
+from dispatchlake.session import Provenance, checkpoint_base, sized_broadcast
 from dispatchlake.sinks import warehouse as wh
+from dispatchlake.sources.warehouse import stored_block_bus, stored_calendar
 
 BLOCK_INPUTS = ("bar", "cen", "lin", "ser", "emb", "etapas", "barras", "empresas", "ordhid")
 BLOCK_TABLES = ("bar", "cen", "lin", "ser", "emb", "eta", "barsl", "censl", "barcen")
@@ -169,7 +172,6 @@ def rebuild_bus_mart(spark: SparkSession, bar_path: str, eta_path: str, target:
     Each study's bus rows meet only its own calendar: the calendar join uses
     the block and the provenance columns.
     """
-    from dispatchlake.sources.warehouse import stored_block_bus, stored_calendar
     bar = stored_block_bus(spark, bar_path)
     eta = stored_calendar(spark, eta_path)
     mart = marts.bus_price_mart(bar, eta, semantics)
@@ -180,7 +182,6 @@ def rebuild_bus_mart(spark: SparkSession, bar_path: str, eta_path: str, target:
 
 def _stage_complete(spark: SparkSession, path: str) -> bool:
     """A staged folder is complete when its write committed (``_SUCCESS`` marker)."""
-    from pyspark.errors import AnalysisException
     try:
         spark.read.format("text").load(f"{path}/_SUCCESS")
         return True
@@ -206,16 +207,12 @@ def replace_study(spark: SparkSession, raw: Mapping[str, DataFrame], db: str, st
     completed stages are reused, never recomputed from half-published
     tables, and publishing again gives the same rows.
     """
-    import uuid as _uuid
-
-    from dispatchlake.session import checkpoint_base
-
     prov = Provenance.resolve(spark, study, user, day)
     names = block_targets(db)
     missing = [n for n in names.values() if not spark.catalog.tableExists(n)]
     if missing:
         raise ValueError(f"cannot replace a study in missing tables: {', '.join(missing)}")
-    run_id = run_id or _uuid.uuid4().hex[:12]
+    run_id = run_id or uuid.uuid4().hex[:12]
     stage_root = f"{checkpoint_base(spark)}/replace-{db}-{run_id}"
     fresh = build_block_study(raw, prov, semantics)
 
