@@ -1,11 +1,12 @@
 """Reports over loaded facts and marts: prices across hydrologies, system
-cost, ownership, line losses, reservoir continuity and hourly statistics.
+cost and price, generation mix, ownership, line losses, reservoir continuity,
+storage and spills, and hourly statistics.
 
 All are declarative aggregations and joins.  Group keys are dates, buses,
 plants, lines or scenario numbers, and every aggregate is partial before its
-shuffle, so one hot bus or hydrology is combined on the map side.  Where a
-result is ranked (the top buses), the ranked group is one hydrology-month,
-whose size is bounded by the number of buses in the network.
+shuffle, so one hot bus or hydrology is combined on the map side.  Windows
+run only over already aggregated rows of one hydrology-month (the top buses:
+bounded by the buses of the network; the generation mix: by the plant kinds).
 """
 
 from __future__ import annotations
