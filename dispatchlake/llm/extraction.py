@@ -71,7 +71,7 @@ def slots(html: str | None) -> list[tuple[str, str]]:
         joined = " ".join(unescape("".join(text)).split())
         text.clear()
         if joined and not (stack and stack[-1][2]):
-            found.append(("/".join(s[1] for s in stack), joined))
+            found.append(("/".join(s[1] for s in stack) or ".", joined))
 
     def close(at: int) -> None:
         end()

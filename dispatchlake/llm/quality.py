@@ -127,7 +127,7 @@ def estimate(patterns: list[tuple[list[int], int]], rounds: int = 100) -> list[d
     The first guess doubts every document with a bad vote, as texts go bad in
     ways that seldom come together; for the same reason bad votes are held to
     be rare among good documents (``MAX_FALSE_ALARMS``), lest a common way of
-    going bad passes for good.  Both classes start
+    going bad passes for good, and no vote is taken for its opposite.  Both classes start
     with one imaginary document for every vote, so no vote is ever certain.
     The last entry holds the log odds of good quality before any vote.
     """
@@ -145,7 +145,8 @@ def estimate(patterns: list[tuple[list[int], int]], rounds: int = 100) -> list[d
                 in_good = (a + 1) / (weight + 3)
                 if vote < 0:
                     in_good = min(in_good, MAX_FALSE_ALARMS)
-                entry[vote] = math.log(in_good) - math.log((both - a + 1) / (total - weight + 3))
+                odd = math.log(in_good) - math.log((both - a + 1) / (total - weight + 3))
+                entry[vote] = max(odd, 0.0) if vote > 0 else min(odd, 0.0) if vote < 0 else odd
             odds.append(entry)
         odds.append({0: math.log((weight + 1) / (total - weight + 1))})
         good = [1 / (1 + math.exp(-max(-500.0, min(500.0, odds[-1][0] + sum(

@@ -144,7 +144,7 @@ def remove_repeats(docs: DataFrame, text_col: str = "text", digests: bool = Fals
     Strings are judged on the texts as given, in UTF-8.  Adds ``n_bytes``,
     ``n_removed``, ``n_spans`` (runs removed) and ``kept`` (the remaining bytes);
     with ``digests`` the text column goes and ``kept_sha256`` stands for
-    ``kept``.  Null counts as empty, and texts under 200 bytes stay whole.  Of
+    ``kept``; columns of these names are replaced.  Null counts as empty, and texts under 200 bytes stay whole.  Of
     rows that repeat none is kept back: each holds strings of the other.
     Other columns stay as they are; an empty table gives an empty result.
     """
@@ -153,9 +153,10 @@ def remove_repeats(docs: DataFrame, text_col: str = "text", digests: bool = Fals
     gone = repeated_stretches(docs.select(F.xxhash64(text).alias("node"), text.alias("text")))
     joined = docs.withColumn("_node", F.xxhash64(text)).join(
         gone.select(F.col("node").alias("_node"), F.col("gone").alias("_gone")), "_node", "left")
-    others = [c for c in docs.columns if not (digests and c == text_col)]
-    joined = joined.select("_gone", text.alias("_text"), *others)
     result, kind = ("kept_sha256", "string") if digests else ("kept", "binary")
+    made = {"n_bytes", "n_removed", "n_spans", result} | ({text_col} if digests else set())
+    others = [c for c in docs.columns if c not in made]
+    joined = joined.select("_gone", text.alias("_text"), *others)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in _bytes(batches):

@@ -1,20 +1,21 @@
 """Toxicity scores from two Kneser-Ney language models.
 
-One bigram model is estimated from toxic texts and one from ordinary texts.
-Both discount what they have seen and pass the rest on to a distribution they
-share, estimated from the number of different words each word follows in either
-class, so an expression that is rare in both says next to nothing.  A text's
-evidence is the difference of its log-likelihoods under both models per word,
-and a logistic curve, fitted on labelled texts the models have not seen, turns
-it into a probability.
+One model is estimated from toxic texts and one from ordinary texts.  As in
+Kneser-Ney smoothing, a word counts by the number of different words it follows,
+so a passage that is copied a thousand times weighs no more than once.  Both
+models discount what they have seen and pass the rest on to a distribution they
+share.  Where the classes differ by no more than chance or a small factor, the
+shared counts stand for both, so rare expressions and the mix of languages say
+nothing.  A text's evidence is the difference of its log-likelihoods under both
+models per word, and a logistic curve, fitted on labelled texts the models have
+not seen, turns it into a probability.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator
-from math import log
+from math import log, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -26,11 +27,13 @@ from dispatchlake.llm.samples import bounded_sample
 
 #: Labelled texts to learn from; more are sampled down to about this number.
 MAX_SAMPLE = 20_000
-#: Times a pair of words must be seen to have an entry of its own; others count by their words.
-MIN_PAIR_COUNT = 3
-#: Entries of the models, the most frequent first.
-MAX_ENTRIES = 400_000
+#: Words the models may keep, the most widely used first.
+MAX_WORDS = 400_000
+#: Different words a word must follow to count at all.
+MIN_CONTEXTS = 4
 DISCOUNT = 0.75
+#: Standard deviations and factor by which the classes must differ on a word.
+CHANCE, FACTOR = 4.0, 3.0
 WORD = re.compile(r"[^\W\d_]+")
 
 
@@ -38,101 +41,65 @@ def _words(text: str | None) -> list[str]:
     return WORD.findall((text or "").lower())
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Words and pairs of neighbouring words by class, added up within a task."""
-    seen: dict[int, Counter] = {0: Counter(), 1: Counter()}
-
-    def flush():
-        for label, counts in seen.items():
-            keys, values = list(counts), list(counts.values())
-            counts.clear()
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(keys, pa.string()), pa.array([label] * len(keys), pa.int32()),
-                 pa.array(values, pa.int64())], ["gram", "toxic", "n"])
-
+def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Words with the word before each, every pair once per class and slice."""
     for label, texts in text_slices(batches):
-        for toxic, text in zip(label.to_pylist(), texts, strict=True):
-            words = _words(text)
-            seen[toxic].update(words)
-            seen[toxic].update(map(" ".join, zip(words, words[1:], strict=False)))
-        if len(seen[0]) + len(seen[1]) > 500_000:
-            yield from flush()
-    yield from flush()
+        seen = {(toxic, word, before) for toxic, text in zip(label.to_pylist(), texts, strict=True)
+                for words in [_words(text)] for word, before in zip(words, ["", *words], strict=False)}
+        if seen:
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, t) for c, t in zip(zip(*seen, strict=True), (pa.int32(), pa.string(), pa.string()),
+                                                strict=True)], ["toxic", "word", "before"])
 
 
 class TwoModels:
-    """Log-likelihood ratios of words and word pairs, and the logistic curve."""
+    """Log-likelihood ratio of every word on which the models differ, and the logistic curve."""
 
-    def __init__(self, words: dict[str, float], pairs: dict[str, float], backoff: dict[str, float],
-                 unseen: float):
-        self.words, self.pairs, self.backoff, self.unseen = words, pairs, backoff, unseen
-        self.slope, self.base = 1.0, 0.0
+    def __init__(self, ratios: dict[str, float]):
+        self.ratios, self.slope, self.base = ratios, 0.0, 0.0
 
     def evidence(self, text: str | None) -> float:
         """Difference of the log-likelihoods per word; 0 for a text without words."""
         words = _words(text)
-        if not words:
-            return 0.0
-        single, pairs, backoff, unseen = self.words.get, self.pairs, self.backoff.get, self.unseen
-        total = single(words[0], unseen)
-        for pair, before, word in zip(map(" ".join, zip(words, words[1:], strict=False)), words, words[1:],
-                                      strict=False):
-            total += pairs[pair] if pair in pairs else backoff(before, 0.0) + single(word, unseen)
-        return total / len(words)
+        known = self.ratios.keys() & set(words)
+        return sum(self.ratios[w] for w in words if w in known) / len(words) if known else 0.0
+
+    @staticmethod
+    def _bent(evidence: np.ndarray) -> np.ndarray:
+        """Signed square roots: one strong word in a long text still shows."""
+        return np.sign(evidence) * np.sqrt(np.abs(evidence))
 
     def score(self, evidence: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(self.base + self.slope * evidence, -50, 50)))
+        return 1 / (1 + np.exp(-np.clip(self.base + self.slope * self._bent(evidence), -50, 50)))
 
     def calibrate(self, evidence: np.ndarray, labels: np.ndarray) -> None:
         """Fit the logistic curve by Newton's method, with a slight pull to flat."""
-        spread = max(float(evidence.std()), 1e-9)
-        x = np.stack([np.ones(len(evidence)), evidence / spread], axis=1)
+        bent = self._bent(evidence)
+        spread = max(float(bent.std()), 1e-9)
+        x = np.stack([np.ones(len(bent)), bent / spread], axis=1)
         w = np.zeros(2)
         for _ in range(50):
             p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
             slope = x.T @ (labels - p) - 0.1 * w
-            w += np.linalg.solve((x * (p * (1 - p) + 1e-6)[:, None]).T @ x + 0.1 * np.eye(2), slope)
+            w += np.linalg.solve((x * (p * (1 - p) + 1e-3)[:, None]).T @ x + 0.1 * np.eye(2), slope)
         self.base, self.slope = float(w[0]), float(w[1]) / spread
 
 
-def two_models(grams: list[tuple[str, int, int]], totals: dict[str, tuple[int, int]]) -> TwoModels:
-    """Kneser-Ney estimates from counts by class (ordinary, toxic).
-
-    ``totals`` holds for the empty string the number of words, and for a word
-    the number of different words it follows, in either class.
-    """
-    size = [max(1, n) for n in totals.get("", (0, 0))]
-    single = {g: n for g, *n in grams if " " not in g}
-    spread = sum(sum(totals.get(w, (0, 0))) + 1 for w in single) + 1
-    kinds = [sum(n[c] > 0 for n in single.values()) for c in (0, 1)]
-    rest = [min(0.99, (DISCOUNT * k + 1) / (s + 1)) for k, s in zip(kinds, size, strict=True)]
-
-    def chance(c: int, word: str) -> float:
-        shared = (sum(totals.get(word, (0, 0))) + 1) / spread
-        return max(single[word][c] - DISCOUNT, 0) / size[c] + rest[c] * shared
-
-    likely = {w: (chance(0, w), chance(1, w)) for w in single}
-    words = {w: log(t) - log(o) for w, (o, t) in likely.items()}
-    after: dict[str, list[list[int]]] = {}
-    for gram, *n in grams:
-        if " " in gram:
-            after.setdefault(gram.split(" ")[0], []).append(n)
-    left = {}
-    for before, seen in after.items():
-        if before in single:
-            total = [max(n, 1) for n in single[before]]
-            left[before] = [1 - sum(max(n[c] - DISCOUNT, 0) for n in seen) / total[c] for c in (0, 1)]
-            left[before] = [min(1.0, max(x, 0.01)) for x in left[before]]
-    pairs = {}
-    for gram, *n in grams:
-        if " " in gram:
-            before, word = gram.split(" ")
-            if before in left and word in likely:
-                p = [max(n[c] - DISCOUNT, 0) / max(single[before][c], 1) + left[before][c] * likely[word][c]
-                     for c in (0, 1)]
-                pairs[gram] = log(p[1]) - log(p[0])
-    return TwoModels(words, pairs, {w: log(t) - log(o) for w, (o, t) in left.items()},
-                     log(rest[1]) - log(rest[0]))
+def two_models(words: list[tuple[str, int, int]], sizes: tuple[int, int]) -> TwoModels:
+    """Kneser-Ney estimates from the words each word follows among ordinary and
+    toxic texts; ``sizes`` are the sums of these counts over all words."""
+    sizes = tuple(max(1, n) for n in sizes)
+    ratios = {}
+    for word, *n in words:
+        shared = sum(n) / sum(sizes)
+        expected = shared * sizes[1]
+        if abs(n[1] - expected) < CHANCE * sqrt(expected):
+            continue
+        ordinary, toxic = (max(n[c] - DISCOUNT, 0) / sizes[c] + DISCOUNT / sizes[c] * min(1, shared * sizes[c])
+                           for c in (0, 1))
+        if abs(ratio := log(toxic) - log(ordinary)) >= log(FACTOR):
+            ratios[word] = ratio
+    return TwoModels(ratios)
 
 
 def train_toxicity(rows: DataFrame, text_col: str = "text", label_col: str = "toxic",
@@ -147,20 +114,13 @@ def train_toxicity(rows: DataFrame, text_col: str = "text", label_col: str = "to
         F.col(label_col).cast("int").alias("toxic"), F.col(text_col).alias("text"))
     rows = bounded_sample(rows, max_rows)
     apart = F.pmod(F.xxhash64(F.lit("curve"), "text"), F.lit(5)) == 0
-    counted = rows.where(~apart).mapInArrow(_count, "gram string, toxic int, n long").groupBy("gram").agg(
-        *(F.sum(F.when(F.col("toxic") == c, F.col("n")).otherwise(0)).alias(f"n{c}") for c in (0, 1)))
-    counted = counted.checkpoint()
-    pair = F.col("gram").contains(" ")
-    grams = counted.where(~pair | (F.col("n0") + F.col("n1") >= MIN_PAIR_COUNT)).orderBy(
-        F.desc(F.col("n0") + F.col("n1")), "gram").limit(MAX_ENTRIES)
-    found = [tuple(r) for r in grams.collect()]
-    follows = counted.where(pair).groupBy(F.substring_index("gram", " ", -1).alias("word")).agg(
-        *(F.count_if(F.col(n) > 0).alias(n) for n in ("n0", "n1")))
-    known = grams.where(~pair).select("gram")
-    totals = {r[0]: (r[1], r[2]) for r in follows.join(known, follows.word == known.gram).select(
-        "word", "n0", "n1").collect()}
-    totals[""] = tuple(x or 0 for x in counted.where(~pair).agg(F.sum("n0"), F.sum("n1")).first())
-    models = two_models(found, totals)
+    pairs = rows.where(~apart).mapInArrow(_contexts, "toxic int, word string, before string").distinct()
+    words = pairs.groupBy("word").agg(F.count_if(F.col("toxic") == 0).alias("ordinary"),
+                                      F.count_if(F.col("toxic") == 1).alias("toxic")).checkpoint()
+    sizes = tuple(n or 0 for n in words.agg(F.sum("ordinary"), F.sum("toxic")).first())
+    total = F.col("ordinary") + F.col("toxic")
+    kept = words.where(total >= MIN_CONTEXTS).orderBy(total.desc(), "word").limit(MAX_WORDS)
+    models = two_models([tuple(r) for r in kept.collect()], sizes)
     curve = rate_toxicity(rows.where(apart), models).select("_evidence", "toxic").toPandas()
     if len(curve):
         models.calibrate(curve["_evidence"].to_numpy(), curve["toxic"].to_numpy(float))
