@@ -19,33 +19,40 @@ from dispatchlake.sources.tables import read_table
 LEAST_LANGUAGE_SCORE = 0.35
 
 
+def _wrapped(docs: DataFrame) -> DataFrame:
+    """The text, and the whole document as one column that no operator's own columns can clash with."""
+    return docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("_doc"), "text")
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
-    return quality.judge(docs).where("kept").select(*docs.columns)
+    return quality.judge(_wrapped(docs), keep_text=False).where("kept").select("_doc.*")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents in no recognisable language; the language column takes the
-    prediction where it was null."""
+    """Drop documents in no recognisable language; where the language was null,
+    the prediction takes its place."""
     network = language.train_languages(docs)
-    rated = language.identify_languages(docs, network).where(
+    rated = language.identify_languages(_wrapped(docs), network).where(
         (F.col("lang_pred") != "und") & (F.col("score") >= LEAST_LANGUAGE_SCORE))
-    return rated.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    lang = F.coalesce("_doc.lang", "lang_pred")
+    return rated.select(F.col("_doc").withField("lang", lang).alias("_doc")).select("_doc.*")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each class of near duplicates."""
-    numbered = docs.withColumn("_row", F.monotonically_increasing_id())
-    others = near_duplicates.near_duplicates(numbered, id_col="_row").where("_row <> class_id")
-    return numbered.join(others.select("_row"), "_row", "left_anti").select(*docs.columns)
+    numbered = _wrapped(docs).withColumn("row", F.monotonically_increasing_id())
+    others = near_duplicates.near_duplicates(numbered, id_col="row").where("row <> class_id")
+    return numbered.join(others.select("row"), "row", "left_anti").select("_doc.*")
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut passages that occur more than once; documents left without text go."""
-    cut = repeats.remove_repeats(docs)
-    text = F.decode(F.col("kept"), F.lit("UTF-8"))
-    return cut.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).where(
-        F.trim("text") != "").select(*docs.columns)
+    cut = repeats.remove_repeats(_wrapped(docs))
+    # A cut can leave part of a character, which goes too.
+    text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))
+    doc = F.col("_doc").withField("text", text).withField("n_chars", F.length(text).cast("long"))
+    return cut.select(doc.alias("_doc")).where(F.trim("_doc.text") != "").select("_doc.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -75,7 +75,8 @@ def shift_timestamp(c: str | Column, hours: int = DEFAULT_SHIFT_HOURS) -> Column
 
 def parse_day_first_date(c: str | Column) -> Column:
     """Day-first ``d/M/yyyy`` text (padded or not) as a date; invalid is null."""
-    return F.try_to_date(F.trim(_col(c)), DAY_FIRST_FORMAT)
+    text = F.trim(_col(c))
+    return F.when(text.rlike(r"^\d{1,2}/\d{1,2}/\d{4}$"), F.try_to_date(text, DAY_FIRST_FORMAT))
 
 
 def calendar_year(c: str | Column) -> Column:

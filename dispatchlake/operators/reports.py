@@ -21,7 +21,6 @@ from dispatchlake.session import sized_broadcast
 # Relative accuracy handed to the approximate aggregates: 1/1000 of the rank
 # for percentiles and about 1% standard error for distinct counts.
 PERCENTILE_ACCURACY = 1000
-DISTINCT_RSD = 0.01
 
 
 def block_calendar_dates(etapas: DataFrame) -> DataFrame:
@@ -45,12 +44,12 @@ def price_quantiles_across_hydrologies(bus_mart: DataFrame) -> DataFrame:
 
 
 def approx_dispatched_plants(plants: DataFrame, etapas: DataFrame) -> DataFrame:
-    """Approximate number of distinct plants with positive energy per
+    """Number of distinct plants with positive energy per
     hydrology number and month (0 when none)."""
     rows = with_month(plants.select("Hidro", "Bloque", "CenNum", "CenEgen"), etapas)
     producing = F.when(F.col("CenEgen") > 0, F.col("CenNum"))
     return rows.groupBy(scenario_number_trailing("Hidro").alias("Sim"), "Fecha").agg(
-        F.approx_count_distinct(producing, DISTINCT_RSD).alias("plantas"))
+        F.count_distinct(producing).alias("plantas"))
 
 
 def price_demand_regression(bus: DataFrame) -> DataFrame:
@@ -61,9 +60,9 @@ def price_demand_regression(bus: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n"),
         F.regr_intercept("CMgBar", "DemBarP").alias("_a"),
         F.regr_slope("CMgBar", "DemBarP").alias("_b"),
-        F.var_pop("DemBarP").alias("_v"),
+        (F.min("DemBarP") < F.max("DemBarP")).alias("_v"),
     )
-    varies = (F.col("n") >= 2) & (F.col("_v") > 0)
+    varies = F.col("_v")
     return fit.select("BarNom", "n", F.when(varies, F.col("_a")).alias("intercept"),
                       F.when(varies, F.col("_b")).alias("slope"))
 
@@ -228,9 +227,11 @@ def generation_mix_by_scenario(plants: DataFrame, etapas: DataFrame) -> DataFram
 def spilled_water_by_scenario(reservoirs: DataFrame, etapas: DataFrame) -> DataFrame:
     """Spilled flow (``EmbQver``) and inflow (``EmbAflu``) of all reservoirs per
     hydrology number and month, hour-weighted so blocks of different length
-    count by their hours, and the spilled share of the inflow.  Wet
+    count by their hours, and the spilled share of the inflow.  Rows that lack
+    either flow are left out.  Wet
     hydrologies spill; dry ones do not."""
-    rows = with_month(reservoirs.select("Hidro", "Bloque", "EmbQver", "EmbAflu"), etapas)
+    known = reservoirs.where("EmbQver is not null and EmbAflu is not null")
+    rows = with_month(known.select("Hidro", "Bloque", "EmbQver", "EmbAflu"), etapas)
     out = rows.groupBy(scenario_number_trailing("Hidro").alias("Sim"), "Fecha").agg(
         F.sum(F.col("EmbQver") * F.col("Duracion")).alias("Vertimiento"),
         F.sum(F.col("EmbAflu") * F.col("Duracion")).alias("Afluente"))

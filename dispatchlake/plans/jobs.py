@@ -14,7 +14,6 @@ when any target exists.  Nine Parquet writes are still not one transaction;
 from __future__ import annotations
 
 import datetime as _dt
-import uuid
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 
@@ -189,58 +188,68 @@ def _stage_complete(spark: SparkSession, path: str) -> bool:
         return False
 
 
+def _pending_run(spark: SparkSession, folder: str) -> str:
+    """Staging folder of the first replacement under ``folder`` that was not published."""
+    run = 0
+    while _stage_complete(spark, f"{folder}/{run}/published"):
+        run += 1
+    return f"{folder}/{run}"
+
+
 def replace_study(spark: SparkSession, raw: Mapping[str, DataFrame], db: str, study: str,
                   user: str | None = None, day: _dt.date | None = None,
-                  semantics: str = "literal", run_id: str | None = None) -> str:
+                  semantics: str = "literal") -> None:
     """Reload ``study`` into the nine tables of ``db``, replacing its rows.
 
-    Restartable in two phases.  *Stage*: for every table, the rows of the
-    partitions the study touches (old or new) are computed as the other
-    studies' rows plus the study's new rows, and written to a staging folder
-    under the shared checkpoint folder.  *Publish*: once all nine are staged,
-    each table's touched partitions are overwritten from its stage (dynamic
-    partition overwrite; the calendar is rewritten whole).  Only partitions
-    the study touches are rewritten, so the cost follows the study's size,
-    not the warehouse's.
-
-    Returns the run id.  After a stop, call again with the same ``run_id``:
-    completed stages are reused, never recomputed from half-published
-    tables, and publishing again gives the same rows.
+    *Stage*: for every table, the rows of the partitions the study touches (old
+    or new) are computed as the other studies' rows plus the study's new rows,
+    and written under the shared checkpoint folder with the list of those
+    partitions.  *Publish*: once all nine are staged, exactly these partitions
+    are overwritten, and those left without rows are dropped.  Partitions are
+    shared between studies, so the cost follows the partitions the study touches.
+
+    After a stop, the same call finishes what was begun: completed stages are
+    reused, never recomputed from half-published tables, and publishing again
+    gives the same rows.
     """
     prov = Provenance.resolve(spark, study, user, day)
     names = block_targets(db)
     missing = [n for n in names.values() if not spark.catalog.tableExists(n)]
     if missing:
         raise ValueError(f"cannot replace a study in missing tables: {', '.join(missing)}")
-    run_id = run_id or uuid.uuid4().hex[:12]
-    stage_root = f"{checkpoint_base(spark)}/replace-{db}-{run_id}"
+    root = _pending_run(spark, f"{checkpoint_base(spark)}/replace-{db}-{study}")
     fresh = build_block_study(raw, prov, semantics)
 
-    stages = {}
     for key in BLOCK_TABLES:
-        path = f"{stage_root}/{key}"
-        stages[key] = path
+        path = f"{root}/{key}"
         if _stage_complete(spark, path):
             continue
         live = spark.table(wh.quote(names[key]))
         new_rows = fresh[key].select(*live.columns)
         part = schemas.BLOCK_TABLE_PARTITIONS[key]
-        others = live.where(F.col("NameStudy") != F.lit(prov.study))
+        others = live.where(~F.col("NameStudy").eqNullSafe(prov.study))
         if part:
             old_rows = live.where(F.col("NameStudy") == F.lit(prov.study))
             touched = new_rows.select(part).unionByName(old_rows.select(part)).distinct()
-            # Partition values touched by the study: as many as its hydrologies.
-            touched = sized_broadcast(touched)
-            cond = others[part].eqNullSafe(touched[part])
-            others = others.join(touched, cond, "left_semi")
-        staged = others.unionByName(new_rows)
-        staged.write.mode("overwrite").parquet(path)
+            touched.write.mode("overwrite").parquet(f"{path}-touched")
+            touched = sized_broadcast(spark.read.parquet(f"{path}-touched"))
+            others = others.join(touched, others[part].eqNullSafe(touched[part]), "left_semi")
+        others.unionByName(new_rows).write.mode("overwrite").parquet(path)
 
     for key in BLOCK_TABLES:
-        live_cols = spark.table(wh.quote(names[key])).columns
-        staged = spark.read.parquet(stages[key]).select(*live_cols)
-        writer = staged.write.mode("overwrite")
-        if schemas.BLOCK_TABLE_PARTITIONS[key]:
-            writer = writer.option("partitionOverwriteMode", "dynamic")
-        writer.insertInto(names[key])
-    return run_id
+        name, part = wh.quote(names[key]), schemas.BLOCK_TABLE_PARTITIONS[key]
+        staged = spark.read.parquet(f"{root}/{key}").select(*spark.table(name).columns)
+        if not part:
+            staged.write.mode("overwrite").insertInto(names[key])
+            continue
+        # A write to the folder honours the option; an insert into the table would replace it whole.
+        staged.hint("rebalance", part).write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic").partitionBy(part).parquet(wh.table_location(spark, names[key]))
+        touched = spark.read.parquet(f"{root}/{key}-touched")
+        emptied = touched.join(staged, touched[part].eqNullSafe(staged[part]), "left_anti")
+        for (value,) in emptied.collect():  # as many as one study has labels or ranks
+            value = "null" if value is None else "'" + str(value).replace("'", "\\'") + "'"
+            spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION ({part} = {value})")
+        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+        spark.catalog.refreshTable(name)
+    spark.range(1).write.mode("overwrite").parquet(f"{root}/published")

@@ -103,6 +103,14 @@ def load_ts_plant(spark: SparkSession, d: str) -> DataFrame:
     return loaders.load_ts_plant(_t(spark, d, "ts_cen"))
 
 
+def load_ts_line(spark: SparkSession, d: str) -> DataFrame:
+    return loaders.load_ts_line(_t(spark, d, "ts_lin"))
+
+
+def load_ts_cascade(spark: SparkSession, d: str) -> DataFrame:
+    return loaders.load_ts_cascade(_t(spark, d, "ts_ser"))
+
+
 def load_ts_reservoir(spark: SparkSession, d: str) -> DataFrame:
     return loaders.load_ts_reservoir(_t(spark, d, "ts_emb"))
 

@@ -5,4 +5,5 @@ SELECT TRY_CAST(NULLIF(regexp_extract(trim(m.Hidro), '(\d+)$', 1), '') AS BIGINT
        sum(m.EmbQver * e.Duracion) AS Vertimiento, sum(m.EmbAflu * e.Duracion) AS Afluente,
        sum(m.EmbQver * e.Duracion) / NULLIF(sum(m.EmbAflu * e.Duracion), 0) AS fraccion
 FROM blk_emb m JOIN etapas e ON m.Bloque = e.Bloque
+WHERE m.EmbQver IS NOT NULL AND m.EmbAflu IS NOT NULL
 GROUP BY 1, 2

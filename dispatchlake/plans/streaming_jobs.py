@@ -16,8 +16,9 @@ from dispatchlake.streaming import ts_stream
 
 
 def _source(spark: SparkSession, tables_dir: str, table, decl):
-    return ts_stream.read_arriving(spark, tables_dir, ts_stream.raw_ts_schema(decl),
-                                   file_glob=f"{table}.parquet")
+    # As a pattern, the path stands for a single file and for a folder of part files alike.
+    return ts_stream.read_arriving(spark, f"{tables_dir}/{table}.parque[t]",
+                                   ts_stream.raw_ts_schema(decl))
 
 
 def stream_ts_bus_load(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -130,6 +130,23 @@ def write_by_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.table(wh.quote(name)).select(*schemas.PLANT_PRICE_COLUMNS)
 
 
+def bus_price_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The bus price mart stored by hydrology label and read back."""
+    return write_single_mart(spark, tables_dir)
+
+
+def plant_dispatch_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The plant dispatch mart stored by hydrology label and read back."""
+    mart = ot.plant_dispatch_mart(spark, tables_dir)
+    name = wh.write_by_scenario(spark, {"censl": mart}, fresh_warehouse(spark))["censl"]
+    return spark.table(wh.quote(name)).select(*schemas.PLANT_MART_COLUMNS)
+
+
+def plant_price_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The plant price mart stored by hydrology rank and read back."""
+    return write_by_rank(spark, tables_dir)
+
+
 def write_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The calendar stored unpartitioned and read back."""
     name = wh.write_calendar(spark, ot.calendar(spark, tables_dir), fresh_warehouse(spark))
@@ -176,7 +193,7 @@ def catalog_table_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _ts_warehouse(spark: SparkSession, tables_dir: str, table: str) -> str:
     """A fresh warehouse holding one loaded timestamp-family table."""
     db = fresh_warehouse(spark)
-    jobs.ingest_ts_study(spark, {table: ts_study_tables(spark, tables_dir)[table]}, db, "new")
+    jobs.ingest_ts_study(spark, {table: ot._t(spark, tables_dir, f"ts_{table}")}, db, "new")
     return db
 
 
@@ -198,6 +215,18 @@ def query_reservoir(spark: SparkSession, tables_dir: str) -> DataFrame:
                               ["EmbNom", "Simul", "EmbVini", "EmbVfin"])
 
 
+def query_line(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Line name, simulation, hour and flow of simulations 1 and 2."""
+    return wh.query_line(spark, _ts_warehouse(spark, tables_dir, "lin"), [1, 2, 2],
+                         ["LinNom", "Simul", "Blo", "LinFlu"])
+
+
+def query_cascade(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cascade element, simulation, hour and turbined flow of simulations 1 and 2."""
+    return wh.query_cascade(spark, _ts_warehouse(spark, tables_dir, "ser"), [1, 2, 2],
+                            ["SerNom", "Simul", "Blo", "SerQGen"])
+
+
 def filter_scenarios(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Loaded timestamp plant rows of simulations 1 and 2."""
     return wh.filter_scenarios(ot.load_ts_plant(spark, tables_dir), [1, 1, 2])

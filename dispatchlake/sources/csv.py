@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dispatchlake.operators.conform import (as_double, as_long, as_text, column, normalize_headers,
@@ -24,7 +25,7 @@ class MissingFileError(FileNotFoundError):
 def read_text_table(spark: SparkSession, path: str) -> DataFrame:
     """Every column of a headed CSV file as text, headers normalised."""
     try:
-        raw = (spark.read.option("header", True).option("ignoreLeadingWhiteSpace", True)
+        raw = (spark.read.option("header", True).option("ignoreLeadingWhiteSpace", False)
                .option("ignoreTrailingWhiteSpace", False).option("inferSchema", False)
                .csv(path))
     except AnalysisException as exc:
@@ -45,10 +46,10 @@ def bind_schema(raw: DataFrame, schema: T.StructType, source: str,
         elif isinstance(f.dataType, T.DoubleType):
             cols.append(as_double(raw, f.name).alias(f.name))
         else:
-            cols.append(as_text(raw, f.name).cast(f.dataType).alias(f.name))
+            cols.append(F.ltrim(as_text(raw, f.name)).cast(f.dataType).alias(f.name))
     if keep_extra:
         known = {f.name.lower() for f in schema.fields}
-        cols += [column(raw, c) for c in raw.columns if c.lower() not in known]
+        cols += [F.ltrim(column(raw, c)).alias(c) for c in raw.columns if c.lower() not in known]
     return raw.select(*cols)
 
 

@@ -22,13 +22,10 @@ from dispatchlake.operators import loaders
 
 
 def read_arriving(spark: SparkSession, folder: str, schema: T.StructType,
-                  file_glob: str | None = None, fmt: str = "parquet",
-                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of the files arriving in ``folder`` (optionally only names
-    matching ``file_glob``), read with a declared schema."""
+                  fmt: str = "parquet", max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of the files arriving in ``folder`` (which may be a pattern),
+    read with a declared schema."""
     reader = spark.readStream.schema(schema).format(fmt)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.load(folder)
@@ -63,17 +60,14 @@ def read_ts_bus_target(spark: SparkSession, target: str) -> DataFrame:
 
 
 def stream_dedupe_ts_plant(spark: SparkSession, source: DataFrame, target: str,
-                           checkpoint: str, max_lateness: str | None = None) -> None:
+                           checkpoint: str) -> None:
     """Append cleaned plant rows to ``target``, dropping rows identical in
     every column to an earlier row, however late they arrive.
 
     The de-duplication state holds one 256-bit digest per distinct row (not
     the row), keyed so that null and value never collide; it lives in the
     checkpoint and survives restarts.  It grows with the number of distinct
-    rows.  When repeats are known to arrive within a bounded delay, pass it as
-    ``max_lateness`` (for example ``"2 hours"``): state is then kept only that
-    long past the latest timestamp seen, and rows without a timestamp pass
-    through undeduplicated.
+    rows: a bound on lateness would drop new rows that arrive late.
     """
     cleaned = loaders.load_ts_plant(source)
     # Adding 0.0 folds -0.0 into 0.0, as equality of doubles does.
@@ -81,14 +75,7 @@ def stream_dedupe_ts_plant(spark: SparkSession, source: DataFrame, target: str,
               else F.col(f.name) for f in cleaned.schema.fields]
     digest = F.sha2(F.to_json(F.struct(*fields),
                               {"ignoreNullFields": "false"}), 256)
-    keyed = cleaned.withColumn("_row", digest)
-    if max_lateness is None:
-        unique = keyed.dropDuplicates(["_row"]).drop("_row")
-    else:
-        # Watermarks need a zoned timestamp; the shifted wall-clock time serves.
-        unique = (keyed.withColumn("_event", F.col("Date").cast("timestamp"))
-                  .withWatermark("_event", max_lateness)
-                  .dropDuplicatesWithinWatermark(["_row"]).drop("_row", "_event"))
+    unique = cleaned.withColumn("_row", digest).dropDuplicates(["_row"]).drop("_row")
     query = (unique.writeStream.format("parquet")
              .option("checkpointLocation", checkpoint).outputMode("append")
              .trigger(availableNow=True).start(target))
@@ -132,7 +119,9 @@ def hourly_system_load(spark: SparkSession, target: str) -> DataFrame:
     (no rows before the first micro-batch has been written)."""
     try:
         parts = spark.read.parquet(target)
-    except AnalysisException:
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
         parts = spark.createDataFrame([], PARTIALS_SCHEMA)
     out = parts.groupBy("Simul", "Date").agg(
         F.sum("dem").alias("Demanda"), F.sum("price_sum").alias("_ps"),

@@ -10,7 +10,7 @@ import os
 import duckdb
 
 TABLES = ("blk_bar", "blk_cen", "blk_lin", "blk_ser", "blk_emb", "etapas", "barras", "empresas",
-          "ordhid", "ts_bar", "ts_cen", "ts_emb")
+          "ordhid", "ts_bar", "ts_cen", "ts_emb", "ts_lin", "ts_ser")
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import math
+import random
 from collections import defaultdict
 
 import pandas as pd
 
 from dispatchlake.operators.forecast import inflow_forecast
-from dispatchlake.operators.network import bus_islands
+from dispatchlake.operators.network import bus_islands, connected_components
 from dispatchlake.plans import over_tables
 from tests.helpers import duck
 
@@ -122,3 +123,11 @@ def test_compare_studies_keeps_groups_of_either_study(spark):
     for g, w in zip(got, want):
         assert g[:5] == w[:5] and g[5] == w[5]
         assert (g[6] is None and w[6] is None) or abs(g[6] - w[6]) < 1e-9
+
+
+def test_long_chains_settle(spark):
+    order = list(range(2000))
+    random.Random(4).shuffle(order)
+    chain = spark.createDataFrame(list(zip(order, order[1:])), "src long, dst long")
+    labels = connected_components(chain).collect()
+    assert len(labels) == 2000 and {r.label for r in labels} == {0}

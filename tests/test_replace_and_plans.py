@@ -15,14 +15,6 @@ from dispatchlake.sinks import warehouse as wh
 DAY = dt.date(2024, 1, 1)
 
 
-def _warehouse_with_two_studies(spark, d):
-    db = f"repl_{uuid.uuid4().hex[:8]}"
-    raw = block_study_tables(spark, d)
-    names = jobs.ingest_block_study(spark, raw, db, "base", "u", DAY, "new")
-    jobs.ingest_block_study(spark, raw, db, "alt", "u", DAY, "append")
-    return db, names, raw
-
-
 def _state(spark, names):
     return sorted(tuple(r) for r in jobs.rows_by_study(spark, names).collect())
 
@@ -40,24 +32,25 @@ def _interrupt(monkeypatch, method, after):
     monkeypatch.setattr(DataFrameWriter, method, failing)
 
 
-@pytest.mark.parametrize("method,after", [("parquet", 3), ("insertInto", 4)])
-def test_replace_resumes_to_the_same_state(spark, sf0001, monkeypatch, method, after):
-    db, names, raw = _warehouse_with_two_studies(spark, sf0001)
-    single = {(t, s): n for t, s, n in _state(spark, names) if s == "base"}
-    _interrupt(monkeypatch, method, after)
-    with pytest.raises(RuntimeError, match="stopped"):
-        jobs.replace_study(spark, raw, db, "alt", "u", DAY, run_id=f"r{uuid.uuid4().hex[:6]}")
-    run_id = f"r{uuid.uuid4().hex[:6]}"
-    monkeypatch.undo()
-    _interrupt(monkeypatch, method, after)
+@pytest.mark.parametrize("after", [5, 20])
+def test_replace_touches_only_its_study_and_resumes(spark, sf0001, monkeypatch, after):
+    db = f"repl_{uuid.uuid4().hex[:8]}"
+    raw = block_study_tables(spark, sf0001)
+    some = {k: v.where("trim(Hidro) <> 'Sim 1'") if "Hidro" in v.columns else v for k, v in raw.items()}
+    names = jobs.ingest_block_study(spark, raw, db, "base", "u", DAY, "new")
+    jobs.ingest_block_study(spark, raw, db, "alt", "u", DAY, "append")
+    jobs.ingest_block_study(spark, some, f"{db}_want", "alt", "u", DAY, "new")
+    before = {k: n for *k, n in _state(spark, names) for k in [tuple(k)]}
+    want = {t: n for t, _, n in _state(spark, jobs.block_targets(f"{db}_want"))}
+    _interrupt(monkeypatch, "parquet", after)
     with pytest.raises(RuntimeError, match="stopped"):
-        jobs.replace_study(spark, raw, db, "alt", "u", DAY, run_id=run_id)
+        jobs.replace_study(spark, some, db, "alt", "u", DAY)
     monkeypatch.undo()
-    jobs.replace_study(spark, raw, db, "alt", "u", DAY, run_id=run_id)
-    state = {(t, s): n for t, s, n in _state(spark, names)}
-    for (t, s), n in single.items():
-        assert state[(t, "base")] == n
-        assert state[(t, "alt")] == n
+    jobs.replace_study(spark, some, db, "alt", "u", DAY)
+    state = {k: n for *k, n in _state(spark, names) for k in [tuple(k)]}
+    for (table, study), n in state.items():
+        assert n == (before[table, study] if study == "base" else want[table]), (table, study)
+
 
 
 def _plan(df) -> str:

@@ -6,7 +6,7 @@ import os
 import uuid
 
 from dispatchlake import schemas
-from dispatchlake.plans import over_tables
+from dispatchlake.plans import over_tables, streaming_jobs
 from dispatchlake.streaming import ts_stream
 from tests.helpers import assert_same_rows, rows_of_spark
 
@@ -62,16 +62,10 @@ def test_hourly_load_counts_late_rows_once(spark, scratch, sf0001):
     assert_same_rows(got, want)
 
 
-def test_dedupe_stream_with_bounded_lateness(spark, scratch, sf0001):
-    root = os.path.join(scratch, f"plant-late-{uuid.uuid4().hex[:6]}")
-    inbox, target, ck = f"{root}/inbox", f"{root}/target", f"{root}/ck"
-    raw = over_tables._t(spark, sf0001, "ts_cen")
-    _arrive(raw.union(raw.limit(30)), inbox, "a")
-    schema = ts_stream.raw_ts_schema(schemas.TS_PLANT)
-    ts_stream.stream_dedupe_ts_plant(spark, ts_stream.read_arriving(spark, inbox + "/*", schema),
-                                     target, ck, max_lateness="365 days")
-    got = rows_of_spark(ts_stream.read_ts_plant_target(spark, target))
-    loaded = over_tables.load_ts_plant(spark, sf0001)
-    want = rows_of_spark(loaded.where("Date IS NOT NULL").distinct()) + rows_of_spark(
-        loaded.where("Date IS NULL"))
-    assert_same_rows(got, want)
+def test_streams_read_tables_stored_as_folders(spark, scratch, sf0001):
+    folder = os.path.join(scratch, f"parts-{uuid.uuid4().hex[:6]}")
+    for name in ("ts_bar", "ts_cen"):
+        over_tables._t(spark, sf0001, name).repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    for job in (streaming_jobs.stream_ts_bus_load, streaming_jobs.stream_dedupe_ts_plant,
+                streaming_jobs.stream_hourly_system_load):
+        assert_same_rows(rows_of_spark(job(spark, folder)), rows_of_spark(job(spark, sf0001)))
