@@ -127,7 +127,8 @@ def estimate(patterns: list[tuple[list[int], int]], rounds: int = 100) -> list[d
     The first guess doubts every document with a bad vote, as texts go bad in
     ways that seldom come together; for the same reason bad votes are held to
     be rare among good documents (``MAX_FALSE_ALARMS``), lest a common way of
-    going bad passes for good, and no vote is taken for its opposite.  Both classes start
+    going bad passes for good, no vote is
+    taken for its opposite, and documents with good votes only count as good.  Both classes start
     with one imaginary document for every vote, so no vote is ever certain.
     The last entry holds the log odds of good quality before any vote.
     """
@@ -151,6 +152,7 @@ def estimate(patterns: list[tuple[list[int], int]], rounds: int = 100) -> list[d
         odds.append({0: math.log((weight + 1) / (total - weight + 1))})
         good = [1 / (1 + math.exp(-max(-500.0, min(500.0, odds[-1][0] + sum(
             o[x] for o, x in zip(odds, v, strict=False)))))) for v, _ in patterns]
+        good = [max(p, 0.9) if min(v) > 0 else p for p, (v, _) in zip(good, patterns, strict=True)]
     return odds
 
 
