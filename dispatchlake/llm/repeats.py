@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from dispatchlake.llm.batches import row_slices
 from dispatchlake.llm.hashing import Fingerprints, mixed
-from dispatchlake.session import ensure_checkpoint_dir
+from dispatchlake.session import ensure_checkpoint_dir, sized_broadcast, within_rows
 
 LENGTH = 200
 HALF = LENGTH // 2
@@ -120,10 +120,10 @@ def repeated_stretches(texts: DataFrame) -> DataFrame:
         (F.count("*") > 1).alias("twice"),
         F.min(F.struct("node", "start", "passages")).alias("one")).checkpoint()
     mixed_anchors = kinds.groupBy("anchor").count().where("count > 1").select("anchor")
-    unsure = kinds.join(mixed_anchors, "anchor").select("one.*", "span", "twice")
+    unsure = kinds.join(mixed_anchors, "anchor").select("one.*", "span", "twice").checkpoint()
     listed = unsure.groupBy("node").agg(
         F.collect_list(F.struct("start", "passages", "span", "twice")).alias("spans")).checkpoint()
-    ranked = texts.join(listed, "node").select("node", "text", "spans").mapInArrow(
+    ranked = texts.join(sized_broadcast(listed, bounded_by=unsure), "node").select("node", "text", "spans").mapInArrow(
         _rank_passages, "node long, start long, rank long, own long, twice boolean").checkpoint()
     again = ranked.groupBy("rank").agg(
         F.min("own").alias("_a"), F.max("own").alias("_b"), F.max("twice").alias("_twice")).where(
@@ -151,8 +151,15 @@ def remove_repeats(docs: DataFrame, text_col: str = "text", digests: bool = Fals
     ensure_checkpoint_dir(docs.sparkSession)
     text = F.coalesce(F.col(text_col), F.lit(""))
     gone = repeated_stretches(docs.select(F.xxhash64(text).alias("node"), text.alias("text")))
-    joined = docs.withColumn("_node", F.xxhash64(text)).join(
-        gone.select(F.col("node").alias("_node"), F.col("gone").alias("_gone")), "_node", "left")
+    gone = gone.select(F.col("node").alias("_node"), F.col("gone").alias("_gone"))
+    joined = docs.withColumn("_node", F.xxhash64(text))
+    if within_rows(gone):  # texts that stay whole need not be shuffled
+        touched = F.broadcast(gone.select("_node"))
+        whole = joined.join(touched, "_node", "left_anti")
+        joined = joined.join(touched, "_node", "left_semi").join(gone, "_node").unionByName(
+            whole, allowMissingColumns=True)
+    else:
+        joined = joined.join(gone, "_node", "left")
     result, kind = ("kept_sha256", "string") if digests else ("kept", "binary")
     made = {"n_bytes", "n_removed", "n_spans", result} | ({text_col} if digests else set())
     others = [c for c in docs.columns if c not in made]
