@@ -12,8 +12,9 @@ in every task, and Spark brings equal ranks together.
    leaves about one place in fifty.
 2. Passages of an anchor are neighbours and make up a span.  If a whole span
    occurs twice, so do all its passages.
-3. Only anchors found in differing spans have their passages ranked one by one
-   at full length, once for every distinct span.
+3. Only anchors found in differing spans have their passages ranked at full
+   length, once for every distinct span: first in blocks, by what the passages
+   of a block have in common, then one by one where a block is not unique.
 """
 
 from __future__ import annotations
@@ -32,6 +33,8 @@ from dispatchlake.session import ensure_checkpoint_dir, sized_broadcast, within_
 
 LENGTH = 200
 HALF = LENGTH // 2
+#: Neighbouring passages that are ranked together before they are ranked one by one.
+BLOCK = 8
 #: Bytes of one text that are looked at together.
 SEGMENT = 1 << 22
 
@@ -81,21 +84,46 @@ def _find_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["node", "start", "passages", "anchor", "span"])
 
 
-def _rank_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Fingerprint, place and identity of every passage of the listed spans."""
-    for part, texts in _bytes(batches):
-        for node, text, listed in zip(part.column(0).to_pylist(), texts, part.column(2).to_pylist(),
-                                      strict=True):
-            start, passages, span, twice = (np.array([s[k] for s in listed]) for k in (
-                "start", "passages", "span", "twice"))
-            inner = np.arange(passages.sum()) - np.repeat(np.cumsum(passages) - passages, passages)
-            place = np.repeat(start, passages) + inner
-            own = mixed(np.repeat(span, passages).view(np.uint64) + inner.astype(np.uint64))
-            rank = Fingerprints(text).of(place, place + LENGTH).view(np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(place), node)), pa.array(place), pa.array(rank),
-                 pa.array(own.view(np.int64)), pa.array(np.repeat(twice, passages))],
-                ["node", "start", "rank", "own", "twice"])
+def _ranks(of_blocks: bool):
+    """Rank the passages of the listed stretches, or blocks of ``BLOCK`` passages by
+    what these have in common, aligned with the anchor as equal passages are."""
+    def places(text: np.ndarray, prints: Fingerprints, start: int, passages: int, anchor: int):
+        if not of_blocks:
+            at = np.arange(start, start + passages)
+            return at, np.ones(passages, np.int64), at, at + LENGTH
+        last = start + passages - 1
+        reach = np.arange(last, min(start + LENGTH - HALF, len(text) - HALF) + 1)
+        at = reach[np.argmax(prints.of(reach, reach + HALF).view(np.int64) == anchor)]
+        blocks = np.arange((at - last) // BLOCK, (at - start) // BLOCK + 1)
+        end = np.minimum(last, at - BLOCK * blocks)
+        first = np.maximum(start, at - BLOCK * blocks - (BLOCK - 1))
+        core = at - BLOCK * blocks
+        return first, end - first + 1, core, core + LENGTH - (BLOCK - 1)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, texts in _bytes(batches):
+            for node, text, listed in zip(part.column(0), texts, part.column(2).to_pylist(), strict=True):
+                prints = Fingerprints(text)
+                found = [places(text, prints, x["start"], x["passages"], x["anchor"]) for x in listed]
+                start, passages, a, b = (np.concatenate(c) for c in zip(*found, strict=True))
+                once = np.repeat([not x["twice"] for x in listed], [len(f[0]) for f in found])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(a), node.as_py())), pa.array(start), pa.array(passages),
+                     pa.array(prints.of(a, b).view(np.int64)), pa.array(~once)],
+                    ["node", "start", "passages", "rank", "twice"])
+    return run
+
+
+def _ranked_again(texts: DataFrame, stretches: DataFrame, of_blocks: bool) -> DataFrame:
+    """Of the stretches (``node``, ``start``, ``passages``, ``anchor``, ``twice``),
+    the passages or blocks whose rank is not unique."""
+    listed = stretches.groupBy("node").agg(
+        F.collect_list(F.struct("start", "passages", "anchor", "twice")).alias("listed")).checkpoint()
+    ranked = texts.join(sized_broadcast(listed, bounded_by=stretches), "node").select(
+        "node", "text", "listed").dropDuplicates(["node"]).mapInArrow(
+        _ranks(of_blocks), "node long, start long, passages long, rank long, twice boolean").checkpoint()
+    again = ranked.groupBy("rank").count().where("count > 1").select("rank")
+    return ranked.join(again, "rank").withColumn("anchor", F.lit(0).cast("long"))
 
 
 def cut(text: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[bytes, int, int]:
@@ -120,15 +148,9 @@ def repeated_stretches(texts: DataFrame) -> DataFrame:
         (F.count("*") > 1).alias("twice"),
         F.min(F.struct("node", "start", "passages")).alias("one")).checkpoint()
     mixed_anchors = kinds.groupBy("anchor").count().where("count > 1").select("anchor")
-    unsure = kinds.join(mixed_anchors, "anchor").select("one.*", "span", "twice").checkpoint()
-    listed = unsure.groupBy("node").agg(
-        F.collect_list(F.struct("start", "passages", "span", "twice")).alias("spans")).checkpoint()
-    ranked = texts.join(sized_broadcast(listed, bounded_by=unsure), "node").select("node", "text", "spans").mapInArrow(
-        _rank_passages, "node long, start long, rank long, own long, twice boolean").checkpoint()
-    again = ranked.groupBy("rank").agg(
-        F.min("own").alias("_a"), F.max("own").alias("_b"), F.max("twice").alias("_twice")).where(
-        "_twice or _a <> _b").select("rank")
-    single = ranked.where("not twice").join(again, "rank").select(
+    unsure = kinds.join(mixed_anchors, "anchor").select("one.*", "anchor", "twice").checkpoint()
+    blocks = _ranked_again(texts, unsure, of_blocks=True).checkpoint()
+    single = _ranked_again(texts, blocks, of_blocks=False).where("not twice").select(
         "node", "start", F.lit(LENGTH).cast("long").alias("length"))
 
     sure = found.join(kinds.where("twice").select("anchor", "span"), ["anchor", "span"]).select(
