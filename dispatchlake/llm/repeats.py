@@ -35,6 +35,8 @@ LENGTH = 200
 HALF = LENGTH // 2
 #: Neighbouring passages that are ranked together before they are ranked one by one.
 BLOCK = 8
+#: Stretches up to which their list, some 40 bytes each, is broadcast to the texts.
+MAX_BROADCAST = 1_500_000
 #: Bytes of one text that are looked at together.
 SEGMENT = 1 << 22
 
@@ -118,11 +120,13 @@ def _ranked_again(texts: DataFrame, stretches: DataFrame, of_blocks: bool) -> Da
     """Of the stretches (``node``, ``start``, ``passages``, ``anchor``, ``twice``),
     the passages or blocks whose rank is not unique."""
     listed = stretches.groupBy("node").agg(
-        F.collect_list(F.struct("start", "passages", "anchor", "twice")).alias("listed")).checkpoint()
-    ranked = texts.join(sized_broadcast(listed, bounded_by=stretches), "node").select(
-        "node", "text", "listed").dropDuplicates(["node"]).mapInArrow(
+        F.collect_set(F.struct("start", "passages", "anchor", "twice")).alias("listed")).checkpoint()
+    ranked = texts.join(sized_broadcast(listed, MAX_BROADCAST, bounded_by=stretches), "node").select(
+        "node", "text", "listed").mapInArrow(
         _ranks(of_blocks), "node long, start long, passages long, rank long, twice boolean").checkpoint()
-    again = ranked.groupBy("rank").count().where("count > 1").select("rank")
+    place = F.xxhash64("node", "start")  # the same in every copy of a text
+    again = ranked.groupBy("rank").agg(F.min(place).alias("a"), F.max(place).alias("b")).where(
+        "a <> b").select("rank")
     return ranked.join(again, "rank").withColumn("anchor", F.lit(0).cast("long"))
 
 
