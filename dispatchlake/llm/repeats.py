@@ -37,6 +37,8 @@ HALF = LENGTH // 2
 BLOCK = 8
 #: Stretches up to which their list, some 40 bytes each, is broadcast to the texts.
 MAX_BROADCAST = 1_500_000
+#: Fingerprints up to which their list, some 24 bytes each, is broadcast to the spans.
+MAX_PRINTS = 4_000_000
 #: Bytes of one text that are looked at together.
 SEGMENT = 1 << 22
 
@@ -130,37 +132,46 @@ def _ranked_again(texts: DataFrame, stretches: DataFrame, of_blocks: bool) -> Da
     return ranked.join(again, "rank").withColumn("anchor", F.lit(0).cast("long"))
 
 
-def cut(text: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[bytes, int, int]:
-    """What is left of a text without some stretches, bytes removed and runs removed."""
-    edges = np.zeros(len(text) + 1, np.int64)
-    np.add.at(edges, starts, 1)
-    np.add.at(edges, ends, -1)
-    gone = np.cumsum(edges[:-1]) > 0
-    runs = np.count_nonzero(gone[1:] & ~gone[:-1]) + int(gone[:1].sum())
-    return text[~gone].tobytes(), int(gone.sum()), runs
+def merged(start: np.ndarray, length: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the runs that stretches in any order make up together."""
+    order = np.argsort(start)
+    start, reach = start[order], np.maximum.accumulate((start + length)[order])
+    opens = np.concatenate([[True], start[1:] > reach[:-1]])
+    return start[opens], reach[np.append(opens[1:], True)]
+
+
+def _merge_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        runs = [merged(*(f.to_numpy() for f in listed.values.flatten())) for listed in batch.column(1)]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0), *(pa.array([r[k] for r in runs], pa.list_(pa.int64())) for k in (0, 1))],
+            ["node", "starts", "ends"])
 
 
 def repeated_stretches(texts: DataFrame) -> DataFrame:
-    """Stretches to remove from texts (``node``, ``text``) that share a node if
-    they are equal: ``node`` and the array ``gone`` of starts and lengths."""
+    """Runs to remove from texts (``node``, ``text``) that share a node if they
+    are equal: ``node`` and the arrays ``starts`` and ``ends``."""
     found = texts.mapInArrow(
         _find_spans, "node long, start long, passages long, anchor long, span long")
-    repeated = found.groupBy("anchor").count().where("count > 1").select("anchor")
-    found = found.join(repeated, "anchor").checkpoint()
+    repeated = found.groupBy("anchor").count().where("count > 1").select("anchor").checkpoint()
+    found = found.join(sized_broadcast(repeated, MAX_PRINTS), "anchor").checkpoint()
 
-    kinds = found.groupBy("anchor", "span").agg(
+    kinds = found.groupBy("span").agg(
         (F.count("*") > 1).alias("twice"),
-        F.min(F.struct("node", "start", "passages")).alias("one")).checkpoint()
+        F.min(F.struct("node", "start", "passages", "anchor")).alias("one")).select(
+        "span", "twice", "one.*").checkpoint()
     mixed_anchors = kinds.groupBy("anchor").count().where("count > 1").select("anchor")
-    unsure = kinds.join(mixed_anchors, "anchor").select("one.*", "anchor", "twice").checkpoint()
+    unsure = kinds.join(mixed_anchors, "anchor").select(
+        "node", "start", "passages", "anchor", "twice").checkpoint()
     blocks = _ranked_again(texts, unsure, of_blocks=True).checkpoint()
     single = _ranked_again(texts, blocks, of_blocks=False).where("not twice").select(
         "node", "start", F.lit(LENGTH).cast("long").alias("length"))
 
-    sure = found.join(kinds.where("twice").select("anchor", "span"), ["anchor", "span"]).select(
+    sure = found.join(sized_broadcast(kinds.where("twice").select("span"), MAX_PRINTS), "span").select(
         "node", "start", (F.col("passages") + (LENGTH - 1)).alias("length"))
-    return sure.unionByName(single).distinct().groupBy("node").agg(
-        F.collect_list(F.struct("start", "length")).alias("gone")).checkpoint()
+    return sure.unionByName(single).groupBy("node").agg(
+        F.collect_set(F.struct("start", "length")).alias("stretches")).mapInArrow(
+        _merge_stretches, "node long, starts array<long>, ends array<long>").checkpoint()
 
 
 def remove_repeats(docs: DataFrame, text_col: str = "text", digests: bool = False) -> DataFrame:
@@ -177,7 +188,7 @@ def remove_repeats(docs: DataFrame, text_col: str = "text", digests: bool = Fals
     ensure_checkpoint_dir(docs.sparkSession)
     text = F.coalesce(F.col(text_col), F.lit(""))
     gone = repeated_stretches(docs.select(F.xxhash64(text).alias("node"), text.alias("text")))
-    gone = gone.select(F.col("node").alias("_node"), F.col("gone").alias("_gone"))
+    gone = gone.select(F.col("node").alias("_node"), F.struct("starts", "ends").alias("_gone"))
     joined = docs.withColumn("_node", F.xxhash64(text))
     if within_rows(gone):  # texts that stay whole need not be shuffled
         touched = F.broadcast(gone.select("_node"))
@@ -195,12 +206,11 @@ def remove_repeats(docs: DataFrame, text_col: str = "text", digests: bool = Fals
         for part, texts in _bytes(batches):
             rows = []
             for data, listed in zip(texts, part.column(0), strict=True):
-                if listed.is_valid:
-                    start, length = (f.to_numpy() for f in listed.values.flatten())
-                    kept, removed, runs = cut(data, start, start + length)
-                else:
-                    kept, removed, runs = data.tobytes(), 0, 0
-                rows.append((len(data), removed, runs,
+                runs = listed.as_py() or {"starts": [], "ends": []}
+                # What stays lies between the end of one run and the start of the next.
+                kept = b"".join(data[a:b].tobytes() for a, b in
+                                zip([0, *runs["ends"]], [*runs["starts"], len(data)], strict=True))
+                rows.append((len(data), len(data) - len(kept), len(runs["starts"]),
                              hashlib.sha256(kept).hexdigest() if digests else kept))
             yield pa.RecordBatch.from_arrays(
                 [*part.columns[2:], *(pa.array(c) for c in zip(*rows, strict=True))],
