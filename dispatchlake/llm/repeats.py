@@ -118,20 +118,6 @@ def _ranks(of_blocks: bool):
     return run
 
 
-def _ranked_again(texts: DataFrame, stretches: DataFrame, of_blocks: bool) -> DataFrame:
-    """Of the stretches (``node``, ``start``, ``passages``, ``anchor``, ``twice``),
-    the passages or blocks whose rank is not unique."""
-    listed = stretches.groupBy("node").agg(
-        F.collect_set(F.struct("start", "passages", "anchor", "twice")).alias("listed")).checkpoint()
-    ranked = texts.join(sized_broadcast(listed, MAX_BROADCAST, bounded_by=stretches), "node").select(
-        "node", "text", "listed").mapInArrow(
-        _ranks(of_blocks), "node long, start long, passages long, rank long, twice boolean").checkpoint()
-    place = F.xxhash64("node", "start")  # the same in every copy of a text
-    again = ranked.groupBy("rank").agg(F.min(place).alias("a"), F.max(place).alias("b")).where(
-        "a <> b").select("rank")
-    return ranked.join(again, "rank").withColumn("anchor", F.lit(0).cast("long"))
-
-
 def merged(start: np.ndarray, length: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Starts and ends of the runs that stretches in any order make up together."""
     order = np.argsort(start)
@@ -148,6 +134,33 @@ def _merge_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             ["node", "starts", "ends"])
 
 
+def _runs(stretches: DataFrame) -> DataFrame:
+    """The runs that stretches (``node``, ``start``, ``length``) make up in each text."""
+    return stretches.groupBy("node").agg(F.collect_set(F.struct("start", "length")).alias("stretches")).mapInArrow(
+        _merge_stretches, "node long, starts array<long>, ends array<long>")
+
+
+def _ranked_again(texts: DataFrame, stretches: DataFrame, of_blocks: bool) -> DataFrame:
+    """Of the stretches (``node``, ``start``, ``passages``, ``anchor``, ``twice``),
+    the passages or blocks whose rank is not unique."""
+    if of_blocks:
+        listed = stretches.groupBy("node").agg(
+            F.collect_set(F.struct("start", "passages", "anchor", "twice")).alias("listed"))
+    else:  # neighbouring blocks become one stretch again
+        listed = _runs(stretches.select("node", "start", F.col("passages").alias("length"))).select(
+            "node", F.expr("""transform(arrays_zip(starts, ends), x -> named_struct(
+                'start', x.starts, 'passages', x.ends - x.starts, 'anchor', 0L, 'twice', false))""").alias("listed"))
+    listed = listed.checkpoint()
+    if (listed.agg(F.sum(F.size("listed"))).first()[0] or 0) <= MAX_BROADCAST:
+        listed = F.broadcast(listed)
+    ranked = texts.join(listed, "node").select("node", "text", "listed").mapInArrow(
+        _ranks(of_blocks), "node long, start long, passages long, rank long, twice boolean").checkpoint()
+    place = F.xxhash64("node", "start")  # the same in every copy of a text
+    again = ranked.groupBy("rank").agg(F.min(place).alias("a"), F.max(place).alias("b")).where(
+        "a <> b").select("rank")
+    return ranked.join(again, "rank").withColumn("anchor", F.lit(0).cast("long"))
+
+
 def repeated_stretches(texts: DataFrame) -> DataFrame:
     """Runs to remove from texts (``node``, ``text``) that share a node if they
     are equal: ``node`` and the arrays ``starts`` and ``ends``."""
@@ -164,14 +177,12 @@ def repeated_stretches(texts: DataFrame) -> DataFrame:
     unsure = kinds.join(mixed_anchors, "anchor").select(
         "node", "start", "passages", "anchor", "twice").checkpoint()
     blocks = _ranked_again(texts, unsure, of_blocks=True).checkpoint()
-    single = _ranked_again(texts, blocks, of_blocks=False).where("not twice").select(
+    single = _ranked_again(texts, blocks, of_blocks=False).select(
         "node", "start", F.lit(LENGTH).cast("long").alias("length"))
 
     sure = found.join(sized_broadcast(kinds.where("twice").select("span"), MAX_PRINTS), "span").select(
         "node", "start", (F.col("passages") + (LENGTH - 1)).alias("length"))
-    return sure.unionByName(single).groupBy("node").agg(
-        F.collect_set(F.struct("start", "length")).alias("stretches")).mapInArrow(
-        _merge_stretches, "node long, starts array<long>, ends array<long>").checkpoint()
+    return _runs(sure.unionByName(single)).checkpoint()
 
 
 def remove_repeats(docs: DataFrame, text_col: str = "text", digests: bool = False) -> DataFrame:
