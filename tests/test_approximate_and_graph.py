@@ -95,7 +95,9 @@ def test_inflow_forecast_matches_pandas(spark, sf001):
     pdf = raw.toPandas().drop_duplicates()
     pdf["Hidro"] = pdf["Hidro"].str.strip(" ")
     per = pdf.groupby(["Hidro", "EmbNum", "Bloque"], as_index=False)["EmbAflu"].mean()
-    per = per.sort_values(["Hidro", "EmbNum", "Bloque"])
+    to_come = per.groupby(["Hidro", "EmbNum"], as_index=False)["Bloque"].max()
+    to_come["Bloque"] += 1
+    per = pd.concat([per, to_come]).sort_values(["Hidro", "EmbNum", "Bloque"])
     per["pronostico"] = per.groupby(["Hidro", "EmbNum"])["EmbAflu"].transform(
         lambda s: s.shift(1).rolling(3, min_periods=1).mean())
     assert len(got) == len(per)
@@ -103,6 +105,14 @@ def test_inflow_forecast_matches_pandas(spark, sf001):
         assert (pd.isna(a) and pd.isna(b)) or math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
 
 
+def test_inflow_forecast_reaches_the_next_block_and_leaves_gaps_out(spark):
+    # Made-up inflows; blocks 3 and 4 are missing.
+    rows = [("Sim 1", 1, 1, 10.0), ("Sim 1", 1, 2, 20.0), ("Sim 1 ", 1, 5, 60.0), ("Sim 1", 1, None, 99.0)]
+    got = inflow_forecast(spark.createDataFrame(rows, "Hidro string, EmbNum long, Bloque long, EmbAflu double"))
+    assert sorted(tuple(r)[2:] for r in got.collect()) == [
+        (1, 10.0, None, 0, None), (2, 20.0, 10.0, 1, 10.0), (5, 60.0, 20.0, 1, 40.0), (6, None, 60.0, 1, None)]
+
+
 def test_compare_studies_keeps_groups_of_either_study(spark):
     from dispatchlake.operators.reports import compare_studies
     # Made-up bus groups: one in both studies, one only in each, one with a null key.
