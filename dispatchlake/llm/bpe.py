@@ -18,15 +18,17 @@ import heapq
 import json
 import os
 import re
+import struct
 import unicodedata
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 from itertools import accumulate, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
-from tokenizers import Tokenizer
+from tiktoken import Encoding
 
 from dispatchlake.llm.batches import text_slices
 
@@ -38,6 +40,10 @@ SHORT_WORD = 32
 #: White space as Unicode defines it; Python's own ``\s`` has four control characters more.
 SPACE = "\t-\r \x85\xa0  -     　"
 
+ENDINGS = "'s|'t|'re|'ve|'m|'ll|'d"
+#: Words of byte-level vocabularies in a chunk, which has white space at its start only.
+BYTE_WORDS = rf"{ENDINGS}| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N}}]+|[{SPACE}]+"
+
 
 def byte_letters() -> list[str]:
     """The character that stands for each byte in byte-level vocabularies:
@@ -208,31 +214,40 @@ class MergeTable:
         return [data[i:j] for i, j in pairwise(ends)]
 
 
+def byte_encoding(model: dict) -> Encoding:
+    """The ``tiktoken`` encoding of a byte-level model, whose ids must follow its merges."""
+    vocab, value = model["vocab"], {c: b for b, c in enumerate(byte_letters())}
+    made = [vocab["".join(m) if isinstance(m, list) else m.replace(" ", "")] for m in model["merges"]]
+    if made != sorted(set(made)):
+        raise ValueError("ids must follow the order of the merges")
+    reachable = {*made, *(vocab[c] for c in value)}
+    ranks = {bytes(map(value.__getitem__, text)): i for text, i in vocab.items() if i in reachable}
+    return Encoding("byte-level", pat_str=BYTE_WORDS, mergeable_ranks=ranks, special_tokens={})
+
+
 class TextEncoder:
     """Encodes whole texts; keeps the ids of the words it has met.
 
     A text is cut at white space into chunks that never share a token, so a
     chunk's ids can be reused wherever it comes up again.  New chunks are
-    encoded with a :class:`MergeTable`, or by the ``tokenizers`` library if
-    ``by_library`` is set.
+    encoded with a :class:`MergeTable`, or by the ``tiktoken`` library if
+    ``by_library`` is set, which takes byte-level vocabularies.
     """
 
     def __init__(self, spec_json: str, by_library: bool = False):
         spec = json.loads(spec_json)
-        self.library = Tokenizer.from_str(spec_json) if by_library else None
+        self.library = byte_encoding(spec["model"]) if by_library else None
         self.table = None if by_library else MergeTable(spec)
         self.special_ids = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
         self.lowercase = spec.get("normalizer") is not None
         self.seen: dict[str, bytes] = {}
         special = sorted(self.special_ids, key=len, reverse=True)
         self.special = re.compile(f"({'|'.join(map(re.escape, special))})") if special else None
-        endings = "'s|'t|'re|'ve|'m|'ll|'d"
         if self.lowercase:
-            self.words = regex.compile(rf"{endings}|\p{{L}}+|\p{{N}}|[^{SPACE}\p{{L}}\p{{N}}]+")
+            self.words = regex.compile(rf"{ENDINGS}|\p{{L}}+|\p{{N}}|[^{SPACE}\p{{L}}\p{{N}}]+")
             self.chunks = re.compile(f"[^{SPACE}]+").findall
         else:
-            self.words = regex.compile(
-                rf"{endings}| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N}}]+|[{SPACE}]+")
+            self.words = regex.compile(BYTE_WORDS)
             self.chunks = re.compile(
                 f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+").findall
 
@@ -240,9 +255,9 @@ class TextEncoder:
         """Encode chunks not met before."""
         fresh = list(chunks)
         if self.library:
-            found = self.library.encode_batch_fast(fresh, add_special_tokens=False)
-            self.seen.update((c, np.array(e.ids, "<u4").tobytes())
-                             for c, e in zip(fresh, found, strict=True))
+            found = map(self.library.encode_ordinary, fresh)
+            self.seen.update((c, struct.pack(f"<{len(ids)}I", *ids))
+                             for c, ids in zip(fresh, found, strict=True))
             return
         if self.lowercase:  # character by character, so a capital sigma has one small form
             texts = [unicodedata.normalize("NFC", c).replace("Σ", "σ").lower() for c in fresh]
@@ -284,6 +299,12 @@ class TextEncoder:
         return bytes(value[c] for c in "".join(pieces)).decode(errors="replace")
 
 
+@lru_cache(maxsize=1)
+def text_encoder(spec_json: str, by_library: bool = False) -> TextEncoder:
+    """The worker's encoder, which keeps the words it has met from task to task."""
+    return TextEncoder(spec_json, by_library)
+
+
 def tokenizer_json(name: str, folder: str | None = None) -> str:
     """Contents of a tokenizer file in ``folder`` (the folder that
     ``TOKENIZER_DIR`` names, if not given), read where the job is planned."""
@@ -307,7 +328,7 @@ def encode_and_decode(docs: DataFrame, spec_json: str, id_col: str = "doc_id",
     hexed: Callable[[bytes], str] = lambda data: hashlib.sha256(data).hexdigest()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(spec_json)
+        encoder = text_encoder(spec_json)
         for key, texts in text_slices(batches):
             ids = encoder.encode(texts)
             decoded = [encoder.decode(i) for i in ids]

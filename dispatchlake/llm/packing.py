@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dispatchlake.llm.batches import text_slices
-from dispatchlake.llm.bpe import TextEncoder
+from dispatchlake.llm.bpe import text_encoder
 from dispatchlake.session import ensure_checkpoint_dir
 
 CAPACITY = 2048
@@ -60,7 +60,7 @@ def pieces(docs: DataFrame, spec_json: str, capacity: int = CAPACITY, id_col: st
     """Tokenise every text, close it with ``END`` and cut it into pieces of at
     most ``capacity`` tokens; of several pieces only the first may be shorter."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = TextEncoder(spec_json, by_library=True), np.array([END], "<u4").tobytes()
+        encoder, end = text_encoder(spec_json, by_library=True), np.array([END], "<u4").tobytes()
         for key, texts in text_slices(batches):
             rows = []
             for row, ids in enumerate(encoder.encode(texts)):
