@@ -35,6 +35,8 @@ from dispatchlake.llm.batches import text_slices
 NEVER = 1 << 40
 #: Distinct words a worker remembers before it starts afresh.
 REMEMBERED_WORDS = 500_000
+#: Letters by which the longest possible token at a place is looked up.
+BEGINNING = 4
 #: Letters up to which failing words are merged together in one array.
 SHORT_WORD = 32
 #: White space as Unicode defines it; Python's own ``\s`` has four control characters more.
@@ -97,24 +99,25 @@ class MergeTable:
         for t in made[np.argsort(self.rank[made])].tolist():
             fine[t] &= fine[self.left[t]] and fine[self.right[t]]
         self.proposed = {text: i for text, i in self.vocab.items() if fine[i]}
-        self.longest: dict[str, int] = {}  # of the tokens that begin with two given letters
+        self.longest: dict[str, int] = {}  # of the tokens that begin with given letters
         for text in self.proposed:
             text = text.removesuffix(self.suffix)
-            self.longest[text[:2]] = max(len(text), self.longest.get(text[:2], 1))
+            if len(text) >= BEGINNING:
+                start = text[:BEGINNING]
+                self.longest[start] = max(len(text), self.longest.get(start, 0))
 
     def symbols(self, word: str) -> str:
         return "".join(map(self.letters.__getitem__, word.encode()))
 
     def propose(self, word: str) -> list[int]:
         """Greedy longest match over a word in byte letters."""
-        found, at, end, known = [], 0, len(word), self.proposed
+        found, at, end, known, longest = [], 0, len(word), self.proposed.get, self.longest.get
         while at < end:
-            stop = min(end, at + self.longest.get(word[at:at + 2], 1))
-            while True:
-                token = known.get(word[at:stop] + self.suffix if stop == end else word[at:stop])
-                if token is not None:
-                    break
+            stop = min(end, at + longest(word[at:at + BEGINNING], BEGINNING - 1))
+            token = known(word[at:] + self.suffix) if stop == end else known(word[at:stop])
+            while token is None:
                 stop -= 1
+                token = known(word[at:stop])
             found.append(token)
             at = stop
         return found
@@ -143,10 +146,12 @@ class MergeTable:
         return fine
 
     def merge_of(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Rank of the merge of each pair (``NEVER`` if it has none) and the token it makes."""
+        """Rank of the merge of each pair (``NEVER`` if it has none) and the token it
+        makes; a negative id stands for no token."""
         code = a * self.size + b
         at = np.minimum(np.searchsorted(self.codes, code), len(self.codes) - 1)
-        return np.where(self.codes[at] == code, self.ranks[at], NEVER), self.wholes[at]
+        found = (self.codes[at] == code) & (b >= 0)
+        return np.where(found, self.ranks[at], NEVER), self.wholes[at]
 
     def letter_ids(self, word: str) -> list[int]:
         ids = [self.vocab[c] for c in word[:-1]]
@@ -154,22 +159,27 @@ class MergeTable:
 
     def merge_short(self, words: list[str]) -> list[list[int]]:
         """Apply merges in order of rank, then place, to many short words at once."""
-        width = max(map(len, words)) + 1
-        grid = np.full((len(words), width), -1, np.int64)
-        for row, word in enumerate(words):
-            grid[row, :len(word)] = self.letter_ids(word)
-        live, column = np.arange(len(words)), np.arange(width - 1)
+        sizes = np.array([len(w) for w in words])
+        width = sizes.max() + 1  # the last column stays empty
+        ids = np.full((len(words), width), -1, np.int64)
+        ids[np.arange(width) < sizes[:, None]] = np.fromiter(
+            chain.from_iterable(map(self.letter_ids, words)), np.int64)
+        rank, whole = self.merge_of(ids, np.roll(ids, -1, axis=1))
+        after = np.tile(np.arange(1, width + 1), (len(words), 1))
+        before = after - 2
+        live = np.arange(len(words))
         while live.size:
-            now = grid[live]
-            rank, whole = self.merge_of(now[:, :-1], now[:, 1:])
-            rank[now[:, 1:] < 0] = NEVER
-            best = rank.argmin(axis=1)
-            on = np.flatnonzero(rank[np.arange(len(live)), best] < NEVER)
-            live, now, best = live[on], now[on], best[on]
-            now[np.arange(len(live)), best] = whole[on, best]
-            source = column + (column > best[:, None])
-            grid[live, :-1] = np.take_along_axis(now, source, axis=1)
-        return [row[row >= 0].tolist() for row in grid]
+            at = rank[live].argmin(axis=1)
+            on = rank[live, at] < NEVER
+            live, at = live[on], at[on]
+            gone = after[live, at]
+            ids[live, at] = whole[live, at]
+            ids[live, gone], rank[live, gone] = -1, NEVER
+            right = after[live, gone]
+            after[live, at], before[live, right] = right, at
+            for a, b in ((at, right), (before[live, at], at)):
+                rank[live, a], whole[live, a] = self.merge_of(ids[live, a], ids[live, b])
+        return [row[row >= 0].tolist() for row in ids]
 
     def merge_long(self, word: str) -> list[int]:
         """The same for one word of any length, with a heap of the merges that wait."""
