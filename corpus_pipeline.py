@@ -31,8 +31,14 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents in no recognisable language; where the language was null,
-    the prediction takes its place."""
+    the prediction takes its place.
+
+    If no document names a language there is nothing to learn from: every document
+    with a letter stays, and its language stays null.
+    """
     network = language.train_languages(docs)
+    if network is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     rated = language.identify_languages(_wrapped(docs), network).where(
         (F.col("lang_pred") != "und") & (F.col("score") >= LEAST_LANGUAGE_SCORE))
     lang = F.coalesce("_doc.lang", "lang_pred")

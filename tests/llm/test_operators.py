@@ -232,3 +232,12 @@ def test_pipeline_keeps_one_clean_copy(spark, scratch):
     rows.write.mode("overwrite").parquet(f"{folder}/documents.parquet")
     packed = corpus_pipeline.run(spark, folder).collect()
     assert sorted(1 if r.doc_id == 40 else r.doc_id for r in packed) == list(range(40))
+
+
+def test_pipeline_keeps_documents_without_any_language(spark):
+    import corpus_pipeline
+
+    rows = spark.createDataFrame([(1, "lo mi ba", None), (2, "12 !?", None), (3, None, None)],
+                                 "doc_id long, text string, lang string")
+    assert [tuple(r) for r in corpus_pipeline.keep_known_languages(spark, rows, "").collect()] == [
+        (1, "lo mi ba", None)]
