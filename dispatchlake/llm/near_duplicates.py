@@ -15,7 +15,10 @@
 
 from __future__ import annotations
 
+import sys
+import unicodedata
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -32,8 +35,13 @@ DEPTH = 12
 #: Documents of a cluster that are compared with each other in one go.
 BLOCK = 256
 
-_LETTER = np.zeros(256, bool)
-_LETTER[[*range(48, 58), *range(97, 123), *range(128, 256)]] = True
+#: What a character is to words: it stands between them, is part of one, is one by itself, or
+#: belongs to the character before it.
+BETWEEN, PART, ALONE, MARK = range(4)
+#: Scripts written without spaces: Thai, Lao, Burmese, Khmer, kana and ideographs.
+UNSPACED = ((0x0E00, 0x0EFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x3005, 0x3007), (0x3040, 0x30FF),
+            (0x31F0, 0x31FF), (0x3400, 0x4DBF), (0x4E00, 0x9FFF), (0xF900, 0xFAFF), (0xFF66, 0xFF9F),
+            (0x20000, 0x3FFFF))
 _random = np.random.default_rng(5)
 _FACTORS = _random.integers(0, 2**32, (TREES * DEPTH, 1), dtype=np.uint32) | np.uint32(1)
 _TERMS = _random.integers(0, 2**32, (TREES * DEPTH, 1), dtype=np.uint32)
@@ -48,16 +56,45 @@ def prefix_depth(threshold: float, recall: float) -> int:
     return depth
 
 
+@cache
+def _kinds() -> np.ndarray:
+    """What every Unicode character is to words, by code point."""
+    by_category = {"L": PART, "N": PART, "Mn": MARK, "Mc": MARK}
+    categories = map(unicodedata.category, map(chr, range(sys.maxunicode + 1)))
+    kinds = np.array([by_category.get(c) or by_category.get(c[0], BETWEEN) for c in categories], np.uint8)
+    for first, last in UNSPACED:
+        script = kinds[first:last + 1]
+        script[script == PART] = ALONE
+    for first, last in ((0xFE00, 0xFE0F), (0xE0100, 0xE01EF)):  # these only choose a glyph
+        kinds[first:last + 1] = BETWEEN
+    return kinds
+
+
+def word_edges(text: str, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First byte of every word of a text, and the byte after its last; ``data`` is the text in UTF-8."""
+    codes = data if text.isascii() else np.frombuffer(text.encode("utf-32-le"), np.uint32)
+    kinds = np.zeros(len(codes) + 2, np.uint8)
+    kinds[1:-1] = _kinds()[codes]
+    before, at = kinds[:-1], kinds[1:]
+    edge = (before == BETWEEN) != (at == BETWEEN)
+    if codes is data:
+        edges = np.flatnonzero(edge)
+        return edges[::2], edges[1::2]
+    edge |= (at == ALONE) | ((at == PART) & (before == ALONE))
+    places = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
+    return places[edge & (at != BETWEEN)], places[edge & (before != BETWEEN)]
+
+
 def ngrams(text: str | None) -> np.ndarray:
     """Distinct hashes of the runs of five words, letters and digits in lower
-    case; a shorter text is one run.  No words, no hashes."""
-    data = np.frombuffer((text or "").lower().encode(), np.uint8)
-    inside = np.zeros(len(data) + 2, bool)
-    inside[1:-1] = _LETTER[data]
-    edges = np.flatnonzero(inside[1:] != inside[:-1])
-    if not len(edges):
+    case; a shorter text is one run.  In scripts without spaces every character
+    counts as a word.  No words, no hashes."""
+    text = (text or "").lower()
+    data = np.frombuffer(text.encode(), np.uint8)
+    starts, ends = word_edges(text, data)
+    if not len(starts):
         return np.zeros(0, np.uint64)
-    words = Fingerprints(data).of(edges[::2], edges[1::2])
+    words = Fingerprints(data).of(starts, ends)
     size = min(NGRAM, len(words))
     runs = np.zeros(len(words) - size + 1, np.uint64)
     for i in range(size):

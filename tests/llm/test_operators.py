@@ -222,6 +222,17 @@ def test_near_duplicates_equal_brute_force(spark, docs, nothing, monkeypatch):
     assert near_duplicates.near_duplicates(nothing).count() == 0
 
 
+def test_words_end_at_any_punctuation_and_ideographs_are_words():
+    grams = lambda text: set(near_duplicates.ngrams(text).tolist())
+    plain = 'lo mi "ba tur" en - ñu krá ix ov zhe'
+    assert grams(plain) == grams("lo\u00a0mi “ba tur” en—ñu krá\u2003ix ov… zhe") and len(grams(plain)) == 6
+    # Made-up lines of ideographs, of which one changes.
+    line = "".join(chr(0x4E00 + 7 * i) for i in range(300))
+    one, other = grams(line), grams(line[:150] + "龍" + line[151:])
+    assert len(one) == 296 and len(one & other) == 291
+    assert len(grams("हिन्दी में लिखा हुआ पाठ")) == 1
+
+
 def test_pipeline_keeps_one_clean_copy(spark, scratch):
     import corpus_pipeline
 
