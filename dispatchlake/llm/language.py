@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dispatchlake.llm.batches import row_slices
-from dispatchlake.llm.samples import bounded_sample
+from dispatchlake.llm.samples import bounded_sample, one_of_each
 
 WINDOW = 256  # bytes
 WIDTHS = (2, 4, 6)
@@ -134,7 +134,7 @@ class ByteNetwork:
 
 def train_languages(rows: DataFrame, text_col: str = "text", lang_col: str = "lang",
                     max_rows: int = MAX_SAMPLE) -> ByteNetwork | None:
-    """Train on one window from each of about ``max_rows`` labelled rows at most.
+    """Train on one window from each of about ``max_rows`` distinct labelled texts at most.
 
     The window starts at a place drawn from the text's hash; every fourth is cut
     short, as many texts are.  Rows without language or letters are left out.
@@ -144,8 +144,9 @@ def train_languages(rows: DataFrame, text_col: str = "text", lang_col: str = "la
     rows = bounded_sample(rows.select(text_col, lang_col), max_rows, text_col)
     size = F.length(text_col)
     start = F.pmod(F.xxhash64(text_col), F.greatest(size - WINDOW, F.lit(1))).cast("int") + 1
-    sample = sorted(tuple(r) for r in rows.select(
-        F.substring(text_col, start, F.lit(WINDOW)), F.col(lang_col)).collect())
+    sample = sorted(tuple(r) for r in one_of_each(rows.select(
+        "_text_id", F.substring(text_col, start, F.lit(WINDOW)).alias("window"),
+        F.col(lang_col).alias("lang"))).collect())
     if not sample:
         return None
     classes = sorted({lang for _, lang in sample})

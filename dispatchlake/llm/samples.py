@@ -16,7 +16,18 @@ def held_out(id_col: str, folds: int, fold: int) -> Column:
 
 
 def bounded_sample(rows: DataFrame, max_rows: int, text_col: str = "text") -> DataFrame:
-    """About ``max_rows`` rows at most, chosen by a hash of the text, so a rerun
-    chooses the same ones and copies of a text stand or fall together."""
-    share = min(SHARES, SHARES * max_rows // max(1, rows.count()))
-    return rows.where(F.pmod(F.xxhash64(F.lit("sample"), text_col), F.lit(SHARES)) < share)
+    """Rows of about ``max_rows`` distinct texts at most, with ``_text_id``, a hash
+    of the text.  The hash chooses, so a rerun chooses the same texts, and copies
+    of a text stand or fall together; ``one_of_each`` leaves one row of each."""
+    rows = rows.withColumn("_text_id", F.xxhash64(F.lit("sample"), text_col))
+    texts = rows.select("_text_id").distinct().count()
+    share = min(SHARES, SHARES * max_rows // max(1, texts))
+    return rows.where(F.pmod("_text_id", F.lit(SHARES)) < share)
+
+
+def one_of_each(sample: DataFrame) -> DataFrame:
+    """One row for each text of a sample, the most frequent; best after the text itself is dropped."""
+    rest = [c for c in sample.columns if c != "_text_id"]
+    counted = sample.groupBy("_text_id", *rest).agg(F.count("*").alias("_n"))
+    most = F.min(F.struct((-F.col("_n")).alias("_n"), *rest)).alias("_row")
+    return counted.groupBy("_text_id").agg(most).select(*(f"_row.{c}" for c in rest))

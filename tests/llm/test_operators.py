@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from dispatchlake.llm import (bpe, extraction, language, licenses, near_duplicates, packing, quality, repeats,
-                              topk, toxicity)
+                              samples, topk, toxicity)
 
 # Made up for the tests: words of nonsense syllables.
 SYLLABLES = {"xx": ["ba", "lo", "mi", "tur", "en"], "yy": ["zhe", "ñu", "krá", "ix", "ov"]}
@@ -117,6 +117,13 @@ def test_languages_of_held_out_texts(spark, docs, nothing):
     assert language.identify_languages(nothing, network).count() == 0
 
 
+def test_samples_hold_one_row_for_each_text(spark):
+    rows = spark.createDataFrame([("lo", "xx")] * 500 + [("lo", "aa")] + [(f"mi {i}", "yy") for i in range(50)],
+                                 "text string, lang string")
+    sample = samples.one_of_each(samples.bounded_sample(rows, 1000)).collect()
+    assert len(sample) == 51 and ("lo", "xx") in sample
+
+
 def plain_repeats(texts):
     data = [(t or "").encode() for t in texts]
     seen = Counter(d[i:i + 200] for d in data for i in range(len(d) - 199))
