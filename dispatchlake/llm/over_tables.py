@@ -12,10 +12,13 @@ from pyspark.sql import functions as F
 from dispatchlake.llm import (bpe, extraction, language, licenses, near_duplicates, packing, quality, repeats,
                               topk, toxicity)
 from dispatchlake.llm.samples import held_out
+from dispatchlake.session import sized_broadcast
 from dispatchlake.sources.tables import read_table
 
 TOXICITY_FOLDS, TOXICITY_FOLD = 5, 0
 LANGUAGE_FOLDS, LANGUAGE_FOLD = 3, 1
+#: Labels up to which they are broadcast, so that texts need not be shuffled to them.
+BROADCAST_LABELS = 4_000_000
 
 
 def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -29,7 +32,8 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, tables_dir, "labels").select("doc_id", "toxic")
     apart = held_out("doc_id", TOXICITY_FOLDS, TOXICITY_FOLD)
-    models = toxicity.train_toxicity(docs.where(~apart).join(labels.where(~apart), "doc_id"))
+    labels = sized_broadcast(labels.where(~apart & F.col("toxic").isNotNull()), BROADCAST_LABELS)
+    models = toxicity.train_toxicity(docs.where(~apart).join(labels, "doc_id"))
     return toxicity.rate_toxicity(docs, models).select(
         "doc_id", apart.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 

@@ -6,7 +6,8 @@ so a passage that is copied a thousand times weighs no more than once.  Both
 models discount what they have seen and pass the rest on to a distribution they
 share.  Where the classes differ by no more than chance or a small factor, the
 shared counts stand for both, so rare expressions and the mix of languages say
-nothing.  A text's evidence is the difference of its log-likelihoods under both
+nothing.  Where a word follows few different words, the number of texts that hold
+it, copies counted once, stands in for them.  A text's evidence is the difference of its log-likelihoods under both
 models per word, and a logistic curve, fitted on labelled texts the models have
 not seen, turns it into a probability.
 """
@@ -14,22 +15,23 @@ not seen, turns it into a probability.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
-from math import log, sqrt
+from itertools import repeat
+from math import log
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dispatchlake.llm.batches import row_slices, text_slices
-from dispatchlake.llm.samples import bounded_sample
+from dispatchlake.llm.batches import row_slices
+from dispatchlake.llm.samples import bounded_sample, one_of_each
+from dispatchlake.session import sized_broadcast
 
-#: Labelled texts to learn from; more are sampled down to about this number.
+#: Labelled texts that the logistic curve is fitted on; more are sampled down to about this number.
 MAX_SAMPLE = 20_000
-#: Words the models may keep, the most widely used first.
-MAX_WORDS = 400_000
-#: Different words a word must follow to count at all.
+#: Different words a word must follow for them to be its evidence; below that, texts are.
 MIN_CONTEXTS = 4
 DISCOUNT = 0.75
 #: Standard deviations and factor by which the classes must differ on a word.
@@ -41,15 +43,21 @@ def _words(text: str | None) -> list[str]:
     return WORD.findall((text or "").lower())
 
 
-def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Words with the word before each, every pair once per class and slice."""
-    for label, texts in text_slices(batches):
-        seen = {(toxic, word, before) for toxic, text in zip(label.to_pylist(), texts, strict=True)
-                for words in [_words(text)] for word, before in zip(words, ["", *words], strict=False)}
-        if seen:
+def _uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Words with the word before each, every pair once per class and slice; and,
+    without a word before, each word with the shares of the texts that hold it."""
+    for part in row_slices(batches):
+        pairs, texts = set(), defaultdict(float)
+        for toxic, text, share in zip(*(c.to_pylist() for c in part.columns), strict=True):
+            words = _words(text)
+            pairs.update(zip(repeat(toxic), words, ["", *words]))
+            for word in set(words):
+                texts[toxic, word, None] += share
+        if texts:
+            toxic, word, before = zip(*pairs, *texts, strict=True)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(zip(*seen, strict=True), (pa.int32(), pa.string(), pa.string()),
-                                                strict=True)], ["toxic", "word", "before"])
+                [pa.array(toxic, pa.int32()), pa.array(word, pa.string()), pa.array(before, pa.string()),
+                 pa.array([0.0] * len(pairs) + [*texts.values()])], ["toxic", "word", "before", "texts"])
 
 
 class TwoModels:
@@ -85,43 +93,52 @@ class TwoModels:
         self.base, self.slope = float(w[0]), float(w[1]) / spread
 
 
-def two_models(words: list[tuple[str, int, int]], sizes: tuple[int, int]) -> TwoModels:
-    """Kneser-Ney estimates from the words each word follows among ordinary and
-    toxic texts; ``sizes`` are the sums of these counts over all words."""
-    sizes = tuple(max(1, n) for n in sizes)
-    ratios = {}
-    for word, *n in words:
-        shared = sum(n) / sum(sizes)
-        expected = shared * sizes[1]
-        if abs(n[1] - expected) < CHANCE * sqrt(expected):
-            continue
-        ordinary, toxic = (max(n[c] - DISCOUNT, 0) / sizes[c] + DISCOUNT / sizes[c] * min(1, shared * sizes[c])
-                           for c in (0, 1))
-        if abs(ratio := log(toxic) - log(ordinary)) >= log(FACTOR):
-            ratios[word] = ratio
-    return TwoModels(ratios)
+def log_ratio(counts: list[Column], sizes: list[Column]) -> Column:
+    """Logarithm of how much likelier a word is among toxic texts than among
+    ordinary ones, by Kneser-Ney estimates; 0 where the classes do not differ.
+
+    ``counts`` are the word's, ordinary and toxic; ``sizes`` their sums over all words.
+    """
+    shared = (counts[0] + counts[1]) / (sizes[0] + sizes[1])
+    expected = shared * sizes[1]
+    # One or two uses are never beyond chance, however few were expected.
+    beyond = F.abs(counts[1] - expected) >= CHANCE * F.sqrt(F.greatest(expected, F.lit(0.25)))
+    ordinary, toxic = (F.greatest(n - DISCOUNT, F.lit(0.0)) / size
+                       + DISCOUNT / size * F.least(F.lit(1.0), shared * size)
+                       for n, size in zip(counts, sizes, strict=True))
+    ratio = F.log(toxic) - F.log(ordinary)
+    return F.when(beyond & (F.abs(ratio) >= log(FACTOR)), ratio).otherwise(0.0)
 
 
 def train_toxicity(rows: DataFrame, text_col: str = "text", label_col: str = "toxic",
                    max_rows: int = MAX_SAMPLE) -> TwoModels:
-    """Learn from rows with a text and the label 0 or 1, of which about
-    ``max_rows`` are sampled at most.
+    """Learn from all rows with a text and the label 0 or 1.
 
-    Four fifths give the counts and one fifth the logistic curve.  Without
-    labelled rows every text scores one half.
+    Four fifths give the counts; of the last fifth about ``max_rows`` distinct
+    texts at most give the logistic curve.  Without labelled rows every text
+    scores one half.
     """
     rows = rows.where(F.col(label_col).isin(0, 1) & F.col(text_col).isNotNull()).select(
         F.col(label_col).cast("int").alias("toxic"), F.col(text_col).alias("text"))
-    rows = bounded_sample(rows, max_rows)
     apart = F.pmod(F.xxhash64(F.lit("curve"), "text"), F.lit(5)) == 0
-    pairs = rows.where(~apart).mapInArrow(_contexts, "toxic int, word string, before string").distinct()
-    words = pairs.groupBy("word").agg(F.count_if(F.col("toxic") == 0).alias("ordinary"),
-                                      F.count_if(F.col("toxic") == 1).alias("toxic")).checkpoint()
-    sizes = tuple(n or 0 for n in words.agg(F.sum("ordinary"), F.sum("toxic")).first())
-    total = F.col("ordinary") + F.col("toxic")
-    kept = words.where(total >= MIN_CONTEXTS).orderBy(total.desc(), "word").limit(MAX_WORDS)
-    models = two_models([tuple(r) for r in kept.collect()], sizes)
-    curve = rate_toxicity(rows.where(apart), models).select("_evidence", "toxic").toPandas()
+    learnt = rows.where(~apart).withColumn("id", F.xxhash64("text"))
+    copies = learnt.groupBy("id", "toxic").agg(F.count("*").alias("n")).where("n > 1").checkpoint()
+    uses = learnt.join(sized_broadcast(copies), ["id", "toxic"], "left").select(
+        "toxic", "text", (1 / F.coalesce("n", F.lit(1))).alias("share")).mapInArrow(
+        _uses, "toxic int, word string, before string, texts double")
+    uses = uses.groupBy("toxic", "word", "before").agg(F.sum("texts").alias("texts"))
+    label, pair = F.col("toxic"), F.col("before").isNotNull()
+    words = uses.groupBy("word").agg(
+        *(F.count_if(pair & (label == c)).alias(f"contexts{c}") for c in (0, 1)),
+        *(F.round(F.sum(F.when(label == c, F.col("texts")).otherwise(0.0)), 3).alias(f"texts{c}")
+          for c in (0, 1))).checkpoint()
+    sizes = words.agg(*(F.sum(c).alias(c) for c in words.columns[1:])).first()
+    few = F.col("contexts0") + F.col("contexts1") < MIN_CONTEXTS
+    either = lambda of: [F.when(few, of(f"texts{c}")).otherwise(of(f"contexts{c}")) for c in (0, 1)]
+    ratio = log_ratio(either(F.col), either(lambda name: F.lit(float(max(1, sizes[name] or 0)))))
+    models = TwoModels(dict(words.select("word", ratio.alias("ratio")).where(~few & (ratio != 0)).collect()))
+    curve = one_of_each(rate_toxicity(bounded_sample(rows.where(apart), max_rows), models).select(
+        "_text_id", "_evidence", "toxic")).toPandas()
     if len(curve):
         models.calibrate(curve["_evidence"].to_numpy(), curve["toxic"].to_numpy(float))
     return models

@@ -70,6 +70,14 @@ def test_toxicity_separates_held_out_texts(spark, docs, nothing):
     assert toxicity.rate_toxicity(nothing, models).count() == 0
 
 
+def test_toxicity_learns_rare_insults_from_all_rows(spark):
+    # Ten invented insults, each in one text of a hundred.
+    text = lambda i: words(30, 5000 + i) + (f" grumpf{'abcdefghij'[i // 10 % 10]} " + words(5, i) if i % 10 == 0 else "")
+    rows = spark.createDataFrame([(text(i), int(i % 10 == 0)) for i in range(2000)], "text string, toxic int")
+    models = toxicity.train_toxicity(rows, max_rows=100)
+    assert {f"grumpf{c}" for c in "abcdefghij"} <= models.ratios.keys()
+
+
 def test_licenses_are_found_by_wording(spark, docs, nothing):
     # Notices as authors might write them.
     given = {"x\nReleased under the MIT license\ny": ["MIT"],
