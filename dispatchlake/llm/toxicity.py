@@ -136,7 +136,7 @@ def train_toxicity(rows: DataFrame, text_col: str = "text", label_col: str = "to
     few = F.col("contexts0") + F.col("contexts1") < MIN_CONTEXTS
     either = lambda of: [F.when(few, of(f"texts{c}")).otherwise(of(f"contexts{c}")) for c in (0, 1)]
     ratio = log_ratio(either(F.col), either(lambda name: F.lit(float(max(1, sizes[name] or 0)))))
-    models = TwoModels(dict(words.select("word", ratio.alias("ratio")).where(~few & (ratio != 0)).collect()))
+    models = TwoModels(dict(words.select("word", ratio.alias("ratio")).where("ratio <> 0").collect()))
     curve = one_of_each(rate_toxicity(bounded_sample(rows.where(apart), max_rows), models).select(
         "_text_id", "_evidence", "toxic")).toPandas()
     if len(curve):

@@ -78,6 +78,14 @@ def test_toxicity_learns_rare_insults_from_all_rows(spark):
     assert {f"grumpf{c}" for c in "abcdefghij"} <= models.ratios.keys()
 
 
+def test_toxicity_counts_insults_that_always_stand_in_one_phrase(spark):
+    # The insult is invented and always follows the same word; the other invented word stands in copies of one text.
+    rows = [(words(30, i) + (" lo grumpf lo" if i % 10 == 0 else ""), int(i % 10 == 0)) for i in range(600)]
+    rows += [(words(30, seed) + " lo knurz lo", 1) for seed in (9001, 9002) for _ in range(50)]
+    models = toxicity.train_toxicity(spark.createDataFrame(rows, "text string, toxic int"))
+    assert models.ratios["grumpf"] > 1 and "knurz" not in models.ratios
+
+
 def test_licenses_are_found_by_wording(spark, docs, nothing):
     # Notices as authors might write them.
     given = {"x\nReleased under the MIT license\ny": ["MIT"],
