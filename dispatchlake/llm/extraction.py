@@ -1,13 +1,14 @@
-"""Main text of web pages, found with wrappers inferred per host.
+"""Main text of web pages, found by what the pages of a host have in common.
 
 Pages of a host come from a few templates.  A page is read as a stream of text
 slots, each named by the elements around it.  Within a page, runs that repeat
 are folded into repeated groups; across the pages of a host the streams are
 aligned, and what only some of them have becomes optional.  The result is a
-regular expression without alternatives, the host's wrapper.  The part of it
-that holds the article is the one marked as such, or else the innermost one
-with most of the host's text.  Each page then gives up the texts of its slots
-in that part.
+regular expression without alternatives, the host's wrapper, which describes
+its pages.  The article is found by elements, not by matching that expression:
+it is the element marked as such, or else the one around most of the text that
+varies between the host's pages, with the headings and paragraphs beside it.
+Each page then gives up the texts of its slots in that element.
 
 Equal streams are counted before they meet, and hosts are merged in salted
 shares first, so a host with a large part of all pages makes no large group.
@@ -17,6 +18,7 @@ from __future__ import annotations
 
 import json
 import re
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 from difflib import SequenceMatcher
@@ -48,19 +50,26 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 SELF_CLOSING = {"dd", "dt", "li", "option", "p", "td", "th", "tr"}
 #: Elements that never belong to an article.
 DROPPED = {"aside", "button", "dialog", "footer", "form", "head", "menu", "nav", "select"}
-#: Words in a class, id or role that mark an element as no part of an article.
+#: Elements that are part of the text around them, whatever their class.
+TEXT_PARTS = {"blockquote", "dd", "dl", "dt", "figure", "h1", "h2", "h3", "h4", "h5", "h6", "hgroup", "li", "ol",
+              "p", "pre", "section", "table", "tbody", "td", "th", "tr", "ul"}
+#: Elements that hold the whole page.
+OUTERMOST = {"", "html", "body", "main"}
+#: Follows the name of an element that its class sets apart.
+APART = "!"
+#: Words in a class, id or role that set an element apart, unless it lies in the article.
 DROPPED_WORDS = {"ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs",
                  "comment", "comments", "complementary", "consent", "cookie", "cookies", "disqus", "menu",
                  "nav", "navbar", "navigation", "newsletter", "notice", "popup", "promo", "related", "search",
                  "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "widget"}
-#: The same, but only outside an article, where they may name its own title or end.
 OUTER_WORDS = {"contentinfo", "footer", "header", "masthead"}
 
 
 def slots(html: str | None) -> list[tuple[str, str]]:
     """Text slots of a page in order: names of the elements around each, and its text.
 
-    Slots of elements that never belong to an article are left out.
+    Slots of elements that never belong to an article are left out; elements that
+    their class sets apart are marked.
     """
     found: list[tuple[str, str]] = []
     stack: list[tuple[str, str, bool]] = []
@@ -101,11 +110,11 @@ def slots(html: str | None) -> list[tuple[str, str]]:
             continue
         named = [next(filter(None, m.groups()[1:]), "") for m in ATTRIBUTE.finditer(token[4])]
         words = set(re.findall("[a-z]+", " ".join(named).lower()))
-        inside = any(s[0] in ("article", "main") for s in stack)
-        drop = (bool(stack) and stack[-1][2]) or name in DROPPED or bool(words & DROPPED_WORDS) or (
-            not inside and (name == "header" or bool(words & OUTER_WORDS)))
+        drop = (bool(stack) and stack[-1][2]) or name in DROPPED
+        apart = name not in TEXT_PARTS | OUTERMOST | {"article"} and (
+            name == "header" or bool(words & (DROPPED_WORDS | OUTER_WORDS)))
         label = name + "".join(f".{re.sub('[0-9]+', '0', n.strip())}" for n in named if n.strip())
-        stack.append((name, label.replace("/", "_"), drop))
+        stack.append((name, label.replace("/", "_").replace(APART, "_") + APART * apart, drop))
     text.append(html[last:])
     end()
     return found
@@ -144,20 +153,52 @@ def align(one: list, other: list) -> list:
     return out
 
 
+def _kind(path: str) -> str:
+    return re.split(f"[.{APART}]", path.rsplit("/", 1)[-1])[0]
+
+
 def article_part(weights: dict[str, int]) -> str:
-    """Path of the element that holds the article, given characters per slot path."""
-    inner: Counter = Counter()
-    for path, size in weights.items():
-        parts = path.split("/")
-        for depth in range(1, len(parts) + 1):
-            inner["/".join(parts[:depth])] += size
-    kind = lambda path: re.split(r"[.]", path.rsplit("/", 1)[-1])[0]
-    for name in ("article", "main"):
-        if marked := [p for p in inner if kind(p) == name or p.endswith(f".{name}")]:
+    """Path of the element that holds the article, given characters per slot path
+    (those that vary between pages, if any do)."""
+    def within(paths: dict[str, int]) -> Counter:
+        inner: Counter = Counter()
+        for path, size in paths.items():
+            parts = path.split("/")
+            for depth in range(1, len(parts) + 1):
+                inner["/".join(parts[:depth])] += size
+        return inner
+
+    free = {p: n for p, n in weights.items() if f"{APART}/" not in f"{p}/"} or weights
+    for paths in (free, weights):
+        inner = within(paths)
+        if marked := [p for p in inner if _kind(p) == "article" or p.endswith(".article")]:
             return max(marked, key=lambda p: (inner[p], -len(p)))
-    most = [p for p in inner if 2 * inner[p] > sum(weights.values())
-            and not re.fullmatch("p|h[1-6]|li|td|th|tr|blockquote|pre", kind(p))]
-    return max(most, key=lambda p: p.count("/"), default="")
+    inner = within(free)
+    if marked := [p for p in inner if _kind(p) == "main" or p.endswith(".main")]:
+        main = max(marked, key=lambda p: (inner[p], -len(p)))
+        free = {p: n for p, n in free.items() if f"{p}/".startswith(f"{main}/")}
+        inner = within(free)
+    most = [p for p in inner if 2 * inner[p] > sum(free.values()) and _kind(p) not in TEXT_PARTS]
+    found = max(most, key=lambda p: p.count("/"), default="")
+    # Headings and paragraphs beside the element belong to it, so the one around them all is the article.
+    outer = found
+    while "/" in outer:
+        inside, outer = outer, outer.rsplit("/", 1)[0]
+        if _kind(outer) in OUTERMOST and inside != found:
+            break
+        beside = (p[len(outer) + 1:] for p in free if p.startswith(f"{outer}/") and not f"{p}/".startswith(f"{found}/"))
+        if any(_kind(p.split("/")[0]) in TEXT_PARTS for p in beside):
+            found = outer
+    return found
+
+
+def article_texts(found: list[tuple[str, str]], article: str) -> list[str]:
+    """Texts of the slots in the article.  Where that is the whole page, elements set apart are left out."""
+    within = [(path[len(article):], text) for path, text in found
+              if not article or f"{path}/".startswith(f"{article}/")]
+    if _kind(article) in OUTERMOST:
+        within = [s for s in within if f"{APART}/" not in f"{s[0]}/"] or within
+    return [text for _, text in within]
 
 
 def _host(url: Column) -> Column:
@@ -169,44 +210,55 @@ def infer_wrappers(pages: DataFrame, url_col: str = "url", html_col: str = "html
     part that holds the article) of every host, from all of its pages."""
     def streams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in row_slices(batches):
-            seen: Counter = Counter()
+            seen, ranges = Counter(), {}
             for host, html in zip(*(c.to_pylist() for c in part.columns), strict=True):
                 found = slots(html)
                 seen[host, "", json.dumps(fold([path for path, _ in found]))] += 1
+                sums: Counter = Counter()
                 for path, text in found:
                     seen[host, path, ""] += len(text)
+                    sums[path] = zlib.crc32(text.encode(), sums[path])
+                for path, value in sums.items():
+                    low, high = ranges.get((host, path, ""), (value, value))
+                    ranges[host, path, ""] = min(low, value), max(high, value)
             host, path, stream = zip(*seen, strict=True)
+            low, high = zip(*(ranges.get(key, (0, 0)) for key in seen), strict=True)
             yield pa.RecordBatch.from_arrays(
-                [*map(pa.array, (host, path, stream)), pa.array(list(seen.values()), pa.int64())],
-                ["host", "path", "stream", "n"])
+                [*map(pa.array, (host, path, stream)),
+                 *(pa.array(c, pa.int64()) for c in (seen.values(), low, high))], schema.names)
 
     def merge(group: pa.Table) -> pa.Table:
-        wrapper, weights = None, Counter()
+        wrapper, weights, ranges = None, Counter(), {}
         for row in group.sort_by([("stream", "ascending"), ("path", "ascending")]).to_pylist():
             if row["stream"]:
                 stream = json.loads(row["stream"])
                 wrapper = stream if wrapper is None else align(wrapper, stream)
             else:
                 weights[row["path"]] += row["n"]
-        rows = [(group["host"][0].as_py(), path, "", n) for path, n in weights.items()]
+                low, high = ranges.get(row["path"], (row["low"], row["high"]))
+                ranges[row["path"]] = min(low, row["low"]), max(high, row["high"])
+        rows = [(group["host"][0].as_py(), path, "", n, *ranges[path]) for path, n in weights.items()]
         if wrapper is not None:
-            rows.append((group["host"][0].as_py(), "", json.dumps(wrapper), 1))
+            rows.append((group["host"][0].as_py(), "", json.dumps(wrapper), 1, 0, 0))
         return pa.table(list(zip(*rows, strict=True)), schema=schema)
 
     def finish(group: pa.Table) -> pa.Table:
         rows = merge(group).to_pylist()
         wrapper = next((r["stream"] for r in rows if r["stream"]), "[]")
-        main = article_part({r["path"]: r["n"] for r in rows if not r["stream"]})
+        texts = [r for r in rows if not r["stream"]]
+        varied = [r for r in texts if r["low"] != r["high"]] or texts
+        main = article_part({r["path"]: r["n"] for r in varied})
         return pa.table({"host": [group["host"][0].as_py()], "wrapper": [wrapper], "article": [main]})
 
     schema = pa.schema([("host", pa.string()), ("path", pa.string()), ("stream", pa.string()),
-                        ("n", pa.int64())])
-    columns = "host string, path string, stream string, n long"
+                        ("n", pa.int64()), ("low", pa.int64()), ("high", pa.int64())])
+    columns = "host string, path string, stream string, n long, low long, high long"
     counted = pages.select(_host(F.col(url_col)).alias("host"), html_col).mapInArrow(streams, columns)
-    counted = counted.groupBy("host", "path", "stream").agg(F.sum("n").alias("n"))
+    counted = counted.groupBy("host", "path", "stream").agg(
+        F.sum("n").alias("n"), F.min("low").alias("low"), F.max("high").alias("high"))
     share = F.pmod(F.hash("path", "stream"), F.lit(SHARES)).alias("share")
     merged = counted.groupBy("host", share).applyInArrow(
-        lambda group: merge(group.select(["host", "path", "stream", "n"])), columns)
+        lambda group: merge(group.select(schema.names)), columns)
     return merged.groupBy("host").applyInArrow(finish, "host string, wrapper string, article string")
 
 
@@ -232,13 +284,12 @@ def extract_text(pages: DataFrame, url_col: str = "url", html_col: str = "html")
             texts = []
             for article, html in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), strict=True):
                 found = slots(html)
-                within = lambda main: [t for path, t in found if f"{path}/".startswith(f"{main}/" if main else "")]
-                own = within(article or "")
+                own = article_texts(found, article or "")
                 if not own and found:
                     weights: Counter = Counter()
                     for path, text in found:
                         weights[path] += len(text)
-                    own = within(article_part(weights))
+                    own = article_texts(found, article_part(weights))
                 texts.append("\n".join(own))
             yield pa.RecordBatch.from_arrays(
                 [*part.columns[2:], pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())],

@@ -202,6 +202,22 @@ def test_main_text_of_pages(spark):
     assert '"?"' in wrapper.wrapper and json.loads(wrapper.wrapper) and wrapper.article.endswith("div.post-0")
 
 
+def test_articles_keep_titles_and_parts_with_telling_names(spark):
+    # Made-up pages: an unmarked post, a marked article and a post that is mostly a list.
+    post = ('<body class="has-sidebar"><div class="top">Site</div><div class="post"><h1>T{0}</h1><div class="entry">'
+            '<p>One {0} two three four</p><section id="search">Find {0}</section></div></div>'
+            '<div class="sidebar"><p>side {0}</p></div></body>')
+    marked = '<body><article><h2 id="related-work">Related {0}</h2><div class="notice">N{0}</div></article></body>'
+    listed = '<body><div class="post"><h1>L{0}</h1><p>Intro {0}</p><ul><li>a long item {0}<li>a longer item {0}</ul></div></body>'
+    want = {"post": "T{0}\nOne {0} two three four\nFind {0}", "marked": "Related {0}\nN{0}",
+            "listed": "L{0}\nIntro {0}\na long item {0}\na longer item {0}"}
+    pages = [(f"http://{name}.example/{i}", html.format(i)) for i in range(4)
+             for name, html in (("post", post), ("marked", marked), ("listed", listed))]
+    for row in extraction.extract_text(spark.createDataFrame(pages, "url string, html string")).collect():
+        name, number = re.match(r"http://(\w+).example/(\d)", row.url).groups()
+        assert row.text == want[name].format(number)
+
+
 def plain_counts(text):
     found = re.findall(r"[^\x20\x09-\x0D]+", text or "")
     lines = [x for x in (text or "").split("\n") if re.search(r"[^\x20\x09-\x0D]", x)]
