@@ -1,8 +1,9 @@
 """Find licences in texts by comparing passages with licence templates.
 
-Every line and every paragraph is normalised (lower case, letters and digits
-only) and compared with each template by the Dice coefficient of their word
-pairs.  A coefficient of at least ``t`` needs pair counts within a factor of
+Every line, sentence and paragraph is normalised (lower case, letters and digits
+only, no comment marks) and compared with each template by the Dice coefficient
+of their word pairs.  So is every run of words that opens like a template and is
+as long, which finds notices within longer sentences.  A coefficient of at least ``t`` needs pair counts within a factor of
 ``(2 - t) / t`` of each other, so most templates are ruled out by size alone.
 All of it is built-in column expressions within a row; nothing is shuffled.
 """
@@ -47,7 +48,7 @@ NOTICES = ["Licensed under {}", "Released under {}", "Distributed under {}",
 COMMON = {"a", "and", "any", "by", "for", "in", "is", "of", "or", "the", "this", "to", "under",
           "with", "work", "you"}
 
-#: Grants that a licence asks to be repeated in full, without copyright line and disclaimer.
+#: Grants and short licence texts, without copyright line and disclaimer.
 GRANTS = {
     "MIT": "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
            "software and associated documentation files (the \"Software\"), to deal in the Software "
@@ -61,7 +62,46 @@ GRANTS = {
     "Apache-2.0": "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use "
                   "this file except in compliance with the License. You may obtain a copy of the "
                   "License at http://www.apache.org/licenses/LICENSE-2.0",
+    "BSD-2-Clause": "Redistribution and use in source and binary forms, with or without modification, are "
+                    "permitted provided that the following conditions are met: 1. Redistributions of source "
+                    "code must retain the above copyright notice, this list of conditions and the following "
+                    "disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, "
+                    "this list of conditions and the following disclaimer in the documentation and/or other "
+                    "materials provided with the distribution.",
+    "Zlib": "Permission is granted to anyone to use this software for any purpose, including commercial "
+            "applications, and to alter it and redistribute it freely, subject to the following restrictions:",
+    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy "
+               "of the MPL was not distributed with this file, You can obtain one at "
+               "http://mozilla.org/MPL/2.0/.",
+    "EPL-2.0": "This program and the accompanying materials are made available under the terms of the Eclipse "
+               "Public License 2.0 which is available at https://www.eclipse.org/legal/epl-2.0/",
+    "CC0-1.0": "To the extent possible under law, the author(s) have dedicated all copyright and related and "
+               "neighboring rights to this software to the public domain worldwide.",
 }
+GRANTS["BSD-3-Clause"] = GRANTS["BSD-2-Clause"] + (
+    " 3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
+    "promote products derived from this software without specific prior written permission.")
+
+#: The grant that GNU licences ask for, with what it calls the work, the licence and its version.
+GNU_GRANT = ("This {} is free software{} you can redistribute it and/or modify it under the terms of the GNU {} "
+             "License as published by the Free Software Foundation, either version {} of the License, or (at your "
+             "option) any later version.")
+GNU = {"GPL-2.0": ("program", ";", "General Public", "2"), "GPL-3.0": ("program", ":", "General Public", "3"),
+       "LGPL-2.1": ("library", ";", "Lesser General Public", "2.1"),
+       "LGPL-3.0": ("library", ":", "Lesser General Public", "3"),
+       "AGPL-3.0": ("program", ":", "Affero General Public", "3")}
+GRANTS |= {spdx: GNU_GRANT.format(*words) for spdx, words in GNU.items()}
+
+#: The notice that Creative Commons asks for, by the terms of the licence.
+GRANTS |= {f"CC-{code}-4.0": f"This work is licensed under a Creative Commons {terms} 4.0 International License."
+           for code, terms in {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike",
+                               "BY-NC": "Attribution-NonCommercial", "BY-ND": "Attribution-NoDerivatives",
+                               "BY-NC-SA": "Attribution-NonCommercial-ShareAlike"}.items()}
+
+#: Marks that open a line of a comment in common programming languages, and those that end one.
+COMMENT_MARKS = r"(?m)^[ \t]*(?:/\*+|\*+/|\*+|//+|#+|;+|%+|--+|<!--|dnl\b|REM\b|\.\.)[ \t]*|[ \t]*(?:\*+/|-->)[ \t]*$"
+#: Words that a run must share with the opening of a template.
+OPENING = 2
 
 
 def templates() -> list[tuple[str, str]]:
@@ -113,18 +153,23 @@ def find_licenses(docs: DataFrame, threshold: float = 0.8, text_col: str = "text
     known = templates()
     rated = spark.createDataFrame(known, "license string, text string").select(
         "license", word_pairs(F.col("text")).alias("pairs")).collect()
+    worded = [re.sub(r"[\W_]+", " ", text.lower()).split() for _, text in known]
     array = F.expr("array(" + ", ".join(
-        f"named_struct('license', '{r['license']}', 'pairs', array({', '.join(f'{p}L' for p in r['pairs'])}))"
-        for r in rated) + ")")
+        f"named_struct('license', '{r['license']}', 'words', {len(words)}, "
+        f"'pairs', array({', '.join(f'{p}L' for p in r['pairs'])}))"
+        for r, words in zip(rated, worded, strict=True)) + ")")
     widest = (2 - threshold) / threshold
     sizes = [len(r["pairs"]) for r in rated]
     longest = int(2 * widest * max(len(text) for _, text in known))
+    openings = sorted({" ".join(w[:OPENING]) for w in worded})
+    lengths = sorted({len(w) for w in worded})
 
-    def matches(passage: Column) -> Column:
+    def matches(passage: Column, length: Column | None = None) -> Column:
+        """Best matches of a passage among all templates, or among those with ``length`` words."""
         def rate(pairs: Column) -> Column:
             n = F.size(pairs)
             close = F.filter(array, lambda t: (F.size(t["pairs"]) <= n * widest)
-                             & (n <= F.size(t["pairs"]) * widest))
+                             & (n <= F.size(t["pairs"]) * widest) if length is None else t["words"] == length)
             scored = F.transform(close, lambda t: F.struct(
                 t["license"].alias("license"),
                 (2.0 * F.size(F.array_intersect(t["pairs"], pairs)) / (F.size(t["pairs"]) + n))
@@ -133,11 +178,30 @@ def find_licenses(docs: DataFrame, threshold: float = 0.8, text_col: str = "text
             return F.filter(scored, lambda s: (s["score"] >= threshold) & (s["score"] == best))
         return F.element_at(F.transform(F.array(word_pairs(passage)), rate), 1)
 
-    text = F.coalesce(F.col(text_col), F.lit(""))
+    def within(run: Column) -> Column:
+        """Matches of the first words of a run, as many as a template has; those that explain most words."""
+        def rate(words: Column) -> Column:
+            sizes = F.filter(F.array(*map(F.lit, lengths)), lambda n: n <= F.size(words))
+            tried = F.flatten(F.transform(sizes, lambda n: F.transform(
+                matches(F.array_join(F.slice(words, 1, n), " "), n),
+                lambda m: F.struct((m["score"] * n).alias("words"), m["license"].alias("license"),
+                                   m["score"].alias("score")))))
+            most = F.array_max(F.transform(tried, lambda m: m["words"]))
+            return F.transform(F.filter(tried, lambda m: m["words"] == most),
+                               lambda m: F.struct(m["license"].alias("license"), m["score"].alias("score")))
+        return F.element_at(F.transform(F.array(F.split(run, " ")), rate), 1)
+
+    whole = F.coalesce(F.col(text_col), F.lit(""))
+    text = F.regexp_replace(whole, F.lit(COMMENT_MARKS), F.lit(""))
+    plain = F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "))
+    runs = F.regexp_extract_all(plain, F.lit(
+        rf"(?<![^ ])(?=((?:{'|'.join(openings)})(?: [^ ]++){{0,{max(lengths) - OPENING}}}+))"), F.lit(1))
     fits = lambda p: F.length(p).between(min(sizes), longest)
     lines = F.filter(F.split(text, "\n"), fits)
     paragraphs = F.filter(F.split(text, r"\n\s*\n"), lambda p: fits(p) & p.contains("\n"))
-    found = F.flatten(F.transform(F.concat(lines, paragraphs), matches))
+    sentences = F.filter(F.split(text, r"(?<=[.!?])\s+"), fits)
+    found = F.concat(F.flatten(F.transform(F.array_distinct(F.concat(lines, sentences, paragraphs)), matches)),
+                     F.flatten(F.transform(runs, within)))
     names = F.array_sort(F.array_distinct(F.transform(found, lambda s: s["license"])))
     best = F.transform(F.array(found), lambda all_found: F.transform(names, lambda name: F.struct(
         name.alias("license"), F.array_max(F.transform(
@@ -145,6 +209,6 @@ def find_licenses(docs: DataFrame, threshold: float = 0.8, text_col: str = "text
         .alias("score"))))
     any_case = ("".join(f"[{c.upper()}{c}]" for c in word)
                 for word in marker_words([t for _, t in known], threshold))
-    marked = text.rlike(f"(?<![A-Za-z0-9])(?:{'|'.join(any_case)})(?![A-Za-z0-9])")
+    marked = whole.rlike(f"(?<![A-Za-z0-9])(?:{'|'.join(any_case)})(?![A-Za-z0-9])")
     none = F.array().cast("array<struct<license:string,score:double>>")
     return docs.withColumn("licenses", F.when(marked, F.element_at(best, 1)).otherwise(none))

@@ -100,6 +100,22 @@ def test_licenses_are_found_by_wording(spark, docs, nothing):
     assert licenses.find_licenses(nothing).count() == 0
 
 
+def test_licenses_are_found_within_sentences_and_comments(spark):
+    # Notices as authors might write them.
+    gpl = licenses.GRANTS["GPL-3.0"]
+    given = {"Written in 2020 by the team and others. Licensed under the MIT License.": ["MIT"],
+             "All of what we wrote here in these years is released under the ISC License and may be passed on": ["ISC"],
+             "# Copyright us\n#\n# " + licenses.GRANTS["MIT"].replace(", ", ",\n# ") + "\n#\n# More": ["MIT"],
+             "/*\n * " + gpl.replace(" it ", " it\n * ") + "\n */": ["GPL-3.0"],
+             "Copyright us. " + licenses.GRANTS["BSD-3-Clause"] + " As is.": ["BSD-3-Clause"],
+             "Copyright us.\n\n" + licenses.GRANTS["BSD-2-Clause"].replace(" 2.", "\n\n2.") + "\n\nAs is.": ["BSD-2-Clause"],
+             "We used it, licensed under the terms of the contract with our members, for years.": []}
+    given |= {f"Some words before. {text} Some words after.": [name] for name, text in licenses.GRANTS.items()}
+    rows = spark.createDataFrame([(t,) for t in given], "text string")
+    got = {r.text: [x.license for x in r.licenses] for r in licenses.find_licenses(rows).collect()}
+    assert got == given
+
+
 def test_top_products_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(topk, "VECTOR_BLOCK", 60)
     monkeypatch.setattr(topk, "QUERY_BLOCK", 3)
