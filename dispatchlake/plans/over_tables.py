@@ -21,7 +21,9 @@ from dispatchlake.functions.columns import (bus_key, calendar_year, parse_day_fi
                                             parse_number, plant_type, safe_ratio,
                                             scenario_number_literal, scenario_number_trailing,
                                             shift_timestamp, trim_spaces, truncate_to_long)
-from dispatchlake.operators import conform, enrich, loaders, marts, reports
+from dispatchlake.operators import (conform, enrich, exposure, grid, loaders, marts, reports,
+                                    representatives)
+from dispatchlake.operators.critical_lines import critical_lines as lines_that_split
 from dispatchlake.operators.forecast import inflow_forecast as forecast_inflows
 from dispatchlake.operators.network import bus_islands
 from dispatchlake.session import Provenance, sized_broadcast
@@ -401,3 +403,35 @@ def generation_mix_by_scenario(spark: SparkSession, d: str) -> DataFrame:
 
 def spilled_water_by_scenario(spark: SparkSession, d: str) -> DataFrame:
     return reports.spilled_water_by_scenario(_t(spark, d, "blk_emb"), _t(spark, d, "etapas"))
+
+
+# --- grid and exposure -----------------------------------------------------------------
+
+def bus_energy_balance(spark: SparkSession, d: str) -> DataFrame:
+    return grid.bus_energy_balance(_t(spark, d, "blk_cen"), _t(spark, d, "blk_lin"),
+                                   _t(spark, d, "blk_bar"), _t(spark, d, "etapas"))
+
+
+def line_congestion(spark: SparkSession, d: str) -> DataFrame:
+    return grid.line_congestion(load_ts_line(spark, d), load_ts_bus(spark, d))
+
+
+def congestion_spells(spark: SparkSession, d: str) -> DataFrame:
+    return grid.congestion_spells(load_ts_line(spark, d))
+
+
+def price_duration_curve(spark: SparkSession, d: str) -> DataFrame:
+    return exposure.price_duration_curve(_t(spark, d, "blk_bar"), _t(spark, d, "etapas"))
+
+
+def owner_income_risk(spark: SparkSession, d: str) -> DataFrame:
+    return exposure.owner_income_risk(_t(spark, d, "blk_cen"), _t(spark, d, "blk_bar"),
+                                      plant_owners(spark, d), _t(spark, d, "etapas"))
+
+
+def representative_hydrologies(spark: SparkSession, d: str) -> DataFrame:
+    return representatives.representative_hydrologies(_t(spark, d, "blk_emb"), _t(spark, d, "etapas"))
+
+
+def critical_lines(spark: SparkSession, d: str) -> DataFrame:
+    return lines_that_split(_t(spark, d, "blk_lin"))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dispatchlake import schemas
 from dispatchlake.session import shared_dir
-from dispatchlake.streaming import ts_stream
+from dispatchlake.streaming import plant_income, ts_stream
 
 
 def _source(spark: SparkSession, tables_dir: str, table, decl):
@@ -40,3 +40,11 @@ def stream_hourly_system_load(spark: SparkSession, tables_dir: str) -> DataFrame
     ts_stream.stream_hourly_system_load(spark, _source(spark, tables_dir, "ts_bar", schemas.TS_BUS),
                                         f"{root}/partials", f"{root}/checkpoint")
     return ts_stream.hourly_system_load(spark, f"{root}/partials")
+
+
+def stream_plant_income(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = shared_dir(spark, "stream-plant-income")
+    plant_income.stream_plant_income(_source(spark, tables_dir, "ts_cen", schemas.TS_PLANT),
+                                     _source(spark, tables_dir, "ts_bar", schemas.TS_BUS),
+                                     f"{root}/target", f"{root}/checkpoint")
+    return plant_income.read_plant_income(spark, f"{root}/target")

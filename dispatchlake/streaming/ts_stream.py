@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from dispatchlake import schemas
 from dispatchlake.operators import loaders
+from dispatchlake.sinks.warehouse import read_stored_path
 
 
 def read_arriving(spark: SparkSession, folder: str, schema: T.StructType,
@@ -36,7 +37,8 @@ def raw_ts_schema(decl: schemas.FactDecl) -> T.StructType:
     return decl.input_schema
 
 
-def _drain(query) -> None:
+def drain(query) -> None:
+    """Wait until a query has taken in what has arrived; its failure is raised."""
     query.awaitTermination()
     exc = query.exception()
     if exc is not None:
@@ -51,12 +53,12 @@ def stream_ts_bus_load(spark: SparkSession, source: DataFrame, target: str,
     query = (cleaned.writeStream.format("parquet").partitionBy("Simul")
              .option("checkpointLocation", checkpoint).outputMode("append")
              .trigger(availableNow=True).start(target))
-    _drain(query)
+    drain(query)
 
 
 def read_ts_bus_target(spark: SparkSession, target: str) -> DataFrame:
     """The rows a bus stream has committed to ``target``, in declared order."""
-    return spark.read.parquet(target).select(*schemas.TS_BUS.order)
+    return read_stored_path(spark, target, schemas.STORED_TS_BUS, schemas.TS_BUS.order)
 
 
 def stream_dedupe_ts_plant(spark: SparkSession, source: DataFrame, target: str,
@@ -79,7 +81,7 @@ def stream_dedupe_ts_plant(spark: SparkSession, source: DataFrame, target: str,
     query = (unique.writeStream.format("parquet")
              .option("checkpointLocation", checkpoint).outputMode("append")
              .trigger(availableNow=True).start(target))
-    _drain(query)
+    drain(query)
 
 
 def read_ts_plant_target(spark: SparkSession, target: str) -> DataFrame:
@@ -107,7 +109,7 @@ def stream_hourly_system_load(spark: SparkSession, source: DataFrame, target: st
 
     query = (cleaned.writeStream.foreachBatch(write_partials)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    _drain(query)
+    drain(query)
 
 
 PARTIALS_SCHEMA = ("Simul bigint, Date timestamp_ntz, dem double, price_sum double, "
