@@ -9,6 +9,7 @@ the stored tables rather than the in-memory plan.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -161,16 +162,21 @@ def write_single_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_by_simulation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows and simulation partitions read back from the stored timestamp facts."""
+    """Rows and simulation partitions of the five stored timestamp facts, read back
+    after they are stored in mode ``new`` and again after the same are appended."""
     db = fresh_warehouse(spark)
-    names = jobs.ingest_ts_study(spark, ts_study_tables(spark, tables_dir), db, "new")
-    parts = [spark.table(wh.quote(n)).agg(
-        F.count(F.lit(1)).alias("rows"), F.countDistinct("Simul").alias("partitions"))
-        .select(F.lit(k).alias("table"), "rows", "partitions") for k, n in names.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    load = {"bar": ot.load_ts_bus, "cen": ot.load_ts_plant, "lin": ot.load_ts_line,
+            "ser": ot.load_ts_cascade, "emb": ot.load_ts_reservoir}
+    frames = {k: f(spark, tables_dir) for k, f in load.items()}
+    states = []
+    for mode in wh.MODES:
+        names = wh.write_by_simulation(spark, frames, db, mode)
+        held = [spark.table(wh.quote(n)).agg(
+            F.lit(k).alias("table"), F.lit(mode).alias("mode"), F.count("*").alias("rows"),
+            F.countDistinct("Simul").alias("partitions")) for k, n in names.items()]
+        # Counted now: the tables change with the next write.
+        states += reduce(DataFrame.unionByName, held).collect()
+    return spark.createDataFrame(states, "table string, mode string, rows bigint, partitions bigint")
 
 
 def parquet_path_scan(spark: SparkSession, tables_dir: str) -> DataFrame:

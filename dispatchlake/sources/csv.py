@@ -5,6 +5,9 @@ name whatever their order (a CSV schema would bind by position).  Headers
 lose a leading ``#`` and surrounding blanks; text fields lose leading blanks;
 numbers are trimmed and parsed as declared, with null for unreadable text.
 No schema inference pass is made over the data.
+
+A quoted field may hold line breaks.  Spark reads such files whole, one task each,
+so this is done only where a line ends within quotes; all others are split.
 """
 
 from __future__ import annotations
@@ -22,12 +25,18 @@ class MissingFileError(FileNotFoundError):
     """A declared result file is absent from a study folder."""
 
 
+def has_line_breaks(spark: SparkSession, path: str) -> bool:
+    """Whether a line of the CSV text at ``path`` ends within a quoted field."""
+    quotes = F.regexp_count("value", F.lit(r'(?<!\\)"'))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+
+
 def read_text_table(spark: SparkSession, path: str) -> DataFrame:
     """Every column of a headed CSV file as text, headers normalised."""
     try:
         raw = (spark.read.option("header", True).option("ignoreLeadingWhiteSpace", False)
                .option("ignoreTrailingWhiteSpace", False).option("inferSchema", False)
-               .csv(path))
+               .option("multiLine", has_line_breaks(spark, path)).csv(path))
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
             raise MissingFileError(f"{path}: file not found") from exc

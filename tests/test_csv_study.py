@@ -45,6 +45,13 @@ def test_block_csv_binds_by_name(spark, scratch):
     ])
 
 
+def test_line_breaks_within_quotes_stay_in_their_field(spark, scratch):
+    folder = os.path.join(scratch, f"csv-{uuid.uuid4().hex[:6]}")
+    _write(folder, "plpbar.csv", BAR.replace(" NORTE  ", '" x\ny\r\n\\"z"').replace(" Sur", '"a, b"'))
+    raw = read_study(spark, folder, "block", tables=("bar",))["bar"]
+    assert sorted(r.BarNom for r in raw.collect()) == ["Norte ", "a, b", 'x\ny\r\n"z']
+
+
 def test_timestamp_csv_keeps_extra_columns_and_loads(spark, scratch):
     folder = os.path.join(scratch, f"csv-{uuid.uuid4().hex[:6]}")
     _write(folder, "pcpbar.csv", PCP_BAR)
