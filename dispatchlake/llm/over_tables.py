@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dispatchlake.llm import (bpe, extraction, language, licenses, near_duplicates, packing, quality, repeats,
-                              topk, toxicity)
+from dispatchlake.llm import (bpe, exact_copies, extraction, language, licenses, near_duplicates, packing,
+                              quality, repeats, topk, toxicity, vector_codes, whitening)
 from dispatchlake.llm.samples import held_out
 from dispatchlake.session import sized_broadcast
 from dispatchlake.sources.tables import read_table
@@ -87,3 +87,23 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Class of every document among near duplicates, and its number of links."""
     return near_duplicates.near_duplicates(read_table(spark, tables_dir, "documents"))
+
+
+def exact_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which document stays of all with the same text.
+
+    The older half of the ids is the history, and the newer half arrives."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    middle = docs.agg(F.min("doc_id") / 2 + F.max("doc_id") / 2).first()[0]
+    return exact_copies.exact_copies(docs, F.col("doc_id") <= F.lit(middle))
+
+
+def vector_part_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Codes of every vector's sixteen parts, with the error that they leave."""
+    return vector_codes.compress(read_table(spark, tables_dir, "embeddings"))
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first eight principal components of every vector, scaled to variance 1."""
+    out = whitening.whiten(read_table(spark, tables_dir, "embeddings"))
+    return out.withColumn("deviation", F.col("deviation").try_cast("long"))
