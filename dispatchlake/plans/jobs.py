@@ -14,17 +14,19 @@ when any target exists.  Nine Parquet writes are still not one transaction;
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dispatchlake import schemas
+from dispatchlake.functions.columns import scenario_number_trailing
 from dispatchlake.operators import loaders, marts
-from dispatchlake.session import Provenance, checkpoint_base, sized_broadcast
+from dispatchlake.operators.audit import stored_studies
+from dispatchlake.session import Provenance, ensure_checkpoint_dir
 from dispatchlake.sinks import warehouse as wh
 from dispatchlake.sources.warehouse import stored_block_bus, stored_calendar
 
@@ -97,6 +99,14 @@ def ingest_block_study(spark: SparkSession, raw: Mapping[str, DataFrame], db: st
     names = block_targets(db)
     wh.create_warehouse(spark, db)
     wh.check_targets(spark, names.values(), mode)
+    _store_block_study(raw, prov, semantics, lambda df, key: wh.write_table(
+        df, names[key], schemas.BLOCK_TABLE_PARTITIONS[key], mode))
+    return names
+
+
+def _store_block_study(raw: Mapping[str, DataFrame], prov: Provenance, semantics: str,
+                       store: Callable[[DataFrame, str], None]) -> None:
+    """Hand the nine tables of a study to ``store``, as concurrent jobs."""
     tables = build_block_study(raw, prov, semantics)
     barsl = tables["barsl"].persist(StorageLevel.MEMORY_AND_DISK)
     censl = tables["censl"].persist(StorageLevel.MEMORY_AND_DISK)
@@ -108,11 +118,9 @@ def ingest_block_study(spark: SparkSession, raw: Mapping[str, DataFrame], db: st
     order = ["barsl", "censl", "bar", "cen", "lin", "ser", "emb", "eta"]
     try:
         with ThreadPoolExecutor(max_workers=MAX_CONCURRENT_WRITES) as pool:
-            futures = {k: pool.submit(wh.write_table, tables[k], names[k],
-                                      schemas.BLOCK_TABLE_PARTITIONS[k], mode) for k in order}
+            futures = {k: pool.submit(store, tables[k], k) for k in order}
             if futures["barsl"].exception() is None and futures["censl"].exception() is None:
-                futures["barcen"] = pool.submit(wh.write_table, tables["barcen"], names["barcen"],
-                                                "ordhid", mode)
+                futures["barcen"] = pool.submit(store, tables["barcen"], "barcen")
             errors = [f.exception() for f in futures.values()]
         for err in errors:
             if err is not None:
@@ -120,7 +128,6 @@ def ingest_block_study(spark: SparkSession, raw: Mapping[str, DataFrame], db: st
     finally:
         barsl.unpersist()
         censl.unpersist()
-    return names
 
 
 def ingest_ts_study(spark: SparkSession, raw: Mapping[str, DataFrame], db: str,
@@ -179,21 +186,22 @@ def rebuild_bus_mart(spark: SparkSession, bar_path: str, eta_path: str, target:
     return spark.table(wh.quote(target)).select(*schemas.BUS_MART_COLUMNS)
 
 
-def _stage_complete(spark: SparkSession, path: str) -> bool:
-    """A staged folder is complete when its write committed (``_SUCCESS`` marker)."""
-    try:
-        spark.read.format("text").load(f"{path}/_SUCCESS")
-        return True
-    except AnalysisException:
-        return False
+def audit_stored_studies(spark: SparkSession, db: str) -> DataFrame:
+    """Rows and number of loads of every study in the nine tables of ``db``; tables that
+    are missing hold no rows."""
+    ensure_checkpoint_dir(spark)
+    none = spark.createDataFrame([], "NameStudy string")
+    return stored_studies({k: spark.table(wh.quote(n)) if spark.catalog.tableExists(n) else none
+                           for k, n in block_targets(db).items()})
 
 
-def _pending_run(spark: SparkSession, folder: str) -> str:
-    """Staging folder of the first replacement under ``folder`` that was not published."""
-    run = 0
-    while _stage_complete(spark, f"{folder}/{run}/published"):
-        run += 1
-    return f"{folder}/{run}"
+def _stored_study_targets(spark: SparkSession, db: str) -> dict[str, str]:
+    names = block_targets(db)
+    wh.finish_swap(spark, names["eta"])
+    missing = [n for n in names.values() if not spark.catalog.tableExists(n)]
+    if missing:
+        raise ValueError(f"cannot replace a study in missing tables: {', '.join(missing)}")
+    return names
 
 
 def replace_study(spark: SparkSession, raw: Mapping[str, DataFrame], db: str, study: str,
@@ -201,55 +209,47 @@ def replace_study(spark: SparkSession, raw: Mapping[str, DataFrame], db: str, st
                   semantics: str = "literal") -> None:
     """Reload ``study`` into the nine tables of ``db``, replacing its rows.
 
-    *Stage*: for every table, the rows of the partitions the study touches (old
-    or new) are computed as the other studies' rows plus the study's new rows,
-    and written under the shared checkpoint folder with the list of those
-    partitions.  *Publish*: once all nine are staged, exactly these partitions
-    are overwritten, and those left without rows are dropped.  Partitions are
-    shared between studies, so the cost follows the partitions the study touches.
+    Only the study's own folders are written, and those without new rows dropped;
+    the calendar, which has none, is written anew and swapped.  Nothing is carried
+    over from an earlier attempt: after a stop, the same call or one with corrected
+    input leaves the rows of one uninterrupted run, whatever was appended meanwhile.
+    """
+    prov = Provenance.resolve(spark, study, user, day)
+    names = _stored_study_targets(spark, db)
+
+    def store(df: DataFrame, key: str) -> None:
+        if part := schemas.BLOCK_TABLE_PARTITIONS[key]:
+            wh.replace_rows(df, names[key], part, study)
+        else:
+            wh.replace_rows_unpartitioned(df, names[key], study)
+
+    _store_block_study(raw, prov, semantics, store)
 
-    After a stop, the same call finishes what was begun: completed stages are
-    reused, never recomputed from half-published tables, and publishing again
-    gives the same rows.
+
+def rerun_hydrologies(spark: SparkSession, raw: Mapping[str, DataFrame], db: str, study: str,
+                      user: str | None = None, day: _dt.date | None = None,
+                      semantics: str = "literal") -> None:
+    """Put the results of single hydrologies in place of what ``study`` holds of them.
+
+    ``raw`` has the nine inputs with only those hydrologies in its facts.  They are known
+    by their number, however their labels are spaced, so rows under another spelling are
+    replaced too.  The five facts and the bus and plant marts change folder by folder;
+    the plant price mart, stored by rank, is then derived again from the stored marts.
+    Other hydrologies and studies stay as they are, and after a stop the same call
+    leads to the same rows.
     """
     prov = Provenance.resolve(spark, study, user, day)
-    names = block_targets(db)
-    missing = [n for n in names.values() if not spark.catalog.tableExists(n)]
-    if missing:
-        raise ValueError(f"cannot replace a study in missing tables: {', '.join(missing)}")
-    root = _pending_run(spark, f"{checkpoint_base(spark)}/replace-{db}-{study}")
+    names = _stored_study_targets(spark, db)
     fresh = build_block_study(raw, prov, semantics)
-
-    for key in BLOCK_TABLES:
-        path = f"{root}/{key}"
-        if _stage_complete(spark, path):
-            continue
-        live = spark.table(wh.quote(names[key]))
-        new_rows = fresh[key].select(*live.columns)
-        part = schemas.BLOCK_TABLE_PARTITIONS[key]
-        others = live.where(~F.col("NameStudy").eqNullSafe(prov.study))
-        if part:
-            old_rows = live.where(F.col("NameStudy") == F.lit(prov.study))
-            touched = new_rows.select(part).unionByName(old_rows.select(part)).distinct()
-            touched.write.mode("overwrite").parquet(f"{path}-touched")
-            touched = sized_broadcast(spark.read.parquet(f"{path}-touched"))
-            others = others.join(touched, others[part].eqNullSafe(touched[part]), "left_semi")
-        others.unionByName(new_rows).write.mode("overwrite").parquet(path)
-
-    for key in BLOCK_TABLES:
-        name, part = wh.quote(names[key]), schemas.BLOCK_TABLE_PARTITIONS[key]
-        staged = spark.read.parquet(f"{root}/{key}").select(*spark.table(name).columns)
-        if not part:
-            staged.write.mode("overwrite").insertInto(names[key])
-            continue
-        # A write to the folder honours the option; an insert into the table would replace it whole.
-        staged.hint("rebalance", part).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic").partitionBy(part).parquet(wh.table_location(spark, names[key]))
-        touched = spark.read.parquet(f"{root}/{key}-touched")
-        emptied = touched.join(staged, touched[part].eqNullSafe(staged[part]), "left_anti")
-        for (value,) in emptied.collect():  # as many as one study has labels or ranks
-            value = "null" if value is None else "'" + str(value).replace("'", "\\'") + "'"
-            spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION ({part} = {value})")
-        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
-        spark.catalog.refreshTable(name)
-    spark.range(1).write.mode("overwrite").parquet(f"{root}/published")
+    labels = reduce(DataFrame.unionByName, (raw[k].select("Hidro").distinct() for k in schemas.BLOCK_FACTS))
+    number = scenario_number_trailing("Hidro")
+    numbers = [r[0] for r in labels.select(number).distinct().collect() if r[0] is not None]
+    with ThreadPoolExecutor(max_workers=MAX_CONCURRENT_WRITES) as pool:
+        done = [pool.submit(wh.replace_rows, fresh[k], names[k], "Hidro", study, number.isin(numbers))
+                for k in wh.BLOCK_BY_LABEL]
+    for one in done:
+        one.result()
+    censl, barsl = (spark.table(wh.quote(names[k])).where(F.col("NameStudy") == study)
+                    for k in ("censl", "barsl"))
+    ranks = loaders.scenario_rank_scan(raw["ordhid"])
+    wh.replace_rows(marts.plant_price_mart(censl, barsl, ranks, semantics), names["barcen"], "ordhid", study)

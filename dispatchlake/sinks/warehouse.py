@@ -4,7 +4,9 @@ Tables are named ``<database>.<prefix><suffix>`` with prefix ``plp`` for the
 block family and ``pcp`` for the timestamp family.  Facts and the bus and
 plant marts are partitioned by the hydrology label, the plant price mart by
 the (nullable) hydrology rank, timestamp-family facts by simulation number,
-and the calendar is unpartitioned.
+and the calendar is unpartitioned.  Tables that carry the study's name have a
+folder for each study within each partition, so a study can be replaced without
+touching the rows of others.
 
 Before a partitioned write the rows are rebalanced on the partition column,
 so each task writes few, large files per partition and adaptive execution
@@ -13,10 +15,11 @@ splits a partition that holds a large share of the rows.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from dispatchlake import schemas
@@ -57,6 +60,11 @@ def check_targets(spark: SparkSession, names: Iterable[str], mode: str) -> None:
             raise TargetExistsError(f"tables already exist: {', '.join(existing)}")
 
 
+def partition_columns(df: DataFrame, partition_by: str | None) -> list[str]:
+    """The folders of a stored table: the partition column, then the study if there is one."""
+    return [c for c in (partition_by, "NameStudy") if c in df.columns] if partition_by else []
+
+
 def write_table(df: DataFrame, name: str, partition_by: str | None, mode: str,
                 rebalance: bool = True) -> None:
     """Store ``df`` as Parquet table ``name``.
@@ -73,7 +81,7 @@ def write_table(df: DataFrame, name: str, partition_by: str | None, mode: str,
         df = df.hint("rebalance", partition_by)
     writer = df.write.format("parquet").mode("errorifexists" if mode == "new" else "append")
     if partition_by:
-        writer = writer.partitionBy(partition_by)
+        writer = writer.partitionBy(*partition_columns(df, partition_by))
     writer.saveAsTable(name)
 
 
@@ -102,6 +110,64 @@ def write_tables(spark: SparkSession, frames: Mapping[str, DataFrame], names: Ma
     write_concurrently([(df, names[k], partitions.get(k)) for k, df in frames.items()], mode)
 
 
+def _partition(column: str, value, study: str) -> str:
+    text = lambda v: "null" if v is None else "'" + str(v).replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return f"PARTITION (`{column}` = {text(value)}, NameStudy = {text(study)})"
+
+
+def replace_rows(df: DataFrame, name: str, partition_by: str, study: str,
+                 among: Column | None = None) -> None:
+    """Put ``df`` in place of the rows that partitioned table ``name`` holds of ``study``.
+
+    ``among``, a condition on the partition column, leaves the study's other partitions
+    as they are.  Only folders of the study are written or dropped, each as a whole, so
+    rows of other studies are never read or moved, and after a stop the same call leads
+    to the same rows.
+    """
+    spark = df.sparkSession
+    live = spark.table(quote(name))
+    held = live.where((F.col("NameStudy") == study) & (F.lit(True) if among is None else among))
+    before = {r[0] for r in held.select(partition_by).distinct().collect()}
+    written = Observation()
+    # The labels are noted while the rows are written; there are as many as folders.
+    noted = df.select(*live.columns).observe(written, F.collect_set(F.struct(partition_by)).alias("labels"))
+    # A write to the folder honours the option; an insert into the table would replace it whole.
+    noted.hint("rebalance", partition_by).write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic").partitionBy(*partition_columns(df, partition_by)).parquet(
+        table_location(spark, name))
+    after = {r[0] for r in written.get["labels"]}
+    for label in before - after:
+        spark.sql(f"ALTER TABLE {quote(name)} DROP IF EXISTS {_partition(partition_by, label, study)}")
+    for label in after:
+        spark.sql(f"ALTER TABLE {quote(name)} ADD IF NOT EXISTS {_partition(partition_by, label, study)}")
+    spark.catalog.refreshTable(name)
+
+
+def replace_rows_unpartitioned(df: DataFrame, name: str, study: str) -> None:
+    """The same for a table without partitions, such as the calendar.
+
+    The table is written anew and takes the old one's name when it is complete.
+    :func:`finish_swap` puts right what a stop between the renames leaves.
+    """
+    spark = df.sparkSession
+    live = spark.table(quote(name))
+    others = live.where(~F.col("NameStudy").eqNullSafe(study))
+    fresh = f"{name}_{uuid.uuid4().hex[:10]}"
+    write_table(others.unionByName(df), fresh, None, "new")
+    spark.sql(f"ALTER TABLE {quote(name)} RENAME TO {quote(f'{name}_before')}")
+    spark.sql(f"ALTER TABLE {quote(fresh)} RENAME TO {quote(name)}")
+    spark.sql(f"DROP TABLE {quote(f'{name}_before')}")
+
+
+def finish_swap(spark: SparkSession, name: str) -> None:
+    """Give a table its name back, or drop its former self, after a stopped swap."""
+    if spark.catalog.tableExists(f"{name}_before"):
+        if spark.catalog.tableExists(name):
+            spark.sql(f"DROP TABLE {quote(f'{name}_before')}")
+        else:
+            spark.sql(f"ALTER TABLE {quote(f'{name}_before')} RENAME TO {quote(name)}")
+
+
 def table_location(spark: SparkSession, name: str) -> str:
     """Storage folder of a catalog table."""
     rows = spark.sql(f"DESCRIBE TABLE EXTENDED {quote(name)}").where(

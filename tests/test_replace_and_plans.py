@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameWriter
 
 from dispatchlake.plans import jobs, over_tables
@@ -32,25 +34,73 @@ def _interrupt(monkeypatch, method, after):
     monkeypatch.setattr(DataFrameWriter, method, failing)
 
 
-@pytest.mark.parametrize("after", [5, 20])
-def test_replace_touches_only_its_study_and_resumes(spark, sf0001, monkeypatch, after):
+def _rows(spark, names, study):
+    """Every row of a study, by table, counted."""
+    return {k: Counter(spark.table(n).where(F.col("NameStudy") == study).toPandas().astype(str).agg("|".join, axis=1))
+            for k, n in names.items()}
+
+
+@pytest.fixture()
+def two_studies(spark, sf0001):
     db = f"repl_{uuid.uuid4().hex[:8]}"
     raw = block_study_tables(spark, sf0001)
-    some = {k: v.where("trim(Hidro) <> 'Sim 1'") if "Hidro" in v.columns else v for k, v in raw.items()}
+    # Rows of a second hydrology, made up from those of the first.
+    for k in ("bar", "cen", "lin", "ser", "emb"):
+        raw[k] = raw[k].unionByName(raw[k].withColumn("Hidro", F.lit("Sim  2 ")))
     names = jobs.ingest_block_study(spark, raw, db, "base", "u", DAY, "new")
-    jobs.ingest_block_study(spark, raw, db, "alt", "u", DAY, "append")
-    jobs.ingest_block_study(spark, some, f"{db}_want", "alt", "u", DAY, "new")
-    before = {k: n for *k, n in _state(spark, names) for k in [tuple(k)]}
-    want = {t: n for t, _, n in _state(spark, jobs.block_targets(f"{db}_want"))}
-    _interrupt(monkeypatch, "parquet", after)
+    jobs.ingest_block_study(spark, raw, db, "it's", "u", DAY, "append")
+    return db, names, raw
+
+
+def _changed(raw, keep):
+    """The facts of some hydrologies only, with other prices."""
+    some = {k: v.where(keep) if "Hidro" in v.columns else v for k, v in raw.items()}
+    return some | {"bar": some["bar"].withColumn("CMgBar", F.col("CMgBar") + 1)}
+
+
+@pytest.mark.parametrize("method,after", [("parquet", 5), ("saveAsTable", 0)])
+def test_replace_leaves_other_studies_alone(spark, two_studies, monkeypatch, method, after):
+    """Stopped, then run again with corrected input after a third study arrived."""
+    db, names, raw = two_studies
+    some = _changed(raw, "trim(Hidro) <> 'Sim  2'")
+    other = dt.date(2024, 2, 2)
+    want = _rows(spark, jobs.ingest_block_study(spark, some, f"{db}_want", "it's", "v", other, "new"), "it's")
+    base = _rows(spark, names, "base")
+    _interrupt(monkeypatch, method, after)
     with pytest.raises(RuntimeError, match="stopped"):
-        jobs.replace_study(spark, some, db, "alt", "u", DAY)
+        jobs.replace_study(spark, raw, db, "it's", "u", DAY)
     monkeypatch.undo()
-    jobs.replace_study(spark, some, db, "alt", "u", DAY)
-    state = {k: n for *k, n in _state(spark, names) for k in [tuple(k)]}
-    for (table, study), n in state.items():
-        assert n == (before[table, study] if study == "base" else want[table]), (table, study)
-
+    jobs.ingest_block_study(spark, raw, db, "third", "u", DAY, "append")
+    third = _rows(spark, names, "third")
+    jobs.replace_study(spark, some, db, "it's", "v", other)
+    assert _rows(spark, names, "base") == base and _rows(spark, names, "third") == third
+    assert _rows(spark, names, "it's") == want
+
+
+def test_a_stopped_swap_of_the_calendar_is_finished(spark, two_studies):
+    db, names, raw = two_studies
+    before = _state(spark, names)
+    spark.sql(f"ALTER TABLE {names['eta']} RENAME TO {names['eta']}_before")
+    jobs.replace_study(spark, raw, db, "base", "u", DAY)
+    assert _state(spark, names) == before
+    assert not [t for t in spark.catalog.listTables(db) if t.name not in {n.split(".")[1] for n in names.values()}]
+
+
+def test_rerun_replaces_single_hydrologies(spark, two_studies, monkeypatch):
+    db, names, raw = two_studies
+    rerun = {k: v.withColumn("Hidro", F.lit("Sim2")) if "Hidro" in v.columns else v
+             for k, v in _changed(raw, "trim(Hidro) = 'Sim  2' AND Bloque > 1").items()}
+    rest = {k: v.where("trim(Hidro) <> 'Sim  2'") if "Hidro" in v.columns else v for k, v in raw.items()}
+    both = {k: v.unionByName(rerun[k]) if "Hidro" in v.columns else v for k, v in rest.items()}
+    want = _rows(spark, jobs.ingest_block_study(spark, both, f"{db}_want", "base", "u", DAY, "new"), "base")
+    other = _rows(spark, names, "it's")
+    _interrupt(monkeypatch, "parquet", 3)
+    with pytest.raises(RuntimeError, match="stopped"):
+        jobs.rerun_hydrologies(spark, rerun, db, "base", "u", DAY)
+    monkeypatch.undo()
+    for _ in range(2):
+        jobs.rerun_hydrologies(spark, rerun, db, "base", "u", DAY)
+        assert _rows(spark, names, "base") == want and _rows(spark, names, "it's") == other
 
 
 def _plan(df) -> str:
@@ -101,7 +151,6 @@ def test_shuffle_budget(spark, sf0001, name, most):
 
 
 def test_rebuild_pairs_each_study_with_its_own_calendar(spark, sf0001):
-    from pyspark.sql import functions as F
     db = f"rebuild_{uuid.uuid4().hex[:8]}"
     raw = block_study_tables(spark, sf0001)
     names = jobs.ingest_block_study(spark, raw, db, "base", "u", DAY, "new")
