@@ -54,7 +54,8 @@ def _uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for word in set(words):
                 texts[toxic, word, None] += share
         if texts:
-            toxic, word, before = zip(*pairs, *texts, strict=True)
+            # Sorted, equal words lie side by side in the shuffle and shrink when it is compressed.
+            toxic, word, before = zip(*sorted(pairs), *texts, strict=True)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(toxic, pa.int32()), pa.array(word, pa.string()), pa.array(before, pa.string()),
                  pa.array([0.0] * len(pairs) + [*texts.values()])], ["toxic", "word", "before", "texts"])
