@@ -49,7 +49,9 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 #: Elements that an element of the same kind, or for paragraphs any block, closes.
 SELF_CLOSING = {"dd", "dt", "li", "option", "p", "td", "th", "tr"}
 #: Elements that never belong to an article.
-DROPPED = {"aside", "button", "dialog", "footer", "form", "head", "menu", "nav", "select"}
+DROPPED = {"aside", "button", "dialog", "footer", "head", "label", "menu", "nav", "select"}
+#: Elements that a head may hold; any other ends it, as browsers have it.
+HEAD_PARTS = {"base", "basefont", "bgsound", "link", "meta", "title"}
 #: Elements that are part of the text around them, whatever their class.
 TEXT_PARTS = {"blockquote", "dd", "dl", "dt", "figure", "h1", "h2", "h3", "h4", "h5", "h6", "hgroup", "li", "ol",
               "p", "pre", "section", "table", "tbody", "td", "th", "tr", "ul"}
@@ -57,22 +59,48 @@ TEXT_PARTS = {"blockquote", "dd", "dl", "dt", "figure", "h1", "h2", "h3", "h4",
 OUTERMOST = {"", "html", "body", "main"}
 #: Follows the name of an element that its class sets apart.
 APART = "!"
-#: Words in a class, id or role that set an element apart, unless it lies in the article.
+#: Follows that of one set apart within an article too.
+ALIEN = "!!"
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6", "hgroup"}
+#: Words in a class, id or role that set an element apart; within an article only if the
+#: whole name consists of such words.
 DROPPED_WORDS = {"ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs",
                  "comment", "comments", "complementary", "consent", "cookie", "cookies", "disqus", "menu",
                  "nav", "navbar", "navigation", "newsletter", "notice", "popup", "promo", "related", "search",
                  "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "widget"}
 OUTER_WORDS = {"contentinfo", "footer", "header", "masthead"}
+#: Words that may stand beside them in a name.
+FILLING = {"area", "bar", "block", "box", "container", "form", "inner", "items", "links", "list", "posts",
+           "section", "slot", "thread", "unit", "wrap", "wrapper"}
+
+
+def _is_alien(name: str, attributes: list[tuple[str, str]]) -> bool:
+    """Whether an element is an advert, a notice, a comment or the like by a whole name.
+
+    An id also serves as the target of a link, so that of a part of the text says nothing
+    but for comments.
+    """
+    if name in HEADINGS | OUTERMOST | {"article"}:
+        return False
+    for kind, value in attributes:
+        for one in value.lower().split():
+            words = set(re.findall("[a-z]+", one))
+            if words & DROPPED_WORDS and words <= DROPPED_WORDS | FILLING and (
+                    kind != "id" or name not in TEXT_PARTS or words & {"comment", "comments", "disqus"}):
+                return True
+    return False
 
 
 def slots(html: str | None) -> list[tuple[str, str]]:
     """Text slots of a page in order: names of the elements around each, and its text.
 
-    Slots of elements that never belong to an article are left out; elements that
-    their class sets apart are marked.
+    Slots of elements that never belong to an article are left out, as are forms, unless
+    most of the page lies in one; elements that their class sets apart are marked.
     """
     found: list[tuple[str, str]] = []
-    stack: list[tuple[str, str, bool]] = []
+    forms: list[int] = []  # the form of each slot, 0 for none
+    sizes: Counter = Counter()
+    stack: list[tuple[str, str, bool, int]] = []
     text: list[str] = []
     html = html or ""
 
@@ -81,6 +109,8 @@ def slots(html: str | None) -> list[tuple[str, str]]:
         text.clear()
         if joined and not (stack and stack[-1][2]):
             found.append(("/".join(s[1] for s in stack) or ".", joined))
+            forms.append(stack[-1][3] if stack else 0)
+            sizes[forms[-1]] += len(joined)
 
     def close(at: int) -> None:
         end()
@@ -104,20 +134,27 @@ def slots(html: str | None) -> list[tuple[str, str]]:
                 end()
             continue
         end()
+        if stack and stack[-1][0] == "head" and name not in HEAD_PARTS:
+            stack.pop()
         if stack and stack[-1][0] in SELF_CLOSING and (stack[-1][0] == name or stack[-1][0] == "p"):
             stack.pop()
         if name in VOID:
             continue
-        named = [next(filter(None, m.groups()[1:]), "") for m in ATTRIBUTE.finditer(token[4])]
+        attributes = [(m[1].lower(), next(filter(None, m.groups()[1:]), "")) for m in ATTRIBUTE.finditer(token[4])]
+        named = [value for _, value in attributes]
         words = set(re.findall("[a-z]+", " ".join(named).lower()))
         drop = (bool(stack) and stack[-1][2]) or name in DROPPED
         apart = name not in TEXT_PARTS | OUTERMOST | {"article"} and (
             name == "header" or bool(words & (DROPPED_WORDS | OUTER_WORDS)))
         label = name + "".join(f".{re.sub('[0-9]+', '0', n.strip())}" for n in named if n.strip())
-        stack.append((name, label.replace("/", "_").replace(APART, "_") + APART * apart, drop))
+        mark = ALIEN if _is_alien(name, attributes) else APART * apart
+        # Forms do not nest; each is known by its place in the page.
+        form = (stack[-1][3] if stack else 0) or (last if name == "form" else 0)
+        stack.append((name, label.replace("/", "_").replace(APART, "_") + mark, drop, form))
     text.append(html[last:])
     end()
-    return found
+    whole = sizes.total()
+    return [slot for slot, form in zip(found, forms, strict=True) if not form or 2 * sizes[form] > whole]
 
 
 def fold(stream: list) -> list:
@@ -193,9 +230,13 @@ def article_part(weights: dict[str, int]) -> str:
 
 
 def article_texts(found: list[tuple[str, str]], article: str) -> list[str]:
-    """Texts of the slots in the article.  Where that is the whole page, elements set apart are left out."""
+    """Texts of the slots in the article, without adverts, notices and comments unless they
+    are most of it.  Where it is the whole page, all elements set apart are left out."""
     within = [(path[len(article):], text) for path, text in found
               if not article or f"{path}/".startswith(f"{article}/")]
+    own = [s for s in within if f"{ALIEN}/" not in f"{s[0]}/"]
+    if 2 * sum(len(text) for _, text in own) > sum(len(text) for _, text in within):
+        within = own
     if _kind(article) in OUTERMOST:
         within = [s for s in within if f"{APART}/" not in f"{s[0]}/"] or within
     return [text for _, text in within]

@@ -225,7 +225,7 @@ def test_articles_keep_titles_and_parts_with_telling_names(spark):
             '<div class="sidebar"><p>side {0}</p></div></body>')
     marked = '<body><article><h2 id="related-work">Related {0}</h2><div class="notice">N{0}</div></article></body>'
     listed = '<body><div class="post"><h1>L{0}</h1><p>Intro {0}</p><ul><li>a long item {0}<li>a longer item {0}</ul></div></body>'
-    want = {"post": "T{0}\nOne {0} two three four\nFind {0}", "marked": "Related {0}\nN{0}",
+    want = {"post": "T{0}\nOne {0} two three four\nFind {0}", "marked": "Related {0}",
             "listed": "L{0}\nIntro {0}\na long item {0}\na longer item {0}"}
     pages = [(f"http://{name}.example/{i}", html.format(i)) for i in range(4)
              for name, html in (("post", post), ("marked", marked), ("listed", listed))]
@@ -234,6 +234,28 @@ def test_articles_keep_titles_and_parts_with_telling_names(spark):
         assert row.text == want[name].format(number)
 
 
+def test_pages_without_head_end_within_a_form_or_with_adverts(spark):
+    # Made-up pages, each kind on a host of its own.
+    body = "<article><h1>T{0}</h1><p>One {0} two three four five</p>%s<p>Six {0} seven</p></article>"
+    alien = ('<div class="ad">Buy {0}</div><section class="comments"><p>First {0}!</section>'
+             '<div class="cookie notice">Accept {0}</div><ul class="comment-list"><li>me too</ul>'
+             '<div class="ad-slot x1">Now</div><form>Your mail <input></form><p id="search">Kept {0}</p>')
+    kinds = {"headless": "<html><head><title>t</title><body>" + body % "",
+             "bare": "<head><meta charset=utf-8><title>t</title><div>" + body % "" + "</div>",
+             "form": '<body><form id="aspnet"><label>Find</label><select><option>x</select><nav>n</nav>' + body % ""
+                     + "<button>Go</button></form>",
+             "adverts": "<body>" + body % alien,
+             "unmarked": '<body><div class="post">' + (body % alien).replace("article>", "div>") + "</div>",
+             "mostly": '<body><article><h1>T{0}</h1><div class="notice"><p>All that is said {0} is said here</div></article>'}
+    plain = "T{0}\nOne {0} two three four five\n%sSix {0} seven"
+    want = dict.fromkeys(kinds, plain % "") | dict.fromkeys(["adverts", "unmarked"], plain % "Kept {0}\n") | {
+        "mostly": "T{0}\nAll that is said {0} is said here"}
+    pages = [(f"http://{kind}.example/{i}", html.format(i)) for kind, html in kinds.items() for i in range(3)]
+    for row in extraction.extract_text(spark.createDataFrame(pages, "url string, html string")).collect():
+        kind, number = re.match(r"http://(\w+).example/(\d)", row.url).groups()
+        assert row.text == want[kind].format(number), kind
+
+
 def plain_counts(text):
     found = re.findall(r"[^\x20\x09-\x0D]+", text or "")
     lines = [x for x in (text or "").split("\n") if re.search(r"[^\x20\x09-\x0D]", x)]
