@@ -13,11 +13,11 @@ sum of one to three table rows.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,7 +29,9 @@ WIDTHS = (2, 4, 6)
 FILTERS = 16  # of each width
 EMBEDDING = 8
 MAX_SAMPLE = 6000
-LETTER = re.compile(r"[^\W\d_]")
+#: Texts at least, as far as there are any, from each language in the sample.
+LEAST_OF_EACH = 200
+LETTER = regex.compile(r"\p{L}")
 
 
 def _bytes(text: str) -> np.ndarray:
@@ -134,14 +136,15 @@ class ByteNetwork:
 
 def train_languages(rows: DataFrame, text_col: str = "text", lang_col: str = "lang",
                     max_rows: int = MAX_SAMPLE) -> ByteNetwork | None:
-    """Train on one window from each of about ``max_rows`` distinct labelled texts at most.
+    """Train on one window from each of about ``max_rows`` distinct labelled texts at most,
+    and ``LEAST_OF_EACH`` more for each language too rare to be among them.
 
     The window starts at a place drawn from the text's hash; every fourth is cut
     short, as many texts are.  Rows without language or letters are left out.
     Returns nothing if no row is left.
     """
     rows = rows.where(F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}"))
-    rows = bounded_sample(rows.select(text_col, lang_col), max_rows, text_col)
+    rows = bounded_sample(rows.select(text_col, lang_col), max_rows, text_col, lang_col, LEAST_OF_EACH)
     size = F.length(text_col)
     start = F.pmod(F.xxhash64(text_col), F.greatest(size - WINDOW, F.lit(1))).cast("int") + 1
     sample = sorted(tuple(r) for r in one_of_each(rows.select(

@@ -1,10 +1,12 @@
 """Quality filtering by weak supervision.
 
-Each rule looks at one statistic of a text and votes good, votes bad or
-abstains.  How far each rule can be trusted is not set by hand:
-expectation-maximisation estimates it from how the rules agree over all
-documents, and a document stays if the resulting probability of good quality
-is at least one half.  Two plain limits come first and always reject.
+Two plain limits come first and always reject.  For the rest, each rule looks at
+one statistic of a text and votes good, votes bad or abstains.  How far each rule
+can be trusted is not set by hand: expectation-maximisation estimates it from how
+the rules agree over all these documents, and a document stays if the resulting
+probability of good quality is at least one half.  Every way of going bad shows in
+two statistics or more, so rules confirm each other, and one that is alone with its
+bad vote can be outvoted.
 
 Everything that touches a document is a built-in column expression.  Only
 the number of documents per combination of votes, at most 3 to the power of
@@ -25,15 +27,17 @@ WINDOW = 5  # words
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 
-#: Share of good documents that a rule may vote bad on; what the rules are built for.
-MAX_FALSE_ALARMS = 0.005
-
+#: Change of every probability below which the estimate is final.
+SETTLED = 1e-7
 #: Statistic, bound up to which a rule votes good, bound from which it votes bad.
 RULES = [
     ("symbols_per_word", 0.02, 0.10),
+    ("set_off_symbols_per_word", 0.01, 0.05),
+    ("other_character_share", 0.08, 0.12),
     ("duplicate_line_share", 0.30, 0.50),
     ("repeated_word_share", 0.10, 0.20),
     ("capital_share", 0.15, 0.40),
+    ("capital_word_share", 0.10, 0.40),
     ("word_length_off", 2.5, 5.0),
 ]
 
@@ -97,7 +101,10 @@ def measure(docs: DataFrame, text_col: str = "text") -> DataFrame:
             (F.size(s["l"]) - F.size(F.array_distinct(s["l"]))).cast("long").alias("n_dup_lines"),
             _repeated_words(s["w"]).alias("n_repeat_words"),
             F.size(s["l"]).cast("long").alias("n_lines"),
-            count("[A-ZÀ-ÖØ-Þ]").alias("n_capitals"))
+            count("[A-ZÀ-ÖØ-Þ]").alias("n_capitals"),
+            count(r"(?<!\p{L})\p{Lu}{2,}+(?!\p{L})").alias("n_capital_words"),
+            count(r"[#*$%&|<>]{2,}+|(?<=\s)[#*$%&|<>](?=\s)").alias("n_set_off_symbols"),
+            count(r"[^\p{L}\p{M}\s]").alias("n_other_characters"))
 
     return docs.withColumn("quality", _with(F.struct(words.alias("w"), lines.alias("l")), counts))
 
@@ -106,9 +113,12 @@ def _shares(q: Column) -> dict[str, Column]:
     part = lambda a, b: F.coalesce(F.try_divide(q[a], q[b]), F.lit(0.0))
     return {
         "symbols_per_word": part("n_symbols", "n_words"),
+        "set_off_symbols_per_word": part("n_set_off_symbols", "n_words"),
+        "other_character_share": part("n_other_characters", "word_chars"),
         "duplicate_line_share": part("n_dup_lines", "n_lines"),
         "repeated_word_share": part("n_repeat_words", "n_words"),
         "capital_share": part("n_capitals", "word_chars"),
+        "capital_word_share": part("n_capital_words", "n_words"),
         "word_length_off": F.abs(part("word_chars", "n_words") - 5.5),
     }
 
@@ -120,39 +130,34 @@ def votes(q: Column) -> Column:
                      for name, good, bad in RULES))
 
 
-def estimate(patterns: list[tuple[list[int], int]], rounds: int = 100) -> list[dict[int, float]]:
+def estimate(patterns: list[tuple[list[int], int]], rounds: int = 2000) -> list[dict[int, float]]:
     """What each vote of each rule says about quality, as log odds.
 
-    ``patterns`` holds combinations of votes with their number of documents.
-    The first guess doubts every document with a bad vote, as texts go bad in
-    ways that seldom come together; for the same reason bad votes are held to
-    be rare among good documents (``MAX_FALSE_ALARMS``), lest a common way of
-    going bad passes for good, no vote is
-    taken for its opposite, and documents with good votes only count as good.  Both classes start
-    with one imaginary document for every vote, so no vote is ever certain.
-    The last entry holds the log odds of good quality before any vote.
+    ``patterns`` holds combinations of votes with their number of documents.  Most
+    rules have nothing against most texts, so in the first guess a bad vote weighs as
+    much as half of the rules' good ones; from there on only agreement counts.  Both
+    classes start with one imaginary document for every vote, so no vote is ever
+    certain.  The last entry holds the log odds of good quality before any vote.
     """
-    good = [0.1 if min(v) < 0 else 0.9 for v, _ in patterns]
+    chance = lambda odds: 1 / (1 + math.exp(-max(-500.0, min(500.0, odds))))
+    good = [chance(v.count(1) - v.count(-1) * len(RULES) / 2) for v, _ in patterns]
     total = sum(n for _, n in patterns)
     odds: list[dict[int, float]] = []
     for _ in range(rounds):
         weight = sum(p * n for p, (_, n) in zip(good, patterns, strict=True))
         odds = []
         for rule in range(len(RULES)):
-            entry = {}
-            for vote in (-1, 0, 1):
-                here = [(p * n, n) for p, (v, n) in zip(good, patterns, strict=True) if v[rule] == vote]
-                a, both = sum(x for x, _ in here), sum(n for _, n in here)
-                in_good = (a + 1) / (weight + 3)
-                if vote < 0:
-                    in_good = min(in_good, MAX_FALSE_ALARMS)
-                odd = math.log(in_good) - math.log((both - a + 1) / (total - weight + 3))
-                entry[vote] = max(odd, 0.0) if vote > 0 else min(odd, 0.0) if vote < 0 else odd
-            odds.append(entry)
+            among_good, among_all = dict.fromkeys((-1, 0, 1), 0.0), dict.fromkeys((-1, 0, 1), 0)
+            for p, (v, n) in zip(good, patterns, strict=True):
+                among_good[v[rule]] += p * n
+                among_all[v[rule]] += n
+            odds.append({vote: math.log((a + 1) / (weight + 3)) - math.log(
+                (among_all[vote] - a + 1) / (total - weight + 3)) for vote, a in among_good.items()})
         odds.append({0: math.log((weight + 1) / (total - weight + 1))})
-        good = [1 / (1 + math.exp(-max(-500.0, min(500.0, odds[-1][0] + sum(
-            o[x] for o, x in zip(odds, v, strict=False)))))) for v, _ in patterns]
-        good = [max(p, 0.9) if min(v) > 0 else p for p, (v, _) in zip(good, patterns, strict=True)]
+        before, good = good, [
+            chance(odds[-1][0] + sum(o[x] for o, x in zip(odds, v, strict=False))) for v, _ in patterns]
+        if max(abs(p - q) for p, q in zip(good, before, strict=True)) < SETTLED:
+            break
     return odds
 
 
@@ -171,7 +176,8 @@ def judge(docs: DataFrame, text_col: str = "text", keep_text: bool = True) -> Da
     rated = rated.withColumn("base_failed", (q["n_words"] < MIN_WORDS) | (
         100 * q["n_repeat_words"] > MAX_REPEATED_PERCENT * q["n_words"])).drop(
         *(() if keep_text else (text_col,))).checkpoint()
-    patterns = rated.groupBy("_votes").count().collect()
+    # Rejected documents, such as those of a few words, would say little about the rules.
+    patterns = rated.where("NOT base_failed").groupBy("_votes").count().collect()
     odds = estimate([(r["_votes"], r["count"]) for r in patterns]) if patterns else [{0: 0.0}] * (
         len(RULES) + 1)
     total = F.lit(odds[-1][0])

@@ -146,6 +146,9 @@ def test_languages_of_held_out_texts(spark, docs, nothing):
     assert len(rated) == docs.count()
     assert all((r.lang_pred == "und") == (not re.search(r"[^\W\d_]", r.text or "")) for r in rated)
     assert {r.lang_pred for r in language.identify_languages(docs, None).collect()} == {"und"}
+    # Fractions, powers and circled figures are no letters.
+    signs = spark.createDataFrame([("½ ²",), ("① ⅷ _",), ("½ ba",)], "text string")
+    assert [r.lang_pred == "und" for r in language.identify_languages(signs, network).collect()] == [True, True, False]
     assert language.identify_languages(nothing, network).count() == 0
 
 
@@ -154,6 +157,11 @@ def test_samples_hold_one_row_for_each_text(spark):
                                  "text string, lang string")
     sample = samples.one_of_each(samples.bounded_sample(rows, 1000)).collect()
     assert len(sample) == 51 and ("lo", "xx") in sample
+    # A language with few texts is not crowded out by others.
+    rows = rows.unionByName(spark.createDataFrame([(f"tur {i}", "zz") for i in range(3000)], "text string, lang string"))
+    few = samples.one_of_each(samples.bounded_sample(rows, 60, "text", "lang", 40))
+    counts = {r.lang: r["count"] for r in few.groupBy("lang").count().collect()}
+    assert 25 <= counts["yy"] <= 50 and 20 <= counts["zz"] <= 120 and counts["xx"] == 1
 
 
 def plain_repeats(texts):
@@ -277,6 +285,15 @@ def test_quality_counts_and_verdicts(spark, docs, nothing):
     rated = quality.judge(spark.createDataFrame(good + bad, "text string, fine boolean")).collect()
     assert all(r.kept == r.fine for r in rated)
     assert quality.judge(nothing).count() == 0
+    # Long words, or many figures, are alone with their bad vote, and the other rules outvote it.
+    lone = [(" ".join(a + b for a, b in zip(words(60, i).split(), words(60, -i).split())) + "xxxx", True) for i in range(1, 9)]
+    lone += [(" ".join(f"{w}{i}" for w in words(60, i).split()), True) for i in range(1, 9)]
+    rated = quality.judge(spark.createDataFrame(good + bad + lone, "text string, fine boolean").withColumn(
+        "votes", F.lit(0))).collect()
+    assert all(r.kept == r.fine for r in rated)
+    against = [r for r in quality.measure(spark.createDataFrame(lone, "text string, fine boolean")).select(
+        quality.votes(F.col("quality")).alias("v")).collect() if -1 in r.v]
+    assert against and all(r.v.count(-1) == 1 for r in against)
 
 
 def test_near_duplicates_equal_brute_force(spark, docs, nothing, monkeypatch):
