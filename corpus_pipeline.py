@@ -30,8 +30,8 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents in no recognisable language; where the language was null,
-    the prediction takes its place.
+    """Drop documents without a letter, and those that name no language and are in none that
+    can be recognised; where the language was null, the prediction takes its place.
 
     If no document names a language there is nothing to learn from: every document
     with a letter stays, and its language stays null.
@@ -39,8 +39,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
     network = language.train_languages(docs)
     if network is None:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    rated = language.identify_languages(_wrapped(docs), network).where(
-        (F.col("lang_pred") != "und") & (F.col("score") >= LEAST_LANGUAGE_SCORE))
+    known = F.col("_doc.lang").isNotNull() | (F.col("score") >= LEAST_LANGUAGE_SCORE)
+    rated = language.identify_languages(_wrapped(docs), network).where((F.col("lang_pred") != "und") & known)
     lang = F.coalesce("_doc.lang", "lang_pred")
     return rated.select(F.col("_doc").withField("lang", lang).alias("_doc")).select("_doc.*")
 
