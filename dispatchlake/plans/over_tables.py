@@ -22,7 +22,7 @@ from dispatchlake.functions.columns import (bus_key, calendar_year, parse_day_fi
                                             scenario_number_literal, scenario_number_trailing,
                                             shift_timestamp, trim_spaces, truncate_to_long)
 from dispatchlake.operators import (conform, enrich, exposure, grid, loaders, marts, reports,
-                                    representatives)
+                                    representatives, supply, water_values)
 from dispatchlake.operators.critical_lines import critical_lines as lines_that_split
 from dispatchlake.operators.forecast import inflow_forecast as forecast_inflows
 from dispatchlake.operators.network import bus_islands
@@ -433,5 +433,13 @@ def representative_hydrologies(spark: SparkSession, d: str) -> DataFrame:
     return representatives.representative_hydrologies(_t(spark, d, "blk_emb"), _t(spark, d, "etapas"))
 
 
+def supply_origin(spark: SparkSession, d: str) -> DataFrame:
+    return supply.supply_origin(_t(spark, d, "blk_cen"), _t(spark, d, "blk_lin"), _t(spark, d, "etapas"))
+
+
+def water_value_curves(spark: SparkSession, d: str) -> DataFrame:
+    return water_values.water_value_curves(_t(spark, d, "blk_emb"), _t(spark, d, "etapas"))
+
+
 def critical_lines(spark: SparkSession, d: str) -> DataFrame:
     return lines_that_split(_t(spark, d, "blk_lin"))
