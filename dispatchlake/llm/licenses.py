@@ -3,8 +3,13 @@
 Every line, sentence and paragraph is normalised (lower case, letters and digits
 only, no comment marks) and compared with each template by the Dice coefficient
 of their word pairs.  So is every run of words that opens like a template and is
-as long, which finds notices within longer sentences.  A coefficient of at least ``t`` needs pair counts within a factor of
-``(2 - t) / t`` of each other, so most templates are ruled out by size alone.
+as long, which finds notices within longer sentences.  A coefficient of at least
+``t`` needs pair counts within a factor of ``(2 - t) / t`` of each other, so most
+templates are ruled out by size alone.
+
+Tags and notices that list several licences, or call them by short names, are first
+put as one plain notice for each licence.  A notice that is denied ("not licensed
+under ...") is none.
 All of it is built-in column expressions within a row; nothing is shuffled.
 """
 
@@ -44,6 +49,20 @@ NAMES = {
 NOTICES = ["Licensed under {}", "Released under {}", "Distributed under {}",
            "This work is licensed under {}", "Licensed under the terms of {}"]
 
+#: GNU licences are also called by their initials and main version, as in GPLv3 or GPL v3.
+SHORT_NAMES = {spdx: [spdx] for spdx in NAMES} | {
+    spdx: [spdx, *(f"{family}{gap}v{version.removesuffix('.0')}" for gap in ("", " "))]
+    for spdx in NAMES if "GPL" in spdx for family, version in [spdx.split("-")]}
+
+#: What comes before the licences of a notice or tag, in normalised text.
+BEFORE_NAMES = (r"(?:(?:licensed|released|distributed)(?: under)?(?: the terms of)?(?: either)?(?: of)?"
+                r"|spdx license identifier)")
+#: Words of which every such notice or tag has one.
+NOTICE_WORDS = ["licensed", "released", "distributed", "spdx"]
+#: A notice that is denied, up to its verb.
+DENIED = (r"(?i)(?:\b(?:not|never|longer)|n['’]t)\s+(?:(?:be|been|being|yet|dual)[\s-]+)*"
+          r"(?:licensed|released|distributed)\b")
+
 #: Words of everyday prose that are poor signs of a licence.
 COMMON = {"a", "and", "any", "by", "for", "in", "is", "of", "or", "the", "this", "to", "under",
           "with", "work", "you"}
@@ -104,8 +123,12 @@ COMMENT_MARKS = r"(?m)^[ \t]*(?:/\*+|\*+/|\*+|//+|#+|;+|%+|--+|<!--|dnl\b|REM\b|
 OPENING = 2
 
 
+def normalised(text: str) -> str:
+    return " ".join(re.sub(r"[\W_]+", " ", text.lower()).split())
+
+
 def templates() -> list[tuple[str, str]]:
-    """Every template with its licence."""
+    """Notices and grants with their licences; they may stand anywhere in a text."""
     def article(name: str) -> str:
         return f"the {name}" if name.endswith("License") or "License," in name else name
 
@@ -114,6 +137,29 @@ def templates() -> list[tuple[str, str]]:
     return notices + list(GRANTS.items())
 
 
+def titles() -> list[tuple[str, str]]:
+    """Headings and short notices with their licences; they count only as passages of their own.
+
+    Names such as "CC BY-ND 4.0" hold no word that is rare elsewhere, so they need a notice."""
+    return [(spdx, form.format(name, spdx)) for spdx, names in NAMES.items() for name in names
+            for form in ("{}", "The {} ({})") if not name.startswith("CC")] + [
+        (spdx, form.format(name)) for spdx, names in SHORT_NAMES.items() for name in names
+        for form in ("Licensed under {}", "License: {}")]
+
+
+def listed_notices(plain: Column) -> Column:
+    """A notice of its own for every licence that a notice or tag of a normalised text lists."""
+    known = {normalised(name) for names in (*NAMES.values(), *SHORT_NAMES.values()) for name in names}
+    # "MIT" and "MIT License" are one name, and the longest comes first.
+    name = f"(?:{'|'.join(sorted(known, key=lambda n: (-len(n), n)))})(?![^ ])"
+    between = "(?: (?:or|and|the|gnu|license))*"
+    lists = F.regexp_extract_all(plain, F.lit(f"(?<![^ ]){BEFORE_NAMES}(?:{between} {name})+"), F.lit(0))
+    names = F.array_distinct(F.flatten(F.transform(
+        lists, lambda one: F.regexp_extract_all(one, F.lit(f"(?<= ){name}"), F.lit(0)))))
+    return F.flatten(F.transform(names, lambda n: F.array(
+        F.concat(F.lit("licensed under "), n), F.concat(F.lit("licensed under the "), n))))
+
+
 def word_pairs(text: Column) -> Column:
     """Hashes of the distinct pairs of neighbouring words of a normalised text."""
     words = F.split(F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")), " ")
@@ -130,7 +176,7 @@ def marker_words(texts: list[str], threshold: float) -> list[str]:
     """
     spare, markers = 1 - threshold / (2 - threshold), set()
     for text in texts:
-        words = re.sub(r"[\W_]+", " ", text.lower()).split()
+        words = normalised(text).split()
         pairs = set(pairwise(words))
         touched = {p for p in pairs if markers & {*p}}
         while len(touched) <= spare * len(pairs):
@@ -150,19 +196,21 @@ def find_licenses(docs: DataFrame, threshold: float = 0.8, text_col: str = "text
     rated each on their own; an empty table gives an empty result.
     """
     spark = docs.sparkSession
-    known = templates()
+    anywhere = templates()
+    known = anywhere + titles()
     rated = spark.createDataFrame(known, "license string, text string").select(
         "license", word_pairs(F.col("text")).alias("pairs")).collect()
-    worded = [re.sub(r"[\W_]+", " ", text.lower()).split() for _, text in known]
+    worded = [normalised(text).split() for _, text in anywhere]
+    lengths = [len(w) for w in worded]
     array = F.expr("array(" + ", ".join(
-        f"named_struct('license', '{r['license']}', 'words', {len(words)}, "
+        f"named_struct('license', '{r['license']}', 'words', {words}, "
         f"'pairs', array({', '.join(f'{p}L' for p in r['pairs'])}))"
-        for r, words in zip(rated, worded, strict=True)) + ")")
+        for r, words in zip(rated, lengths + [0] * len(titles()), strict=True)) + ")")
     widest = (2 - threshold) / threshold
     sizes = [len(r["pairs"]) for r in rated]
     longest = int(2 * widest * max(len(text) for _, text in known))
     openings = sorted({" ".join(w[:OPENING]) for w in worded})
-    lengths = sorted({len(w) for w in worded})
+    lengths = sorted({*lengths})
 
     def matches(passage: Column, length: Column | None = None) -> Column:
         """Best matches of a passage among all templates, or among those with ``length`` words."""
@@ -192,23 +240,25 @@ def find_licenses(docs: DataFrame, threshold: float = 0.8, text_col: str = "text
         return F.element_at(F.transform(F.array(F.split(run, " ")), rate), 1)
 
     whole = F.coalesce(F.col(text_col), F.lit(""))
-    text = F.regexp_replace(whole, F.lit(COMMENT_MARKS), F.lit(""))
+    text = F.regexp_replace(F.regexp_replace(whole, F.lit(COMMENT_MARKS), F.lit("")),
+                            F.lit(DENIED), F.lit("unlicensed"))
     plain = F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "))
     runs = F.regexp_extract_all(plain, F.lit(
         rf"(?<![^ ])(?=((?:{'|'.join(openings)})(?: [^ ]++){{0,{max(lengths) - OPENING}}}+))"), F.lit(1))
-    fits = lambda p: F.length(p).between(min(sizes), longest)
+    any_case = ("".join(f"[{c.upper()}{c}]" for c in word)
+                for word in {*NOTICE_WORDS, *marker_words([t for _, t in known], threshold)})
+    marker = f"(?<![A-Za-z0-9])(?:{'|'.join(any_case)})(?![A-Za-z0-9])"
+    fits = lambda p: F.length(p).between(min(sizes), longest) & p.rlike(marker)
     lines = F.filter(F.split(text, "\n"), fits)
     paragraphs = F.filter(F.split(text, r"\n\s*\n"), lambda p: fits(p) & p.contains("\n"))
     sentences = F.filter(F.split(text, r"(?<=[.!?])\s+"), fits)
-    found = F.concat(F.flatten(F.transform(F.array_distinct(F.concat(lines, sentences, paragraphs)), matches)),
+    found = F.concat(F.flatten(F.transform(F.array_distinct(F.concat(
+        lines, sentences, paragraphs, listed_notices(plain))), lambda p: matches(p))),
                      F.flatten(F.transform(runs, within)))
     names = F.array_sort(F.array_distinct(F.transform(found, lambda s: s["license"])))
     best = F.transform(F.array(found), lambda all_found: F.transform(names, lambda name: F.struct(
         name.alias("license"), F.array_max(F.transform(
             F.filter(all_found, lambda s: s["license"] == name), lambda s: s["score"]))
         .alias("score"))))
-    any_case = ("".join(f"[{c.upper()}{c}]" for c in word)
-                for word in marker_words([t for _, t in known], threshold))
-    marked = whole.rlike(f"(?<![A-Za-z0-9])(?:{'|'.join(any_case)})(?![A-Za-z0-9])")
     none = F.array().cast("array<struct<license:string,score:double>>")
-    return docs.withColumn("licenses", F.when(marked, F.element_at(best, 1)).otherwise(none))
+    return docs.withColumn("licenses", F.when(whole.rlike(marker), F.element_at(best, 1)).otherwise(none))

@@ -116,6 +116,25 @@ def test_licenses_are_found_within_sentences_and_comments(spark):
     assert got == given
 
 
+def test_licenses_of_tags_titles_and_lists(spark):
+    # Notices as authors might write them.
+    given = {"# SPDX-License-Identifier: MIT\nimport os": ["MIT"],
+             "// SPDX-License-Identifier: GPL-2.0-only": ["GPL-2.0"],
+             "SPDX-License-Identifier: (MIT OR Apache-2.0) AND CC-BY-NC-SA-4.0": ["Apache-2.0", "CC-BY-NC-SA-4.0", "MIT"],
+             "MIT License\n\nCopyright us": ["MIT"], "The MIT License (MIT)": ["MIT"], "License: BSD-3-Clause": ["BSD-3-Clause"],
+             "It is licensed under GPLv3.": ["GPL-3.0"], "It is released under the GNU LGPL v2.1, as is.": ["LGPL-2.1"],
+             "Dual-licensed: MIT License or Apache License, Version 2.0": ["Apache-2.0", "MIT"],
+             "Our code is licensed under either of the Apache License, Version 2.0, the MIT License or the ISC License.":
+                 ["Apache-2.0", "ISC", "MIT"],
+             "Not licensed under the MIT License.": [], "It was never released under the ISC License": [],
+             "This isn't licensed under GPLv3, but licensed under GPLv2.": ["GPL-2.0"],
+             "We compared the MIT License and the ISC License at length.": [],
+             "The film was released under another title, and MIT students saw it.": []}
+    rows = spark.createDataFrame([(t,) for t in given], "text string")
+    got = {r.text: [x.license for x in r.licenses] for r in licenses.find_licenses(rows).collect()}
+    assert got == given
+
+
 def test_top_products_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(topk, "VECTOR_BLOCK", 60)
     monkeypatch.setattr(topk, "QUERY_BLOCK", 3)
