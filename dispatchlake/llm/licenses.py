@@ -252,6 +252,7 @@ def find_licenses(docs: DataFrame, threshold: float = 0.8, text_col: str = "text
     lines = F.filter(F.split(text, "\n"), fits)
     paragraphs = F.filter(F.split(text, r"\n\s*\n"), lambda p: fits(p) & p.contains("\n"))
     sentences = F.filter(F.split(text, r"(?<=[.!?])\s+"), fits)
+    # Given as it is, ``matches`` would take a passage's place in the list for its length.
     found = F.concat(F.flatten(F.transform(F.array_distinct(F.concat(
         lines, sentences, paragraphs, listed_notices(plain))), lambda p: matches(p))),
                      F.flatten(F.transform(runs, within)))
