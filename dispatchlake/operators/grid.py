@@ -55,13 +55,15 @@ def line_congestion(lines: DataFrame, buses: DataFrame) -> DataFrame:
     ``lines`` and ``buses`` are loaded hourly results.  ``Renta`` is what a unit
     gains on its way, the price where the line ends less the price where it
     starts, times the flow; hours without flow or either price are left out.
+    Prices grow with the simulations and take far less room stored than in memory,
+    so they are joined by sorting and never held whole by a task.
     """
     hour = ["Simul", "Eta", "Blo"]
     states = one_reading(lines, [*hour, *LINE], ["LinFlu", "FMax", "LinIT_UM"])
     prices = one_reading(buses, [*hour, "BarNum"], ["CMgBar"]).where("CMgBar IS NOT NULL")
 
     def price_at(end):
-        return prices.select(*hour, F.col("BarNum").alias(end), F.col("CMgBar").alias(f"CMg{end}"))
+        return prices.select(*hour, F.col("BarNum").alias(end), F.col("CMgBar").alias(f"CMg{end}")).hint("merge")
 
     priced = states.join(price_at("BarA"), [*hour, "BarA"], "left").join(
         price_at("BarB"), [*hour, "BarB"], "left")

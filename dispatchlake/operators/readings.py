@@ -18,7 +18,15 @@ def plain_label(label: str | Column = "Hidro") -> Column:
     return F.translate(F.col(label) if isinstance(label, str) else label, " ", "")
 
 
+def _mean(values: Column) -> Column:
+    return F.try_divide(F.aggregate(values, F.lit(0.0), lambda total, v: total + v), F.size(values))
+
+
 def one_reading(rows: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """One row per combination of ``keys``, each measure being the mean of its
-    distinct values (null where it has none)."""
-    return rows.groupBy(*keys).agg(*(F.expr(f"avg(DISTINCT `{m}`)").alias(m) for m in measures))
+    distinct values (null where it has none).
+
+    The few values of a reading are gathered, so each row is shuffled once, however many
+    measures it has; adding 0 makes -0 and 0 one value."""
+    gathered = rows.groupBy(*keys).agg(*(F.collect_set(F.col(f"`{m}`") + F.lit(0.0)).alias(m) for m in measures))
+    return gathered.select(*keys, *(_mean(F.col(f"`{m}`")).alias(m) for m in measures))

@@ -12,6 +12,7 @@ from dispatchlake import schemas
 from dispatchlake.operators import exposure, grid, representatives
 from dispatchlake.operators.critical_lines import critical_lines, spanning_lines, splits
 from dispatchlake.operators.running import running_totals
+from dispatchlake.plans import over_tables
 from dispatchlake.streaming import plant_income, ts_stream
 from tests.helpers import assert_same_rows, rows_of_spark
 
@@ -178,3 +179,9 @@ def test_plant_income_survives_restarts_in_any_order(spark, tmp_path):
             plant_income.stream_plant_income(*arriving, f"{folder}/target", f"{folder}/progress")
         got = rows_of_spark(plant_income.read_plant_income(spark, f"{folder}/target"))
         assert len(got) == len(want) and set(got) == want
+
+
+def test_prices_of_line_ends_are_never_held_whole(spark, sf0001):
+    """However small the stored prices are, they join by sorting; rows are not repeated per measure."""
+    plan = over_tables.line_congestion(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("SortMergeJoin") == 2 and "BroadcastHashJoin" not in plan and "Expand" not in plan
