@@ -40,9 +40,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
     if network is None:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     known = F.col("_doc.lang").isNotNull() | (F.col("score") >= LEAST_LANGUAGE_SCORE)
-    rated = language.identify_languages(_wrapped(docs), network).where((F.col("lang_pred") != "und") & known)
+    # The text goes to the workers once, so it is no part of the document meanwhile.
+    rest = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text")).alias("_doc")
+    rated = language.identify_languages(docs.select(rest, "text"), network).where(
+        (F.col("lang_pred") != "und") & known)
     lang = F.coalesce("_doc.lang", "lang_pred")
-    return rated.select(F.col("_doc").withField("lang", lang).alias("_doc")).select("_doc.*")
+    doc = F.col("_doc").withField("lang", lang).withField("text", F.col("text")).alias("_doc")
+    return rated.select(doc).select(*(F.col(f"_doc.`{c}`") for c in docs.columns))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

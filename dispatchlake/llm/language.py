@@ -171,12 +171,12 @@ def identify_languages(docs: DataFrame, network: ByteNetwork | None, text_col: s
     table gives an empty result.
     """
     rest = [c for c in docs.columns if c not in ("lang_pred", "score")]
-    source = docs.select(F.lit(0).alias("_"), F.col(text_col).alias("_text"), *rest)
+    place = rest.index(text_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables = network and network.tables()
-        for part in row_slices(batches):
-            texts = [t or "" for t in part.column(1).to_pylist()]
+        for part in row_slices(batches, place):
+            texts = [t or "" for t in part.column(place).to_pylist()]
             named, score = ["und"] * len(texts), np.zeros(len(texts))
             on = [i for i, t in enumerate(texts) if network and LETTER.search(t)]
             if on:
@@ -184,8 +184,8 @@ def identify_languages(docs: DataFrame, network: ByteNetwork | None, text_col: s
                 score[on] = chance.max(axis=1)
                 for i, best in zip(on, chance.argmax(axis=1).tolist(), strict=True):
                     named[i] = network.classes[best]
-            yield pa.RecordBatch.from_arrays([*part.columns[2:], pa.array(named), pa.array(score)],
+            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(named), pa.array(score)],
                                              [*rest, "lang_pred", "score"])
 
     schema = docs.select(*rest).schema.add("lang_pred", "string").add("score", "double")
-    return source.mapInArrow(run, schema)
+    return docs.select(*rest).mapInArrow(run, schema)
