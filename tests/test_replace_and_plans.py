@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameWriter
 
 from dispatchlake.plans import jobs, over_tables
-from dispatchlake.plans.warehouse_jobs import block_study_tables
+from dispatchlake.plans.warehouse_jobs import block_study_tables, by_hydrology
 from dispatchlake.sinks import warehouse as wh
 
 DAY = dt.date(2024, 1, 1)
@@ -103,6 +103,31 @@ def test_rerun_replaces_single_hydrologies(spark, two_studies, monkeypatch):
         assert _rows(spark, names, "base") == want and _rows(spark, names, "it's") == other
 
 
+def test_partitions_are_registered_many_at_a_time(spark, monkeypatch):
+    """Replacing a study changes its partitions with few statements, however many it has."""
+    db = f"many_{uuid.uuid4().hex[:8]}"
+    wh.create_warehouse(spark, db)
+    rows = spark.range(40).select(F.lit(1.5).alias("x"), F.concat(F.lit("it's "), "id").alias("Hidro"),
+                                  F.lit("s").alias("NameStudy"))
+    wh.write_table(rows.where("x > 1 AND Hidro < 'it''s 3'"), f"{db}.t", "Hidro", "new")
+    said, sql = [], type(spark).sql
+    monkeypatch.setattr(type(spark), "sql", lambda self, text, *a, **k: said.append(text) or sql(self, text, *a, **k))
+    wh.replace_rows(rows.where("Hidro > 'it''s 2'"), f"{db}.t", "Hidro", "s")
+    assert sum(text.startswith("ALTER TABLE") for text in said) == 2
+    assert {r.Hidro for r in spark.table(f"{db}.t").collect()} == {
+        f"it's {i}" for i in range(40) if f"it's {i}" > "it's 2"}
+
+
+def test_rows_that_lie_together_are_stored_in_place(spark, sf001):
+    """Loading from tables brought together once shuffles no fact again."""
+    with by_hydrology(block_study_tables(spark, sf001)) as raw:
+        tables = jobs.build_block_study(raw, over_tables.TABLE_PROVENANCE)
+        assert all(wh.lies_together(tables[k], "Hidro") for k in wh.BLOCK_BY_LABEL)
+        assert _plan(tables["censl"]).split("InMemoryRelation")[0].count("Exchange hashpartitioning") == 0
+    spread = spark.range(0, 400, 1, 8).select((F.col("id") % 40).alias("Hidro"))
+    assert not wh.lies_together(spread, "Hidro")
+
+
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
