@@ -26,7 +26,7 @@ from dispatchlake import schemas
 from dispatchlake.functions.columns import scenario_number_trailing
 from dispatchlake.operators import loaders, marts
 from dispatchlake.operators.audit import stored_studies
-from dispatchlake.session import Provenance, ensure_checkpoint_dir
+from dispatchlake.session import Provenance, ensure_checkpoint_dir, listing_session
 from dispatchlake.sinks import warehouse as wh
 from dispatchlake.sources.warehouse import stored_block_bus, stored_calendar
 
@@ -152,9 +152,9 @@ def ingest_ts_study(spark: SparkSession, raw: Mapping[str, DataFrame], db: str,
 def study_row_counts(spark: SparkSession, names: Mapping[str, str],
                      study: str | None = None) -> DataFrame:
     """Rows held per table (for one study when ``study`` is given)."""
-    parts = []
+    parts, reader = [], listing_session(spark)
     for key, name in names.items():
-        df = spark.table(wh.quote(name))
+        df = reader.table(wh.quote(name))
         if study is not None:
             df = df.where(F.col("NameStudy") == study)
         parts.append(df.groupBy().count().select(F.lit(key).alias("table"),
@@ -167,7 +167,8 @@ def study_row_counts(spark: SparkSession, names: Mapping[str, str],
 
 def rows_by_study(spark: SparkSession, names: Mapping[str, str]) -> DataFrame:
     """Rows held per table and study."""
-    parts = [spark.table(wh.quote(name)).groupBy("NameStudy").count().select(
+    reader = listing_session(spark)
+    parts = [reader.table(wh.quote(name)).groupBy("NameStudy").count().select(
         F.lit(key).alias("table"), "NameStudy", F.col("count").alias("rows"))
         for key, name in names.items()]
     out = parts[0]

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from dispatchlake import schemas
+from dispatchlake.session import listing_session
 
 MODES = ("new", "append")
 #: Stored tables hold mostly measures, which this codec packs a fifth smaller than the usual one.
@@ -90,13 +91,24 @@ def write_table(df: DataFrame, name: str, partition_by: str | None, mode: str,
     partition value it holds).
     """
     check_mode(mode)
-    if partition_by and rebalance:
-        df = df.hint("rebalance", partition_by)
-    writer = df.write.format("parquet").option("compression", COMPRESSION).mode(
-        "errorifexists" if mode == "new" else "append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_columns(df, partition_by))
-    writer.saveAsTable(name)
+    folders = partition_columns(df, partition_by)
+
+    def save(rows: DataFrame, how: str) -> None:
+        rows.write.format("parquet").option("compression", COMPRESSION).mode(how).partitionBy(*folders).saveAsTable(name)
+
+    if not folders:
+        return save(df, "errorifexists" if mode == "new" else "append")
+    # Creating a table from its rows lists every folder afterwards, in a task each;
+    # appending them to an empty table registers the folders as they are written.
+    made = mode == "new" or not df.sparkSession.catalog.tableExists(name)
+    if made:
+        save(df.where(F.lit(False)), "errorifexists")
+    try:
+        save(df.hint("rebalance", partition_by) if rebalance else df, "append")
+    except Exception:
+        if made:
+            df.sparkSession.sql(f"DROP TABLE IF EXISTS {quote(name)}")
+        raise
 
 
 def write_concurrently(writes: Sequence[tuple[DataFrame, str, str | None]], mode: str,
@@ -144,7 +156,7 @@ def replace_rows(df: DataFrame, name: str, partition_by: str, study: str,
     to the same rows.  ``rebalance`` is that of :func:`write_table`.
     """
     spark = df.sparkSession
-    live = spark.table(quote(name))
+    live = listing_session(spark).table(quote(name))
     held = live.where((F.col("NameStudy") == study) & (F.lit(True) if among is None else among))
     before = {r[0] for r in held.select(partition_by).distinct().collect()}
     written = Observation()

@@ -128,6 +128,33 @@ def test_rows_that_lie_together_are_stored_in_place(spark, sf001):
     assert not wh.lies_together(spread, "Hidro")
 
 
+def test_folders_are_not_listed_in_a_task_each(spark):
+    """Storing, replacing and reading a study takes few tasks, however many partitions it has."""
+    db = f"listed_{uuid.uuid4().hex[:8]}"
+    wh.create_warehouse(spark, db)
+    rows = spark.range(60).select("id", F.concat(F.lit("Sim "), "id").alias("Hidro"), F.lit("s").alias("NameStudy"))
+    spark.sparkContext.setJobGroup(db, "stored study")
+    try:
+        wh.write_table(rows, f"{db}.t", "Hidro", "new")
+        wh.replace_rows(rows.where("id > 9"), f"{db}.t", "Hidro", "s")
+        assert [r["rows"] for r in jobs.rows_by_study(spark, {"t": f"{db}.t"}).collect()] == [50]
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    status = spark.sparkContext.statusTracker()
+    stages = [status.getStageInfo(i) for job in status.getJobIdsForGroup(db) for i in status.getJobInfo(job).stageIds]
+    assert stages and max(stage.numTasks for stage in stages if stage) < 40
+
+
+def test_a_table_that_could_not_be_written_is_not_left_behind(spark):
+    db = f"failed_{uuid.uuid4().hex[:8]}"
+    wh.create_warehouse(spark, db)
+    bad = spark.range(3).select(F.raise_error(F.lit("unreadable")).cast("string").alias("x"), F.lit("a").alias("Hidro"))
+    with pytest.raises(Exception, match="unreadable"):
+        wh.write_table(bad, f"{db}.t", "Hidro", "new")
+    wh.write_table(spark.range(3).select("id", F.lit("a").alias("Hidro")), f"{db}.t", "Hidro", "new")
+    assert spark.table(f"{db}.t").count() == 3
+
+
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
