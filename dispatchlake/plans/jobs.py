@@ -185,12 +185,13 @@ def rebuild_bus_mart(spark: SparkSession, bar_path: str, eta_path: str, target:
     Each study's bus rows meet only its own calendar: the calendar join uses
     the block and the provenance columns.
     """
-    bar = stored_block_bus(spark, bar_path)
-    eta = stored_calendar(spark, eta_path)
+    reader = listing_session(spark)
+    bar = stored_block_bus(reader, bar_path)
+    eta = stored_calendar(reader, eta_path)
     mart = marts.bus_price_mart(bar, eta, semantics)
     wh.check_targets(spark, [target], "new")
     wh.write_table(mart, target, "Hidro", "new")
-    return spark.table(wh.quote(target)).select(*schemas.BUS_MART_COLUMNS)
+    return reader.table(wh.quote(target)).select(*schemas.BUS_MART_COLUMNS)
 
 
 def audit_stored_studies(spark: SparkSession, db: str) -> DataFrame:
